@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postingmill.models import segments
+from postingmill.models import category_suggestions, segments, substitutes
 from postingmill.operators import baskets, categories, centrality, demand, similarity, sketches
 from postingmill.plans.common import REPORT_DATE
 from postingmill.sources.dataset import Dataset
@@ -85,3 +85,14 @@ def job_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight kinds of job, learned from their skills without the hand-made categories."""
     data = Dataset(spark, data_dir)
     return segments.job_segments(data.jobs(), data.job_skills())
+
+
+def suggest_skill_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed categories for skills that no rule matches, learned from shared postings."""
+    data = Dataset(spark, data_dir)
+    return category_suggestions.suggest_categories(data.job_skills(), data.taxonomy())
+
+
+def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other spellings of each skill, and skills that can stand in for it."""
+    return substitutes.related_skills(Dataset(spark, data_dir).job_skills())

@@ -73,48 +73,37 @@ def number_value(value: Column, data_type: str) -> Column:
     return F.when(json_type(value) == "number", F.try_variant_get(value, "$", data_type))
 
 
-def leaves(record: Column, max_depth: Column) -> Column:
-    """Flatten an ``ANY_OBJECT`` into an array of (path, value), with keys joined by dots.
+def leaves(record: Column) -> Column:
+    """Flatten an ``ANY_OBJECT``, to any depth, into an array of (key, value) with dotted keys.
 
-    Arrays stay whole and empty objects vanish. ``max_depth`` is any upper bound on the nesting;
-    levels beyond the real depth cost next to nothing.
+    Arrays stay whole and empty objects vanish.
     """
+    return let(F.flatten(F.transform(F.map_entries(record), _leaves_below)), _last_of_each_key)
 
-    def members(members_by_name: Column, prefix: Column) -> Column:
-        return F.transform(
-            F.map_entries(members_by_name),
-            lambda entry: F.struct(
-                F.concat(prefix, entry["key"]).alias("path"),
-                entry["value"].alias("value"),
-                entry["value"].try_cast(ANY_OBJECT).alias("nested"),
-            ),
-        )
-
-    def sort_out(found: Column, earlier: Column | None = None) -> Column:
-        closed = F.filter(found, lambda member: member["nested"].isNull())
-        return F.struct(
-            (closed if earlier is None else F.concat(earlier, closed)).alias("closed"),
-            F.filter(found, lambda member: member["nested"].isNotNull()).alias("open"),
-        )
-
-    def descend(walk: Column, _level: Column) -> Column:
-        below = F.transform(
-            walk["open"],
-            lambda member: members(member["nested"], F.concat(member["path"], F.lit("."))),
-        )
-        deeper = let(F.flatten(below), lambda found: sort_out(found, walk["closed"]))
-        return F.when(F.size(walk["open"]) == 0, walk).otherwise(deeper)
-
-    top = let(members(record, F.lit("")), sort_out)
-    walked = F.aggregate(F.sequence(F.lit(1), max_depth), top, descend)
-    return let(walked["closed"], _one_per_path)
-
-
-def _one_per_path(found: Column) -> Column:
-    """Keep the last value of a path that occurs twice, as in {"a.b": 1, "a": {"b": 2}}."""
-    paths = found["path"]
-    last_of_each = F.filter(
-        found,
-        lambda leaf, index: ~F.array_contains(F.slice(paths, index + 2, F.size(paths)), leaf["path"]),
+
+def _one_level_down(member: Column) -> Column:
+    children = F.transform(
+        F.map_entries(member["value"].try_cast(ANY_OBJECT)),
+        lambda child: child.withField("key", F.concat_ws(".", member["key"], child["key"])),
+    )
+    return F.coalesce(children, F.array(member))
+
+
+def _leaves_below(member: Column) -> Column:
+    # An object cannot be nested deeper than its text has opening braces.
+    braces = F.regexp_extract_all(F.to_json(member["value"]), F.lit("[{]"), 0)
+    opened = F.aggregate(
+        braces, F.array(member), lambda found, _: F.flatten(F.transform(found, _one_level_down))
+    )
+    return F.when(member["value"].try_cast(ANY_OBJECT).isNull(), F.array(member)).otherwise(opened)
+
+
+def _last_of_each_key(members: Column) -> Column:
+    """Resolve a dotted key that occurs twice, as in {"a.b": 1, "a": {"b": 2}}."""
+    keys = members["key"]
+    not_repeated_later = F.filter(
+        members,
+        lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member["key"]),
     )
-    return F.when(F.size(F.array_distinct(paths)) == F.size(found), found).otherwise(last_of_each)
+    all_distinct = F.size(F.array_distinct(keys)) == F.size(members)
+    return F.when(all_distinct, members).otherwise(not_repeated_later)

@@ -3,6 +3,7 @@
 A skill is a whole qualification bullet, not a word.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -72,6 +73,17 @@ def sanitize_skill(skill: Column) -> Column:
     return F.regexp_replace(skill, f"[^ {SKILL_ALPHABET}]", " ")
 
 
+def contains_when_sanitized(skill: Column, term: str) -> Column:
+    """Whether the sanitized skill contains a term, mostly without having to sanitize it.
+
+    Sanitizing only turns characters into spaces, so the words of a term are in the sanitized
+    text exactly where they are in the stored one.
+    """
+    if re.fullmatch(f"[{SKILL_ALPHABET}]+", term):
+        return skill.contains(term)
+    return skill.contains(term.split(" ")[0]) & sanitize_skill(skill).contains(term)
+
+
 def clean_skill(skill: Column) -> Column:
     """The sanitized skill with its spaces squeezed and trimmed."""
     return F.trim(F.regexp_replace(skill, f"[^{SKILL_ALPHABET}]+", " "))

@@ -7,12 +7,18 @@ spellings, so the two can disagree about a skill.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill import schemas
-from postingmill.functions.skills import STOP_WORDS, has_stop_word, is_short_phrase, sanitize_skill
+from postingmill.functions.skills import (
+    STOP_WORDS,
+    contains_when_sanitized,
+    has_stop_word,
+    is_short_phrase,
+)
 
 OTHER = "Other"
 
@@ -101,14 +107,8 @@ class Taxonomy:
         return self._name(self._first_match(self.rules, cleaned.contains))
 
     def _overview_index(self, skill: Column) -> Column:
-        sanitized = sanitize_skill(skill)
-
-        def matches(term: str) -> Column:
-            # Sanitizing only turns characters into spaces, so each word of a matching term is in
-            # the stored text as well. Testing that first spares most rows the regular expression.
-            return skill.contains(term.split(" ")[0]) & sanitized.contains(term)
-
-        return self._first_match((rule for rule in self.rules if not rule.detail_only), matches)
+        rules = (rule for rule in self.rules if not rule.detail_only)
+        return self._first_match(rules, partial(contains_when_sanitized, skill))
 
     def _first_match(self, rules: Iterable[Rule], matches: Callable[[str], Column]) -> Column:
         index_of = self.categories.index

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.functions.json_values import ANY_OBJECT, is_filled, json_type, leaves
-from postingmill.operators.pages import explode_records, only_pages
+from postingmill.operators.pages import explode_records, only_pages, postings_of
 from postingmill.scratch import materialize
 
 # A feed that uses data as member names has no sensible wide form.
@@ -25,23 +25,16 @@ _COLUMN_TYPES = {
 
 
 def _records(objects: DataFrame) -> DataFrame:
-    """Every record of every readable page, as a map and as flattened ``leaves``."""
-    # Nothing in a page can be nested deeper than the page has opening braces.
-    braces = F.octet_length("body") - F.octet_length(F.replace("body", F.lit("{")))
-    return (
-        explode_records(only_pages(objects).withColumn("braces", braces), ANY_OBJECT)
-        .where(F.col("pos").isNotNull())
-        .withColumn("leaves", leaves(F.col("record"), F.col("braces")))
-    )
+    """Every ``record`` of every readable page, as a map."""
+    return postings_of(explode_records(only_pages(objects), ANY_OBJECT))
 
 
 def field_census(objects: DataFrame) -> DataFrame:
     """Per dotted field: the records that have it and fill it, and when it was delivered."""
     return (
         _records(objects)
-        .select("ingest_date", F.inline_outer("leaves"))
-        .where(F.col("path").isNotNull())
-        .groupBy(F.col("path").alias("field"))
+        .select("ingest_date", F.inline(leaves(F.col("record"))))
+        .groupBy(F.col("key").alias("field"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(is_filled(F.col("value"))).alias("filled"),
@@ -72,13 +65,10 @@ def flatten(objects: DataFrame) -> DataFrame:
     A field whose values agree in type gets that type; arrays and fields whose type varies are
     kept as variants. Each column's metadata holds its exact ``path``.
     """
-    filled_values = F.transform(
-        "leaves", lambda leaf: F.struct(leaf["path"], F.when(is_filled(leaf["value"]), leaf["value"]))
-    )
-    records = materialize(
-        _records(objects).select(*_LINEAGE, F.map_from_entries(filled_values).alias("fields")),
-        "record-fields",
+    fields = F.transform_values(
+        F.map_from_entries(leaves(F.col("record"))), lambda _, value: F.when(is_filled(value), value)
     )
+    records = materialize(_records(objects).select(*_LINEAGE, fields.alias("fields")), "fields")
     variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)
     found = (
         records.select(F.explode("fields").alias("path", "value"))

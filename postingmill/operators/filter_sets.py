@@ -12,6 +12,7 @@ from postingmill.functions.taxonomy import Taxonomy
 from postingmill.operators.categories import category_sets, count_per_category
 from postingmill.operators.grouping import top_per_group
 from postingmill.operators.reports import bin_measures, newest_first
+from postingmill.schemas import MIDPOINT
 
 PRECOMPUTED_LISTING_LENGTH = 500
 
@@ -30,8 +31,8 @@ def _filters_by_month(filters: DataFrame) -> DataFrame:
         "filter_id",
         "start_d",
         "end_d",
-        "smin",
-        "smax",
+        F.col("smin").cast(MIDPOINT),
+        F.col("smax").cast(MIDPOINT),
         F.regexp_replace(literal_start, r"(?s)\\(.)", "$1").alias("needle"),
         F.when(literal_start != keyword, keyword_pattern(keyword)).alias("pattern"),
         F.explode(months).alias("month"),

@@ -9,6 +9,7 @@ from postingmill.functions.skills import qualifications_of
 from postingmill.operators import arrivals, fields, pages
 from postingmill.plans.common import empty_store, empty_zone, restored_zone, with_doubles
 from postingmill.scratch import materialize
+from postingmill.session import spread
 from postingmill.sources.dataset import Dataset
 from postingmill.workflows.ingest import land_pages
 from postingmill.workflows.load import read_objects
@@ -19,6 +20,10 @@ _SAMPLED_FIELDS = """struct<
 >"""
 
 
+def _objects_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Dataset(spark, data_dir).archived_objects())
+
+
 def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as page files, and read some fields of every record back."""
     data = Dataset(spark, data_dir)
@@ -69,7 +74,7 @@ def read_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all records as one wide table, and show what each fills and says of its employer."""
-    wide = materialize(fields.flatten(Dataset(spark, data_dir).archived_objects()), "wide-records")
+    wide = materialize(fields.flatten(_objects_to_parse(spark, data_dir)), "wide-records")
     stars = fields.field_value(wide, "employer_profile.rating.stars")
     return wide.select(
         "object_key",
@@ -82,12 +87,12 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of the fields, nested ones included, of all landed records."""
-    return fields.field_census(Dataset(spark, data_dir).archived_objects())
+    return fields.field_census(_objects_to_parse(spark, data_dir))
 
 
 def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and field types that came or went between one fetch date and the next."""
-    return fields.schema_drift(Dataset(spark, data_dir).archived_objects())
+    return fields.schema_drift(_objects_to_parse(spark, data_dir))
 
 
 def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

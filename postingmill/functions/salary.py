@@ -34,15 +34,19 @@ def unrounded_mean(amount: Column | str) -> Column:
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
-def salary_bin(salary: Column, low: Column, high: Column, bins: int = HISTOGRAM_BINS) -> Column:
-    """Which of ``bins`` equal parts of low..high holds a salary, from 1.
+def thousandths(amount: Column) -> Column:
+    """An amount as a whole number, which is as exact as a wide decimal and far cheaper."""
+    return (amount.cast(MIDPOINT) * 1000).try_cast("bigint")
+
+
+def bin_of(amount: Column, low: Column, high: Column, bins: int = HISTOGRAM_BINS) -> Column:
+    """Which of ``bins`` equal parts of low..high holds an amount, from 1; all in ``thousandths``.
 
     ``high`` itself falls in one more bin. Unlike ``width_bucket``, which works in floating
-    point, this never moves a salary that lies on an edge.
+    point, this never moves an amount that lies on an edge.
     """
-    low, high = low.cast(MIDPOINT), high.cast(MIDPOINT)
     width = F.when(high > low, high - low)
-    return (F.call_function("div", (salary - low) * bins, width) + 1).cast("int")
+    return (F.call_function("div", (amount - low) * bins, width) + 1).cast("int")
 
 
 def range_label(low: Column, high: Column) -> Column:

@@ -15,8 +15,9 @@ from postingmill.functions.text import strip_white_space
 # Stored as the only skill of a posting without any, so that every job has a skill row.
 NO_SKILLS = "nan"
 
-# The characters that survive in the skill texts of reports, as a regular expression class.
-SKILL_ALPHABET = "a-z0-9+#./-"
+# The characters that survive in the skill texts of reports. They are spelled out because Java
+# matches a class of single characters several times faster than a class of ranges.
+SKILL_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+#./-"
 
 # Words that mark a bullet as a hiring condition or a soft skill.
 STOP_WORDS = (

@@ -1,5 +1,7 @@
 """Text normalisation."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,4 +32,9 @@ def fold(text: Column) -> Column:
 
 def bare_form(text: Column) -> Column:
     """Only the ASCII letters and digits of a text, in lower case."""
-    return F.regexp_replace(F.lower(text), "[^a-z0-9]+", "")
+    return F.regexp_replace(F.lower(text), f"[^{string.ascii_lowercase}{string.digits}]+", "")
+
+
+def digest(text: Column | str) -> Column:
+    """A 128-bit stand-in for a text that is only compared, so that long ones are not shuffled."""
+    return F.unhex(F.md5(text))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postingmill.functions.evaluation import evaluated_once
 from postingmill.functions.skills import NO_SKILLS, SKILL_ALPHABET, clean_skill
 from postingmill.functions.taxonomy import OTHER, Taxonomy
+from postingmill.functions.text import digest
 from postingmill.operators.grouping import numbered
 
 
@@ -44,11 +45,16 @@ def overview(jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy) -> Data
     return numbered(count_per_category(job_sets, taxonomy), F.desc("c"), "cat")
 
 
+def cleaned_skills(job_skills: DataFrame) -> DataFrame:
+    """The skill rows with each skill cleaned."""
+    return job_skills.withColumn("skill", evaluated_once(clean_skill(F.col("skill"))))
+
+
 def detail_mentions(job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The skill rows that the detail keeps, as (job_id, cleaned skill, cat)."""
     skill = F.col("skill")
     return (
-        job_skills.select("job_id", evaluated_once(clean_skill(skill)).alias("skill"))
+        cleaned_skills(job_skills)
         .where(taxonomy.in_detail(skill))
         .withColumn("cat", taxonomy.detail_category(skill))
     )
@@ -174,8 +180,7 @@ def uncategorized_words(
     return (
         job_skills.where(F.col("job_id").isNotNull() & (skill != NO_SKILLS))
         .where(taxonomy.overview_category(skill) == OTHER)
-        # A digest stands in for the skill, which would otherwise be shuffled once per word.
-        .select("job_id", F.unhex(F.md5(skill)).alias("digest"), words.alias("words"))
+        .select("job_id", digest(skill).alias("digest"), words.alias("words"))
         .select("job_id", "digest", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(

@@ -74,12 +74,17 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
     return clean_postings(raw_postings(deliveries))
 
 
+def explode_skills(postings: DataFrame) -> DataFrame:
+    """One (job_id, skill) per posting and skill; a posting without any gives a null skill."""
+    return postings.select("job_id", F.explode_outer("skills").alias("skill"))
+
+
 def skill_rows(postings: DataFrame, placeholder: str | None = NO_SKILLS) -> DataFrame:
     """The ``job_skills`` rows of cleaned postings.
 
     A posting without skills gets one row with the placeholder, or none if that is ``None``.
     """
-    rows = postings.select("job_id", F.explode_outer("skills").alias("skill"))
+    rows = explode_skills(postings)
     if placeholder is None:
         return rows.where(F.col("skill").isNotNull())
     return rows.fillna({"skill": placeholder})

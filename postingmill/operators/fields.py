@@ -68,10 +68,11 @@ def flatten(objects: DataFrame) -> DataFrame:
     fields = F.transform_values(
         F.map_from_entries(leaves(F.col("record"))), lambda _, value: F.when(is_filled(value), value)
     )
-    records = materialize(_records(objects).select(*_LINEAGE, fields.alias("fields")), "fields")
+    records = _records(objects).select(*_LINEAGE, fields.alias("fields"))
     variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)
     found = (
-        records.select(F.explode("fields").alias("path", "value"))
+        _records(objects)
+        .select(F.explode(fields).alias("path", "value"))
         .groupBy("path")
         .agg(F.collect_set(variant_type).alias("types"))
         .orderBy("path")

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.functions.filters import SEARCHED_COLUMNS, keyword_pattern
-from postingmill.functions.salary import salary_bin
+from postingmill.functions.salary import bin_of, thousandths
 from postingmill.functions.taxonomy import Taxonomy
 from postingmill.operators.categories import category_sets, count_per_category
 from postingmill.operators.grouping import top_per_group
 from postingmill.operators.reports import bin_measures, newest_first
-from postingmill.schemas import MIDPOINT
 
 PRECOMPUTED_LISTING_LENGTH = 500
 
@@ -31,8 +30,8 @@ def _filters_by_month(filters: DataFrame) -> DataFrame:
         "filter_id",
         "start_d",
         "end_d",
-        F.col("smin").cast(MIDPOINT),
-        F.col("smax").cast(MIDPOINT),
+        thousandths(F.col("smin")).alias("low"),
+        thousandths(F.col("smax")).alias("high"),
         F.regexp_replace(literal_start, r"(?s)\\(.)", "$1").alias("needle"),
         F.when(literal_start != keyword, keyword_pattern(keyword)).alias("pattern"),
         F.explode(months).alias("month"),
@@ -46,21 +45,22 @@ def _holds_keyword(lowered: Column) -> Column:
 
 
 def match_filters(jobs: DataFrame, filters: DataFrame) -> DataFrame:
-    """One row per job and filter that it passes, with ``filter_id``, ``smin`` and ``smax``.
+    """One row per job and filter that it passes. ``jobs`` may be a stream.
 
-    Joining on the month makes this an equi-join: a job only meets the filters that cover its
-    month, and Spark broadcasts the filters for as long as they are small. ``jobs`` may be a
-    stream.
+    Adds ``filter_id`` and, in thousandths, the job's ``pay`` and the filter's ``low`` and
+    ``high``. Joining on the month makes this an equi-join: a job only meets the filters that
+    cover its month, and Spark broadcasts the filters for as long as they are small.
     """
     lowered = {f"lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS}
+    prepared = jobs.withColumns({**lowered, "pay": thousandths(F.col("avg_salary"))})
     passes = (
         (F.trunc("date_posted", "month") == F.col("month"))
         & F.col("date_posted").between(F.col("start_d"), F.col("end_d"))
-        & F.col("avg_salary").between(F.col("smin"), F.col("smax"))
+        & F.col("pay").between(F.col("low"), F.col("high"))
         & reduce(or_, (_holds_keyword(F.col(name)) for name in lowered))
     )
-    matches = jobs.withColumns(lowered).join(_filters_by_month(filters), passes)
-    return matches.select("filter_id", "smin", "smax", *jobs.columns)
+    matches = prepared.join(_filters_by_month(filters), passes)
+    return matches.select("filter_id", "pay", "low", "high", *jobs.columns)
 
 
 def totals(jobs: DataFrame, filters: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def listings(
 
 def histograms(jobs: DataFrame, filters: DataFrame) -> DataFrame:
     """The salary histogram of every filter whose salary range has a width."""
-    own_bin = salary_bin(F.col("avg_salary"), F.col("smin"), F.col("smax"))
+    own_bin = bin_of(F.col("pay"), F.col("low"), F.col("high"))
     return (
         match_filters(jobs, filters.where(F.col("smax") > F.col("smin")))
         .groupBy("filter_id", own_bin.alias("bin"))

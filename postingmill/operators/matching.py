@@ -1,17 +1,13 @@
 """Recognising one vacancy under several ids, and one employer under several spellings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.functions.text import bare_form, fold
+from postingmill.functions.text import bare_form, digest, fold
 from postingmill.operators.components import cluster_by_shared_keys
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
-
-
-def _digest(text: Column) -> Column:
-    """A 128-bit stand-in for a text that is only compared, so that long ones are not shuffled."""
-    return F.unhex(F.md5(text))
+from postingmill.session import fan_out
 
 
 def vacancy_clusters(deliveries: DataFrame) -> DataFrame:
@@ -29,7 +25,7 @@ def vacancy_clusters(deliveries: DataFrame) -> DataFrame:
     node_keys = materialize(
         identified.withColumn("texts", texts)
         .select("node", F.explode(keys).alias("key"))
-        .withColumn("key", _digest(F.col("key")))
+        .withColumn("key", digest("key"))
         .distinct(),
         "vacancy-keys",
     )
@@ -43,18 +39,23 @@ def vacancy_clusters(deliveries: DataFrame) -> DataFrame:
 
 
 def _one_edit_keys(forms: DataFrame) -> DataFrame:
-    """Keys that two texts share exactly if they are one edit apart.
+    """Keys that two of the distinct texts share exactly if they are one edit apart.
 
     A key is the text with a wildcard in place of one character or in one gap: "acme" and "acne"
-    meet at "ac?e", and so does "ace".
+    meet at "ac?e", and so does "ace". Nearly all keys belong to a single text, and are weeded out
+    by counting short hashes.
     """
-    form, place = F.col("node"), F.col("place")
-    with_wildcard = F.overlay(form, F.lit("?"), place, F.col("covered"))
-    return (
-        forms.withColumn("covered", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1 - F.col("covered"))))
-        .select("node", _digest(with_wildcard).alias("key"))
+    form, covered = F.col("node"), F.col("covered")
+    patterns = (
+        fan_out(forms, "node")
+        .withColumn("covered", F.explode(F.lit([0, 1])))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1 - covered)))
+        .withColumn("pattern", F.overlay(form, F.lit("?"), F.col("place"), covered))
+        .withColumn("hash", F.xxhash64("pattern"))
     )
+    repeated = patterns.groupBy("hash").count().where(F.col("count") > 1)
+    keys = attach(patterns, repeated, ["hash"]).select("node", digest("pattern").alias("key"))
+    return materialize(keys, "one-edit-keys")
 
 
 def company_name_clusters(jobs: DataFrame, min_length_for_typos: int = 8) -> DataFrame:

@@ -64,23 +64,26 @@ def starts_object() -> Column:
     return F.coalesce("pos", F.lit(0)) == 0
 
 
-def latest_folder(listing: DataFrame) -> DataFrame:
-    """One row with the greatest ``folder`` among the keys, which is null if they have none."""
-    return listing.agg(F.max(key_folder(F.col("object_key"))).alias("folder"))
+def _is_in_latest_folder(objects: DataFrame) -> Column:
+    folder = key_folder(F.col("object_key"))
+    return folder == objects.agg(F.max(folder)).scalar()
+
+
+def in_latest_folder(objects: DataFrame) -> DataFrame:
+    """The objects in the raw folder whose name is greatest, whatever their own names."""
+    return objects.where(_is_in_latest_folder(objects))
 
 
 def manifest(listing: DataFrame) -> DataFrame:
     """The listed raw objects with their folder and page, marking those in the newest folder."""
     key = F.col("object_key")
-    raw = listing.where(key.startswith(f"{RAW_FOLDER}/"))
-    in_latest = F.coalesce(key_folder(key) == latest_folder(raw).scalar(), F.lit(False))
-    return raw.select(
+    return listing.where(key.startswith(f"{RAW_FOLDER}/")).select(
         "object_key",
         key_folder(key).alias("folder"),
         key_page(key).alias("page"),
         "size_bytes",
         "last_modified",
-        in_latest.alias("in_latest"),
+        F.coalesce(_is_in_latest_folder(listing), F.lit(False)).alias("in_latest"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postingmill.functions.filters import JobFilter
-from postingmill.functions.salary import HISTOGRAM_BINS, range_label, salary_bin
+from postingmill.functions.salary import HISTOGRAM_BINS, bin_of, range_label, thousandths
 from postingmill.operators.grouping import top
 from postingmill.schemas import JOB_COLUMNS
 
@@ -95,11 +95,11 @@ def salary_histogram(
 
     Empty bins are absent, and a range without width gives no rows.
     """
-    low, high = F.lit(job_filter.min_salary), F.lit(job_filter.max_salary)
+    low, high = thousandths(F.lit(job_filter.min_salary)), thousandths(F.lit(job_filter.max_salary))
     return (
         matching_jobs(jobs, job_filter)
         .where(high > low)
-        .groupBy(salary_bin(F.col("avg_salary"), low, high, bins).alias("bin"))
+        .groupBy(bin_of(thousandths(F.col("avg_salary")), low, high, bins).alias("bin"))
         .agg(*bin_measures())
         .withColumn("range", range_label(F.col("bin_min"), F.col("bin_max")))
     )

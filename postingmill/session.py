@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +59,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out, by key, rows that are small but each cause much work.
+
+    Adaptive execution would gather such rows in one task. Hashing the key first keeps Spark from
+    dropping this shuffle as a repeat of an earlier one on the same key.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(key))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly row work.
 

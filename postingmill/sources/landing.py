@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from postingmill.session import task_count
+from postingmill.session import fan_out
 from postingmill.sources import files, object_io
 
 cloudpickle.register_pickle_by_value(object_io)
@@ -38,9 +38,9 @@ class LandingZone:
         start = self.spark.range(1, numPartitions=1).select(
             F.lit(folder).alias("object_key"), F.lit(True).alias("is_folder")
         )
+        children = start.mapInArrow(partial(object_io.open_folders, self._uri, False), _LISTING)
         return (
-            start.mapInArrow(partial(object_io.open_folders, self._uri, False), _LISTING)
-            .repartition(task_count(self.spark), "object_key")
+            fan_out(children, "object_key")
             .mapInArrow(partial(object_io.open_folders, self._uri, True), _LISTING)
             .where(~F.col("is_folder"))
             .drop("is_folder")
@@ -54,7 +54,7 @@ class LandingZone:
         schema = StructType([*keys.schema, StructField("content", BinaryType())])
         content = F.col("content")
         return (
-            keys.repartition(task_count(self.spark), "object_key")
+            fan_out(keys, "object_key")
             .mapInArrow(partial(object_io.read_objects, self._uri), schema)
             .withColumns(
                 {"found": content.isNotNull(), "body": F.try_validate_utf8(content.cast("string"))}
@@ -77,7 +77,7 @@ class LandingZone:
         Elements stream from a sort into the file, so no array is ever held in memory.
         """
         texts = (
-            elements.repartition(task_count(self.spark), "object_key")
+            fan_out(elements, "object_key")
             .sortWithinPartitions("object_key", *order)
             .select("object_key", "text")
         )

@@ -123,8 +123,7 @@ def load_landing_zone(zone: LandingZone, store: PostingStore) -> LoadReport:
 def load_latest_folder(zone: LandingZone, store: PostingStore) -> LoadReport:
     """Catch up on the newest folder: load all its objects, whatever their names, by key."""
     listing = materialize(zone.listing(RAW_FOLDER), "listing")
-    newest = pages.manifest(listing).where("in_latest").select(*listing.columns)
-    return _load_listed(zone, store, newest, ("object_key", "pos"))
+    return _load_listed(zone, store, pages.in_latest_folder(listing), ("object_key", "pos"))
 
 
 def backfill(zone: LandingZone, store: PostingStore) -> LoadReport:

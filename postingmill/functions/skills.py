@@ -19,6 +19,9 @@ NO_SKILLS = "nan"
 # matches a class of single characters several times faster than a class of ranges.
 SKILL_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+#./-"
 
+# Postings rarely list more skills than this.
+USUAL_SKILL_COUNT = 12
+
 # Words that mark a bullet as a hiring condition or a soft skill.
 STOP_WORDS = (
     "clearance",
@@ -101,3 +104,8 @@ def has_stop_word(cleaned: Column, stop_words: Sequence[str] = STOP_WORDS) -> Co
     for word in stop_words:
         found = found | cleaned.contains(word)
     return found
+
+
+def posting_weight(skill_count: Column) -> Column:
+    """How far sharing a posting ties two skills: a very long list says little about either."""
+    return F.least(F.lit(1.0), USUAL_SKILL_COUNT / skill_count)

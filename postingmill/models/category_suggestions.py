@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.functions.evaluation import evaluated_once
-from postingmill.functions.skills import clean_skill
+from postingmill.functions.skills import clean_skill, posting_weight
 from postingmill.functions.taxonomy import OTHER, Taxonomy
 from postingmill.operators.demand import distinct_real_skills
 from postingmill.operators.grouping import attach
@@ -27,14 +27,20 @@ def _profiles(job_skills: DataFrame, taxonomy: Taxonomy, counters: dict[str, str
         .select("job_id", "skill", category.alias("cat")),
         "classified-skills",
     )
-    own = {counter: F.count_if(F.col("cat") == name) for name, counter in counters.items()}
-    per_job = held.groupBy("job_id").agg(*(count.alias(name) for name, count in own.items()))
+    per_job = held.groupBy("job_id").agg(
+        posting_weight(F.count("*")).alias("weight"),
+        *(F.count_if(F.col("cat") == name).alias(counter) for name, counter in counters.items()),
+    )
+    companions = {
+        counter: F.col(counter) - (F.col("cat") == name).cast("int")
+        for name, counter in counters.items()
+    }
     return materialize(
         attach(held, per_job, ["job_id"])
         .groupBy("skill", "cat")
         .agg(
             F.count("*").alias("postings"),
-            *((F.sum(name) - itself).alias(name) for name, itself in own.items()),
+            *(F.sum(count * F.col("weight")).alias(name) for name, count in companions.items()),
         ),
         "skill-profiles",
     )
@@ -43,14 +49,9 @@ def _profiles(job_skills: DataFrame, taxonomy: Taxonomy, counters: dict[str, str
 def _log_odds(profiles: DataFrame, counters: list[str]) -> dict[str, Column]:
     """For each category that has examples, a profile's log odds of it against no category."""
     # Damping by the root of the postings keeps one ubiquitous skill from defining its category.
-    totals = (
-        profiles.groupBy("cat")
-        .agg(
-            F.array(*(F.sum(name) for name in counters)).alias("plain"),
-            F.array(*(F.sum(F.col(name) / F.sqrt("postings")) for name in counters)).alias("damped"),
-        )
-        .collect()
-    )
+    damped = F.array(*(F.sum(F.col(name) / F.sqrt("postings")) for name in counters))
+    plain = F.array(*map(F.sum, counters))
+    totals = profiles.groupBy("cat").agg(plain.alias("plain"), damped.alias("damped")).collect()
     learned = [row for row in totals if row.cat != OTHER]
 
     def mix(counts) -> np.ndarray:

@@ -19,6 +19,8 @@ from postingmill.operators.grouping import first_per_key
 from postingmill.schemas import DELIVERY_ORDER
 from postingmill.scratch import materialize
 
+_INPUTS = ("title", "company", "location", "skills")
+
 # Few enough features for the regression to be solved exactly in one pass over the postings.
 MAX_FEATURES = 1000
 
@@ -95,9 +97,8 @@ def estimate_missing_salaries(deliveries: DataFrame, test_from: date) -> DataFra
         .when(labelled & (F.to_date("fetched_at") < test_from), "train")
         .when(labelled, "test")
     )
-    described = with_derived_fields(with_stored_names(raw_postings(deliveries))).select(
-        "job_id", "title", "company", "location", "skills", pay, split.alias("split"), *DELIVERY_ORDER
-    )
+    cleaned = with_derived_fields(with_stored_names(raw_postings(deliveries)))
+    described = cleaned.select("job_id", *_INPUTS, pay, split.alias("split"), *DELIVERY_ORDER)
     postings = materialize(first_per_key(described, "job_id", DELIVERY_ORDER), "first-postings")
 
     model = SalaryModel.fit(postings.where(F.col("split") == "train"))

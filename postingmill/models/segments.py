@@ -23,21 +23,23 @@ def job_segments(
     """
     held = materialize(held_skills(jobs.select("job_id"), job_skills), "held-skills")
     vocabulary = top(held.groupBy("skill").count(), vocabulary_size, F.desc("count"), "skill")
-    profiles, job_count = materialize_counted(
+    profiles = materialize(
         held.join(F.broadcast(vocabulary), "skill")
         .groupBy("job_id")
         .agg(F.sort_array(F.collect_list(F.col("position").cast("string"))).alias("positions")),
         "job-profiles",
     )
-    described = profiles.withColumn("vocabulary_skills", F.size("positions"))
-    if job_count == 0:
-        return described.select("job_id", "vocabulary_skills", F.lit(0).alias("segment"))
-
-    positions = [str(position) for position in range(1, vocabulary_size + 1)]
-    vectorizer = CountVectorizerModel.from_vocabulary(positions, "positions", "features")
     # Jobs with the same skills are one weighted point.
-    points = vectorizer.transform(profiles.groupBy("positions").count())
-    model = KMeans(k=segments, weightCol="count", seed=seed, predictionCol="segment").fit(points)
-    return model.transform(vectorizer.transform(described)).select(
-        "job_id", "vocabulary_skills", "segment"
-    )
+    points, point_count = materialize_counted(profiles.groupBy("positions").count(), "points")
+
+    if point_count < 2:
+        assigned = profiles.withColumn("segment", F.lit(0))
+    else:
+        positions = [str(position) for position in range(1, vocabulary_size + 1)]
+        vectorizer = CountVectorizerModel.from_vocabulary(positions, "positions", "features")
+        k_means = KMeans(
+            k=min(segments, point_count), weightCol="count", seed=seed, predictionCol="segment"
+        )
+        model = k_means.fit(vectorizer.transform(points))
+        assigned = model.transform(vectorizer.transform(profiles))
+    return assigned.select("job_id", F.size("positions").alias("vocabulary_skills"), "segment")

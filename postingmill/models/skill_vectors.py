@@ -1,0 +1,71 @@
+"""Scoring a task's skills against the established ones, as one matrix product per batch.
+
+A skill arrives with the ``dimensions`` of its companions, its ``counts`` of each, and its
+``spelling``. The module is shipped to executors by value, so it imports nothing from this package.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+_SKILLS_PER_PRODUCT = 1000
+
+
+def _dense_counts(skills: pa.Table, width: int) -> np.ndarray:
+    dimensions = skills["dimensions"].combine_chunks()
+    counts = np.zeros((skills.num_rows, width))
+    cells = dimensions.value_parent_indices().to_numpy(), dimensions.flatten().to_numpy()
+    counts[cells] = skills["counts"].combine_chunks().flatten().to_numpy()
+    return counts
+
+
+def _directions(counts: np.ndarray, usual_shares: np.ndarray) -> np.ndarray:
+    # Roots of shares are equally noisy for rare and for common companions.
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    excess = (np.sqrt(shares) - np.sqrt(usual_shares)).clip(min=0)
+    return excess / np.linalg.norm(excess, axis=1, keepdims=True).clip(min=1e-12)
+
+
+def _best_matches(
+    skills: pa.Table, known: pa.Table, similarity: np.ndarray, limit: int, min_similarity: float
+) -> pa.Table:
+    def equal(column: str) -> np.ndarray:
+        return skills[column].to_numpy()[:, None] == known[column].to_numpy()
+
+    variant = equal("spelling") & (known["spelling"].to_numpy() != "")
+    eligible = ~equal("skill") & (variant | (similarity >= min_similarity))
+    merit = np.where(eligible, similarity + 2 * variant, -1)
+    best = np.argsort(-merit, axis=1, kind="stable")[:, :limit]
+    rows, places = np.nonzero(np.take_along_axis(eligible, best, axis=1))
+    matches = best[rows, places]
+    return pa.table(
+        {
+            "skill": skills["skill"].take(rows),
+            "position": pa.array(places + 1, pa.int32()),
+            "related_skill": known["skill"].take(matches),
+            "relation": np.where(variant[rows, matches], "variant", "alternative"),
+            "similarity": similarity[rows, matches].clip(max=1),
+        }
+    )
+
+
+def nearest_known(
+    known: pa.Table,
+    width: int,
+    limit: int,
+    min_similarity: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """For each skill, its variants among the ``known`` skills and then the most similar ones."""
+    if known.num_rows == 0:
+        return
+    known_counts = _dense_counts(known, width)
+    usual_shares = known_counts.sum(axis=0) / known_counts.sum()
+    known_directions = _directions(known_counts, usual_shares)
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SKILLS_PER_PRODUCT):
+            skills = pa.Table.from_batches([batch.slice(start, _SKILLS_PER_PRODUCT)])
+            directions = _directions(_dense_counts(skills, width), usual_shares)
+            similarity = directions @ known_directions.T
+            yield from _best_matches(skills, known, similarity, limit, min_similarity).to_batches()

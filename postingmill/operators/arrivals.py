@@ -49,7 +49,9 @@ def reconcile(events: DataFrame, listing: DataFrame) -> DataFrame:
         announcements(events)
         .where(F.col("object_key").isNotNull())
         .groupBy("object_key")
-        .agg(F.count_distinct("event_id").alias("notices"), F.max("event_time").alias("last_notice"))
+        .agg(
+            F.count_distinct("event_id").alias("notices"), F.max("event_time").alias("last_notice")
+        )
     )
     status = (
         F.when(F.col("last_modified").isNull(), "missing")

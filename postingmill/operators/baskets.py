@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from postingmill.operators.demand import held_skills
 from postingmill.scratch import materialize
-from postingmill.session import concurrently
 
 # Skills of one job that a task pairs with their successors.
 _PIECE = 64
@@ -30,6 +29,9 @@ _PIECE = 64
 # The low bits of a skill's number tell which of the unexpanded jobs have it.
 _MASK_BITS = 8
 
+# The candidates for going unexpanded are the widest job of each of this many hash buckets.
+_WIDTH_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -50,13 +52,9 @@ class Baskets:
     ) -> "Baskets":
         """Prepare for sets that ``min_jobs`` jobs, and ``min_share`` of all, have in full."""
         held = materialize(held_skills(jobs.select("job_id"), job_skills), "held-skills")
-        widths = held.groupBy("job_id").count()
-        widest = widths.where(F.col("count") > _PIECE).orderBy(F.desc("count"), "job_id")
-        job_count, widest_rows = concurrently(
-            jobs.sparkSession, widths.count, widest.limit(_MASK_BITS).collect
-        )
+        job_count, wide_jobs = _job_count_and_widest(held)
         min_jobs = max(min_jobs, math.ceil(job_count * min_share), 1)
-        unexpanded = [row.job_id for row in widest_rows[: min_jobs - 1]]
+        unexpanded = wide_jobs[: min(min_jobs - 1, _MASK_BITS)]
 
         job_bit = F.when(F.lit(False), 0)
         for index, job_id in enumerate(unexpanded):
@@ -103,6 +101,20 @@ class Baskets:
         return sets.select(members.alias("members"), "jobs")
 
 
+def _job_count_and_widest(held: DataFrame) -> tuple[int, list[str]]:
+    """The number of jobs, and the ids of some of the widest ones, in descending order of width."""
+    buckets = (
+        held.groupBy("job_id")
+        .count()
+        .groupBy(F.pmod(F.xxhash64("job_id"), F.lit(_WIDTH_BUCKETS)))
+        .agg(F.count("*").alias("jobs"), F.max(F.struct("count", "job_id")).alias("widest"))
+        .collect()
+    )
+    widest = sorted((bucket.widest for bucket in buckets), reverse=True)
+    wide_ids = [job_id for width, job_id in widest if width > _PIECE]
+    return sum(bucket.jobs for bucket in buckets), wide_ids
+
+
 def _item_columns(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 

@@ -11,32 +11,48 @@ from postingmill.scratch import materialize, materialize_counted
 _ITERATIONS_PER_PLAN = 5
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_shard: int = 100_000
+) -> DataFrame:
     """Weighted PageRank over undirected links (a, b, weight), each given once.
 
-    Returns every linked ``node`` with its number of ``neighbours`` and its ``score``.
+    Returns every linked ``node`` with its number of ``neighbours`` and its ``score``. The links
+    of a hub are split into shards, each of which gets a copy of the hub's score.
     """
     ends = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
     )
-    directed = materialize(links.select(F.inline(ends), "weight"), "links")
-    degrees = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-    nodes, node_count = materialize_counted(directed.groupBy("node").agg(*degrees), "nodes")
+    directed = materialize(links, "links").select(F.inline(ends), "weight")
+    degree = F.count("*").alias("neighbours")
+    nodes, node_count = materialize_counted(
+        directed.groupBy("node").agg(degree, F.sum("weight").alias("strength")), "nodes"
+    )
+    shards = F.ceil(F.col("neighbours") / links_per_shard)
+    transitions = materialize(
+        directed.join(nodes, "node").select(
+            "node",
+            F.pmod(F.xxhash64("neighbour"), shards).alias("shard"),
+            "neighbour",
+            (F.col("weight") / F.col("strength")).alias("portion"),
+        ),
+        "transitions",
+    )
 
     even_share = 1 / max(node_count, 1)
-    received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    scores = nodes.withColumn("score", F.lit(even_share))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    next_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("portion"))
+    scores = nodes.select("node", "neighbours", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        # Links are symmetric, so summing the incoming ones yields a node's own degrees again.
+        # Links are symmetric, so counting the incoming ones gives a node's neighbours again.
         scores = (
-            directed.join(scores, "node")
+            transitions.join(scores.withColumn("shard", every_shard), ["node", "shard"])
             .groupBy(F.col("neighbour").alias("node"))
-            .agg(*degrees, ((1 - damping) * even_share + damping * received).alias("score"))
+            .agg(degree, next_score.alias("score"))
         )
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-    return scores.drop("strength")
+    return scores
 
 
 def skill_centrality(jobs: DataFrame, job_skills: DataFrame, min_jobs: int = 3) -> DataFrame:

@@ -75,12 +75,12 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def explode_skills(postings: DataFrame) -> DataFrame:
-    """One (job_id, skill) per posting and skill; a posting without any gives a null skill."""
-    return postings.select("job_id", F.explode_outer("skills").alias("skill"))
+    """One row per posting and ``skill``; a posting without any gives one with a null skill."""
+    return postings.withColumn("skill", F.explode_outer("skills")).drop("skills")
 
 
 def skill_rows(postings: DataFrame, placeholder: str | None = NO_SKILLS) -> DataFrame:
-    """The ``job_skills`` rows of cleaned postings.
+    """Cleaned postings with one row per ``skill``, as they are stored in ``job_skills``.
 
     A posting without skills gets one row with the placeholder, or none if that is ``None``.
     """

@@ -15,7 +15,7 @@ MAX_WIDE_COLUMNS = 5000
 
 _LINEAGE = ("object_key", "pos")
 
-# The column type for each name that schema_of_variant gives, from narrowest to widest number.
+# A field gets the first type that can hold all its values, named here as schema_of_variant does.
 _COLUMN_TYPES = {
     frozenset({"STRING"}): "string",
     frozenset({"BOOLEAN"}): "boolean",
@@ -66,7 +66,8 @@ def flatten(objects: DataFrame) -> DataFrame:
     kept as variants. Each column's metadata holds its exact ``path``.
     """
     fields = F.transform_values(
-        F.map_from_entries(leaves(F.col("record"))), lambda _, value: F.when(is_filled(value), value)
+        F.map_from_entries(leaves(F.col("record"))),
+        lambda _, value: F.when(is_filled(value), value),
     )
     records = _records(objects).select(*_LINEAGE, fields.alias("fields"))
     variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)

@@ -32,6 +32,7 @@ def _filters_by_month(filters: DataFrame) -> DataFrame:
         "end_d",
         thousandths(F.col("smin")).alias("low"),
         thousandths(F.col("smax")).alias("high"),
+        (keyword == "").alias("any_text"),
         F.regexp_replace(literal_start, r"(?s)\\(.)", "$1").alias("needle"),
         F.when(literal_start != keyword, keyword_pattern(keyword)).alias("pattern"),
         F.explode(months).alias("month"),
@@ -57,7 +58,7 @@ def match_filters(jobs: DataFrame, filters: DataFrame) -> DataFrame:
         (F.trunc("date_posted", "month") == F.col("month"))
         & F.col("date_posted").between(F.col("start_d"), F.col("end_d"))
         & F.col("pay").between(F.col("low"), F.col("high"))
-        & reduce(or_, (_holds_keyword(F.col(name)) for name in lowered))
+        & reduce(or_, (_holds_keyword(F.col(name)) for name in lowered), F.col("any_text"))
     )
     matches = prepared.join(_filters_by_month(filters), passes)
     return matches.select("filter_id", "pay", "low", "high", *jobs.columns)

@@ -67,10 +67,8 @@ def company_name_clusters(jobs: DataFrame, min_length_for_typos: int = 8) -> Dat
     bare = bare_form(F.col("company"))
     # A name without letters or digits matches no other; the space keeps it from every bare form.
     node = F.when(bare != "", bare).otherwise(F.concat(F.lit(" "), "company"))
-    names = materialize(
-        jobs.where(F.col("company").isNotNull()).groupBy("company").count().withColumn("node", node),
-        "company-names",
-    )
+    counts = jobs.where(F.col("company").isNotNull()).groupBy("company").count()
+    names = materialize(counts.withColumn("node", node), "company-names")
     long_forms = names.where(F.length(bare) >= min_length_for_typos).select("node").distinct()
     members = cluster_by_shared_keys(names, _one_edit_keys(long_forms))
     clusters = members.groupBy("component").agg(

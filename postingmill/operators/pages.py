@@ -11,6 +11,7 @@ from postingmill import schemas
 from postingmill.functions.json_values import number_value, parse_object_array, string_value
 from postingmill.functions.object_keys import RAW_FOLDER, key_date, key_folder, key_page
 from postingmill.functions.skills import qualifications_of
+from postingmill.operators.grouping import first_per_key
 from postingmill.scratch import materialize
 
 # The order in which the feed served the records of pages.
@@ -100,27 +101,22 @@ def preview_load(objects: DataFrame, jobs: DataFrame) -> DataFrame:
         ),
         "page-records",
     )
-    identified = F.col("job_id").isNotNull()
+    loadable = F.col("job_id").isNotNull() & F.col("salaried")
     per_page = records.groupBy("object_key", "readable").agg(
         F.count("pos").alias("records"),
         F.count("job_id").alias("identified"),
-        F.count_if(identified & F.col("salaried")).alias("loadable"),
+        F.count_if(loadable).alias("loadable"),
     )
-    unstored = (
-        records.where(identified & F.col("salaried"))
-        .groupBy("job_id", "ingest_date", "page", "object_key")
-        .count()
-        .join(jobs.select("job_id"), "job_id", "left_anti")
-    )
-    first_page = F.min_by("object_key", F.struct("ingest_date", "page")).alias("object_key")
-    new_jobs = unstored.groupBy("job_id").agg(first_page).groupBy("object_key")
+
+    def unstored_per_page(postings: DataFrame, name: str) -> DataFrame:
+        unstored = postings.join(jobs, "job_id", "left_anti")
+        return unstored.groupBy("object_key").agg(F.count("*").alias(name))
+
+    candidates = records.where(loadable)
+    firsts = first_per_key(candidates, "job_id", PAGE_ORDER)
     return (
-        per_page.join(
-            unstored.groupBy("object_key").agg(F.sum("count").alias("unstored")),
-            "object_key",
-            "left",
-        )
-        .join(new_jobs.agg(F.count("*").alias("new_jobs")), "object_key", "left")
+        per_page.join(unstored_per_page(candidates, "unstored"), "object_key", "left")
+        .join(unstored_per_page(firsts, "new_jobs"), "object_key", "left")
         .fillna(0)
         .select(
             "object_key",

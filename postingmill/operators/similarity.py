@@ -55,11 +55,12 @@ def _skill_sets(
 
     common = held.groupBy("token").count().where(F.col("count") > 1)
     ranked = F.when(F.col("count").isNotNull(), F.struct("count", "token"))
+    rarest_first = F.sort_array(F.collect_list(ranked))["token"]
     needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
     return materialize(
         attach(held, common, ["token"], "left")
         .groupBy("job_id")
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(ranked))["token"].alias("tokens"))
+        .agg(F.count("*").alias("size"), rarest_first.alias("tokens"))
         .withColumn("spare", (F.size("tokens") - needed).cast("int"))
         .where((F.col("size") >= min_skills) & (F.col("spare") >= 0)),
         "skill-sets",
@@ -68,14 +69,13 @@ def _skill_sets(
 
 def _cores(sets: DataFrame) -> DataFrame:
     """Rows of (job_id, size, core, kept): a hash of each core and the skills that it keeps."""
-    short = sets.where(~F.col("is_long")).withColumn("last_dropped", F.lit(0))
-    for step in range(_MAX_DROPPED):
-        # Skills are dropped from left to right; choosing none ends the dropping.
-        places = F.sequence(F.col("last_dropped"), F.size("tokens"), F.lit(1))
-        last = F.col("last_dropped")
-        short = short.withColumn(
-            "last_dropped", F.explode_outer(F.when(F.col("spare") > step, places))
-        ).withColumn("tokens", F.coalesce(F.array_remove("tokens", F.get("tokens", last)), "tokens"))
+    # Skills are dropped from left to right, and the place beyond the last one drops nothing.
+    short = sets.where(~F.col("is_long")).withColumn("place", F.lit(0))
+    places = F.sequence("place", F.size("tokens"))
+    remaining = F.coalesce(F.array_remove("tokens", F.get("tokens", F.col("place"))), "tokens")
+    for dropped in range(_MAX_DROPPED):
+        short = short.withColumn("place", F.explode_outer(F.when(F.col("spare") > dropped, places)))
+        short = short.withColumn("tokens", remaining)
     long = (
         sets.where("is_long")
         .withColumn("dropped", F.explode(F.sequence(F.lit(0), "spare")))
@@ -93,7 +93,7 @@ def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     own, other = F.col("job_id"), F.col("smallest.job_id")
-    # Naming each pair both ways round gives the smallest job of a core its partner as well.
+    # Naming each pair in both orders gives the smallest job of a core its partner as well.
     both_ways = F.array(
         F.struct(own.alias("job_id"), other.alias("partner")),
         F.struct(other.alias("job_id"), own.alias("partner")),

@@ -107,6 +107,7 @@ def frequent_skills(job_skills: DataFrame, min_share: float = 0.005) -> DataFram
             F.expr(f"approx_top_k_accumulate(skill, {_TRACKED_SKILLS})").alias("sketch"),
         )
     )
+    # Unlike a global aggregate, a constant group leaves no empty sketch for an empty table.
     merged = partial_sketches.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_SKILLS})").alias("sketch"),

@@ -1,5 +1,7 @@
 """What the ready-made queries share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from postingmill.functions.filters import JobFilter
-from postingmill.scratch import new_folder
+from postingmill.scratch import new_folder, temporary_folder
 from postingmill.session import concurrently
 from postingmill.sources.dataset import Dataset
 from postingmill.sources.landing import LandingZone
@@ -24,16 +26,11 @@ def with_doubles(result: DataFrame) -> DataFrame:
     return result.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
-def empty_zone(data: Dataset) -> LandingZone:
-    """A fresh landing zone in the scratch folder."""
-    return LandingZone(data.spark, new_folder(data.spark, "landing"))
-
-
-def restored_zone(data: Dataset) -> LandingZone:
-    """A scratch landing zone that holds the dataset's archived objects as files."""
-    zone = empty_zone(data)
-    zone.write(data.archived_objects())
-    return zone
+@contextmanager
+def temporary_zone(data: Dataset) -> Iterator[LandingZone]:
+    """An empty landing zone in the scratch folder, for the length of the block."""
+    with temporary_folder(data.spark, "landing") as folder:
+        yield LandingZone(data.spark, folder)
 
 
 def empty_store(data: Dataset) -> PostingStore:
@@ -48,7 +45,13 @@ def copied_store(data: Dataset) -> PostingStore:
     return store
 
 
-def sandbox(data: Dataset) -> tuple[LandingZone, PostingStore]:
-    """A restored zone and a copied store, for running a load without touching the dataset."""
-    zone, store = concurrently(data.spark, lambda: restored_zone(data), lambda: copied_store(data))
-    return zone, store
+@contextmanager
+def sandbox(
+    data: Dataset, make_store: Callable[[Dataset], PostingStore] = copied_store
+) -> Iterator[tuple[LandingZone, PostingStore]]:
+    """The archived objects restored as files, and a scratch store that outlives the block."""
+    with temporary_zone(data) as zone:
+        _, store = concurrently(
+            data.spark, lambda: zone.write(data.archived_objects()), lambda: make_store(data)
+        )
+        yield zone, store

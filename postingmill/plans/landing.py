@@ -7,14 +7,15 @@ from postingmill.functions.json_values import json_type, number_value, string_va
 from postingmill.functions.object_keys import RAW_FOLDER
 from postingmill.functions.skills import qualifications_of
 from postingmill.operators import arrivals, fields, pages
-from postingmill.plans.common import empty_store, empty_zone, restored_zone, with_doubles
-from postingmill.scratch import materialize
+from postingmill.plans.common import empty_store, sandbox, with_doubles
+from postingmill.scratch import materialize, new_folder
 from postingmill.session import spread
 from postingmill.sources.dataset import Dataset
+from postingmill.sources.landing import LandingZone
 from postingmill.workflows.ingest import land_pages
 from postingmill.workflows.load import read_objects
 
-_SAMPLED_FIELDS = """struct<
+_FIELDS_READ_BACK = """struct<
     job_id: string, job_title: string, job_min_salary: double, job_description: string,
     job_highlights: variant
 >"""
@@ -26,14 +27,13 @@ def _objects_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as page files, and read some fields of every record back."""
-    data = Dataset(spark, data_dir)
-    zone = empty_zone(data)
-    land_pages(data.deliveries(), zone)
+    zone = LandingZone(spark, new_folder(spark, "landing"))
+    land_pages(Dataset(spark, data_dir).deliveries(), zone)
 
     landed = zone.fetch(pages.only_pages(zone.listing(RAW_FOLDER)))
     bullets = qualifications_of(F.col("job_highlights")).try_cast("array<variant>")
     return (
-        pages.postings_of(pages.explode_records(landed, _SAMPLED_FIELDS))
+        pages.postings_of(pages.explode_records(landed, _FIELDS_READ_BACK))
         .select(*pages.PAGE_ORDER, "record.*")
         .withColumn("qualification_count", F.array_size(bullets))
         .drop("job_highlights")
@@ -49,9 +49,8 @@ def list_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the readable page files, typed and with its origin."""
-    data = Dataset(spark, data_dir)
-    zone = restored_zone(data)
-    parsed = read_objects(empty_store(data), zone.fetch(pages.only_pages(zone.listing(RAW_FOLDER))))
+    with sandbox(Dataset(spark, data_dir), empty_store) as (zone, store):
+        parsed = read_objects(store, zone.fetch(pages.only_pages(zone.listing(RAW_FOLDER))))
     kind = F.coalesce(json_type(F.col("qualifications")), F.lit("none"))
     records = pages.postings_of(parsed.rows).select(
         "object_key",

@@ -81,12 +81,12 @@ def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery and skill; a delivery without skills has one with a null skill."""
-    return cleaning.explode_skills(_derived(spark, data_dir))
+    return cleaning.explode_skills(_derived(spark, data_dir).select("job_id", "skills"))
 
 
 def normalize_skill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill rows of every delivery in their stored form, placeholder included."""
-    return cleaning.skill_rows(_derived(spark, data_dir))
+    return cleaning.skill_rows(_derived(spark, data_dir).select("job_id", "skills"))
 
 
 def distinct_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:

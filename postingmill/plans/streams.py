@@ -9,7 +9,7 @@ from postingmill.functions.dates import time_slot
 from postingmill.functions.filters import JobFilter
 from postingmill.operators.cleaning import STORED_NAMES
 from postingmill.operators.reports import with_skill_row_counts
-from postingmill.plans.common import REPORT_FILTER, copied_store, empty_zone, with_doubles
+from postingmill.plans.common import REPORT_FILTER, copied_store, temporary_zone, with_doubles
 from postingmill.scratch import new_folder
 from postingmill.sources.dataset import Dataset
 from postingmill.streaming import loader, notices, postings
@@ -32,11 +32,12 @@ def _in_order_of_arrival(objects: DataFrame) -> Iterator[DataFrame]:
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pages as their files arrive and return the added jobs with their number of skills."""
     data = Dataset(spark, data_dir)
-    zone, store, objects = empty_zone(data), copied_store(data), data.archived_objects()
-    for instalment in _in_order_of_arrival(objects):
-        zone.write(instalment)
-        loader.load_arriving_pages(zone, store, arrival_times=objects)
-    loader.set_aside_empty_pages(zone, store)
+    store, objects = copied_store(data), data.archived_objects()
+    with temporary_zone(data) as zone:
+        for instalment in _in_order_of_arrival(objects):
+            zone.write(instalment)
+            loader.load_arriving_pages(zone, store, arrival_times=objects)
+        loader.set_aside_empty_pages(zone, store)
 
     added = store.jobs().join(data.jobs(), "job_id", "left_anti")
     counted = with_skill_row_counts(added, store.job_skills())

@@ -19,6 +19,8 @@ JOBS = ", ".join(f"{name} {data_type}" for name, data_type in JOB_TYPES.items())
 
 JOB_SKILLS = "job_id string, skill string"
 
+STORED_TABLES = {"jobs": JOBS, "job_skills": JOB_SKILLS}
+
 # Where and when the feed delivered a posting; the other columns of a delivery are the posting.
 DELIVERY_COLUMNS = ("delivery_id", "fetched_at", "page", "pos")
 DELIVERY_ORDER = ("fetched_at", "delivery_id")

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from postingmill.sources import files
 
 _RUN_FOLDER = f"postingmill-{uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,9 +27,35 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/{_RUN_FOLDER}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    system, own_path = files.resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(own_path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when it ends."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -57,4 +87,5 @@ def materialize_counted(frame: DataFrame, purpose: str) -> tuple[DataFrame, int]
 
 def clear(spark: SparkSession) -> None:
     """Remove the scratch folder of this process. DataFrames that read from it stop working."""
-    files.remove_own_folder(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
+    system, own_path = files.resolve(spark, _run_folder(spark))
+    system.delete(own_path, True)

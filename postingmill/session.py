@@ -33,6 +33,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that adaptive execution cannot size by its bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, with the default file system filled in."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.exists(hadoop_path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
-    system, hadoop_path = _resolve(spark, folder)
+    system, hadoop_path = resolve(spark, folder)
     if not system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
@@ -30,24 +31,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, hadoop_path = _resolve(spark, folder)
+    system, hadoop_path = resolve(spark, folder)
     system.mkdirs(hadoop_path)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It fails if the file exists, which exposes a second writer."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     system.create(hadoop_path, False).close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this process named and made itself."""
-    system, hadoop_path = _resolve(spark, folder)
-    system.delete(hadoop_path, True)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not in use yet."""
-    system, hadoop_path = _resolve(spark, source)
-    if not system.rename(hadoop_path, _resolve(spark, target)[1]):
+    system, hadoop_path = resolve(spark, source)
+    if not system.rename(hadoop_path, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

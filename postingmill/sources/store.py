@@ -3,7 +3,7 @@
 Below the store's root::
 
     tables/<edition>/jobs/posted_month=<month>/
-    tables/<edition>/job_skills/
+    tables/<edition>/job_skills/posted_month=<month>/
     loads/<number>/postings/    what each load added, and where it came from
     processed_objects/          landed objects that need not be read again
     unreadable_objects/         landed objects that were set aside
@@ -16,16 +16,18 @@ time.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill import schemas
 from postingmill.operators.cleaning import skill_row_count, skill_rows
-from postingmill.session import concurrently
+from postingmill.session import concurrently, empty_table
 from postingmill.sources import files
 from postingmill.sources.editions import Editions
 
+_MONTH = "posted_month"
 _FINISHED = "_FINISHED"
 _OBJECT_VERSION = ["object_key", "size_bytes", "last_modified"]
 _PROCESSED_OBJECTS = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
@@ -42,18 +44,22 @@ class StagedLoad:
     skill_count: int
 
 
-def _append_jobs(jobs: DataFrame, folder: str) -> None:
+def _by_month(postings: DataFrame) -> DataFrame:
     # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
-    (
-        jobs.select(*(F.col(name).cast(kind) for name, kind in schemas.JOB_TYPES.items()))
-        .withColumn("posted_month", F.trunc("date_posted", "month"))
-        .hint("rebalance", "posted_month")
-        .write.parquet(f"{folder}/jobs", mode="append", partitionBy="posted_month")
-    )
+    return postings.withColumn(_MONTH, F.trunc("date_posted", "month")).hint("rebalance", _MONTH)
 
 
-def _append_skills(job_skills: DataFrame, folder: str) -> None:
-    job_skills.select("job_id", "skill").write.parquet(f"{folder}/job_skills", mode="append")
+def _job_rows(postings: DataFrame) -> DataFrame:
+    typed = (F.col(name).cast(data_type) for name, data_type in schemas.JOB_TYPES.items())
+    return _by_month(postings.select(*typed))
+
+
+def _skill_rows(postings: DataFrame) -> DataFrame:
+    return skill_rows(_by_month(postings).select("job_id", "skills", _MONTH))
+
+
+def _append(rows: DataFrame, edition: str, table: str) -> None:
+    rows.write.parquet(f"{edition}/{table}", mode="append", partitionBy=_MONTH)
 
 
 class PostingStore:
@@ -68,37 +74,52 @@ class PostingStore:
     def create(self) -> None:
         """Create both tables, empty, unless they exist."""
         if self._tables.current() is None:
-            with self._tables.publish() as folder:
-                files.make_folder(self.spark, f"{folder}/jobs")
-                files.make_folder(self.spark, f"{folder}/job_skills")
+            with self._tables.publish() as edition:
+                for table in schemas.STORED_TABLES:
+                    files.make_folder(self.spark, f"{edition}/{table}")
 
-    def replace(self, jobs: DataFrame, job_skills: DataFrame) -> None:
-        """Switch both tables to new contents at once. They may be derived from the old ones."""
-        self.recover()
-        with self._tables.publish() as folder:
-            concurrently(
-                self.spark,
-                lambda: _append_jobs(jobs, folder),
-                lambda: _append_skills(job_skills, folder),
-            )
-
-    def jobs(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The jobs, or those posted within the given bounds, in which case less is read.
+    def jobs(self) -> DataFrame:
+        """The jobs.
 
         A DataFrame sees the files of the moment it was made. While a load may be running, call
         this before ``job_skills``.
         """
-        jobs = self._tables.read("jobs", f"{schemas.JOBS}, posted_month date")
-        month, day = F.col("posted_month"), F.col("date_posted")
-        if start:
-            jobs = jobs.where((month >= start.replace(day=1)) & (day >= start))
-        if end:
-            jobs = jobs.where((month <= end) & (day <= end))
-        return jobs.drop("posted_month")
+        return self._read("jobs").drop(_MONTH)
 
     def job_skills(self) -> DataFrame:
         """The skill rows."""
-        return self._tables.read("job_skills", schemas.JOB_SKILLS)
+        return self._read("job_skills").drop(_MONTH)
+
+    def posted_between(self, start: date, end: date) -> tuple[DataFrame, DataFrame]:
+        """The jobs of a range of days and at least their skill rows. Other months are not read."""
+        in_range = F.col(_MONTH).between(start.replace(day=1), end)
+        jobs = self._read("jobs").where(in_range & F.col("date_posted").between(start, end))
+        job_skills = self._read("job_skills").where(in_range | F.col(_MONTH).isNull())
+        return jobs.drop(_MONTH), job_skills.drop(_MONTH)
+
+    def replace(self, jobs: DataFrame, job_skills: DataFrame) -> None:
+        """Switch both tables to new contents at once.
+
+        The skill rows are filed under no month, which spares joining them to their jobs.
+        """
+        self.recover()
+        undated = job_skills.select("job_id", "skill", F.lit(None).cast("date").alias(_MONTH))
+        self._publish(jobs=_job_rows(jobs), job_skills=undated)
+
+    def replace_postings(self, postings: DataFrame) -> None:
+        """Store cleaned postings with unique ids in place of all rows with those ids, at once.
+
+        Parquet cannot change rows, so the other rows are copied into a new edition.
+        """
+        self.recover()
+        jobs, job_skills = (
+            self._read(table).join(postings, "job_id", "left_anti")
+            for table in ("jobs", "job_skills")
+        )
+        self._publish(
+            jobs=jobs.unionByName(_job_rows(postings)),
+            job_skills=job_skills.unionByName(_skill_rows(postings)),
+        )
 
     def stage(self, new_postings: DataFrame) -> StagedLoad:
         """Begin a load by writing down its cleaned postings, whose ids are unique and unstored."""
@@ -118,12 +139,12 @@ class PostingStore:
     def append_skills(self, load: StagedLoad) -> None:
         """The first table write of a load."""
         if load.job_count:
-            _append_skills(skill_rows(load.postings), self._tables.current())
+            _append(_skill_rows(load.postings), self._tables.current(), "job_skills")
 
     def append_jobs(self, load: StagedLoad) -> None:
         """The second table write of a load, which makes its jobs visible and finishes it."""
         if load.job_count:
-            _append_jobs(load.postings, self._tables.current())
+            _append(_job_rows(load.postings), self._tables.current(), "jobs")
         files.write_marker(self.spark, f"{load.folder}/{_FINISHED}")
 
     def recover(self) -> bool:
@@ -136,10 +157,10 @@ class PostingStore:
         if unfinished is None:
             return False
         postings = self._loads.read("postings")
-        tables = self._tables.current()
-        skills = skill_rows(postings).join(self.job_skills(), ["job_id", "skill"], "left_anti")
-        _append_skills(skills, tables)
-        _append_jobs(postings.join(self.jobs(), "job_id", "left_anti"), tables)
+        skills = _skill_rows(postings).join(self.job_skills(), ["job_id", "skill"], "left_anti")
+        jobs = _job_rows(postings.join(self.jobs(), "job_id", "left_anti"))
+        _append(skills, self._tables.current(), "job_skills")
+        _append(jobs, self._tables.current(), "jobs")
         files.write_marker(self.spark, f"{unfinished}/{_FINISHED}")
         return True
 
@@ -174,8 +195,15 @@ class PostingStore:
         latest = self._loads.current()
         return latest if latest and not files.exists(self.spark, f"{latest}/{_FINISHED}") else None
 
+    def _read(self, table: str) -> DataFrame:
+        return self._tables.read(table, f"{schemas.STORED_TABLES[table]}, {_MONTH} date")
+
+    def _publish(self, **tables: DataFrame) -> None:
+        with self._tables.publish() as edition:
+            writes = (partial(_append, rows, edition, table) for table, rows in tables.items())
+            concurrently(self.spark, *writes)
+
     def _side_table(self, name: str, schema: str) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if files.exists(self.spark, f"{self.root}/{name}"):
-            return reader.parquet(f"{self.root}/{name}")
-        return reader.parquet().limit(0)
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return empty_table(self.spark, schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.object_keys import RAW_FOLDER
 from postingmill.operators.pages import only_pages
+from postingmill.scratch import scratch_scope
 from postingmill.sources import files
 from postingmill.sources.landing import LandingZone
 from postingmill.sources.store import PostingStore
@@ -66,7 +67,8 @@ def load_arriving_pages(
             originals = arrival_times.select("object_key", F.col("last_modified").alias("original"))
             pages = pages.join(originals, "object_key", "left")
             pages = pages.withColumn("last_modified", F.coalesce("original", "last_modified"))
-        load_parsed(store, read_objects(store, pages), ARRIVAL_ORDER)
+        with scratch_scope(zone.spark):
+            load_parsed(store, read_objects(store, pages), ARRIVAL_ORDER)
 
     store.create()
     writer = arriving_pages(zone).writeStream.foreachBatch(load_batch)

@@ -9,7 +9,7 @@ from postingmill.functions.filters import JobFilter
 from postingmill.functions.taxonomy import Taxonomy
 from postingmill.operators import categories, reports
 from postingmill.operators.grouping import numbered
-from postingmill.scratch import materialize
+from postingmill.scratch import materialize, scratch_scope
 from postingmill.session import concurrently
 from postingmill.sources.editions import Editions
 
@@ -43,9 +43,8 @@ class Dashboard:
         """Publish all panels. The filter is applied once, so they describe the same jobs."""
         if skill_categories is None:
             skill_categories = taxonomy.descriptions(self.spark)
-        shown = materialize(reports.matching_jobs(jobs, job_filter), "matching-jobs")
-
-        with self._editions.publish() as folder:
+        with scratch_scope(self.spark), self._editions.publish() as folder:
+            shown = materialize(reports.matching_jobs(jobs, job_filter), "matching-jobs")
 
             def write(panel: str, rows: DataFrame) -> DataFrame:
                 rows.write.parquet(f"{folder}/{panel}")

@@ -16,7 +16,7 @@ from postingmill.operators.cleaning import clean_postings, raw_postings, skill_r
 from postingmill.operators.grouping import first_per_key
 from postingmill.operators.quality import verify_keys
 from postingmill.schemas import DELIVERY_ORDER, JOB_COLUMNS
-from postingmill.scratch import materialize, materialize_observed
+from postingmill.scratch import materialize, materialize_observed, scratch_scope
 from postingmill.sources.landing import LandingZone
 from postingmill.sources.store import PostingStore, StagedLoad
 
@@ -65,8 +65,11 @@ def new_postings(cleaned: DataFrame, jobs: DataFrame, order: Sequence[str]) -> D
     """The first cleaned posting of each id that is not among ``jobs``.
 
     All stored ids take part, whatever their date: a repeat of a posting may carry another date.
+    An anti-join cannot broadcast its left side, so the stored ids are first narrowed to those of
+    the batch by a semi-join, which can. A small batch then scans them without shuffling them.
     """
-    return first_per_key(cleaned, "job_id", order).join(jobs.select("job_id"), "job_id", "left_anti")
+    known = jobs.select("job_id").join(cleaned.select("job_id").distinct(), "job_id", "left_semi")
+    return first_per_key(cleaned, "job_id", order).join(known, "job_id", "left_anti")
 
 
 def stage_postings(store: PostingStore, postings: DataFrame, order: Sequence[str]) -> StagedLoad:
@@ -107,17 +110,24 @@ def load_parsed(store: PostingStore, parsed: ParsedObjects, order: Sequence[str]
 def _load_listed(
     zone: LandingZone, store: PostingStore, listing: DataFrame, order: Sequence[str]
 ) -> LoadReport:
-    parsed = read_objects(store, zone.fetch(store.unprocessed(listing)))
-    report = load_parsed(store, parsed, order)
-    if parsed.readable or parsed.unreadable:
-        store.mark_processed(parsed.rows.where(pages.starts_object()))
-    return report
+    with scratch_scope(zone.spark):
+        parsed = read_objects(store, zone.fetch(store.unprocessed(listing)))
+        report = load_parsed(store, parsed, order)
+        if parsed.readable or parsed.unreadable:
+            store.mark_processed(parsed.rows.where(pages.starts_object()))
+        return report
+
 
+def load_landing_zone(
+    zone: LandingZone, store: PostingStore, inventory: DataFrame | None = None
+) -> LoadReport:
+    """Load all pages in the order of their fetch. Those of earlier runs are not opened again.
 
-def load_landing_zone(zone: LandingZone, store: PostingStore) -> LoadReport:
-    """Load all pages in the order of their fetch. Those of earlier runs are not opened again."""
-    listing = pages.only_pages(zone.listing(RAW_FOLDER))
-    return _load_listed(zone, store, listing, pages.PAGE_ORDER)
+    Storage lists each folder serially. Where one holds too many objects for that, pass the
+    bucket's ``inventory``, with the columns of a listing.
+    """
+    listing = zone.listing(RAW_FOLDER) if inventory is None else inventory
+    return _load_listed(zone, store, pages.only_pages(listing), pages.PAGE_ORDER)
 
 
 def load_latest_folder(zone: LandingZone, store: PostingStore) -> LoadReport:

@@ -36,7 +36,8 @@ class DailySummary:
     """The summary below ``root`` of ``base_jobs`` and of all postings merged in since.
 
     An edition holds the summary together with the postings that it added. The two appear at
-    once, so no posting is counted twice, whenever a run stops and whatever is replayed.
+    once, so no posting is counted twice, whenever a run stops and whatever is replayed. Of older
+    editions, only the ``summary`` may be expired.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_jobs: DataFrame):
@@ -68,6 +69,6 @@ class DailySummary:
             merged.write.parquet(f"{folder}/summary")
 
     def _counted_ids(self) -> DataFrame:
-        *merges, _base = self._editions.published()
-        added = self.spark.read.schema("job_id string").parquet(*(f"{m}/added" for m in merges))
-        return self._base_jobs.select("job_id").union(added)
+        ids = self._base_jobs.select("job_id")
+        *added, _first = (f"{folder}/added" for folder in self._editions.published())
+        return ids.union(self.spark.read.schema(ids.schema).parquet(*added)) if added else ids

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators.cleaning import clean_deliveries, skill_rows
+from postingmill.operators.cleaning import clean_deliveries
 from postingmill.operators.grouping import last_per_key
 from postingmill.schemas import DELIVERY_ORDER, JOB_COLUMNS
 from postingmill.scratch import materialize
@@ -13,24 +13,18 @@ from postingmill.sources.store import PostingStore
 def upsert_latest(store: PostingStore, deliveries: DataFrame) -> DataFrame:
     """Let the last salaried delivery of each id replace or add that job and all its skill rows.
 
-    Parquet cannot change rows in place, so both tables are copied into a new edition and
-    switched together. That costs a pass over the store whatever the size of the batch, which
-    suits a periodic refresh. Returns each merged ``job_id`` with its ``action``, 'inserted' or
-    'updated'.
+    Returns each merged ``job_id`` with its ``action``, 'inserted' or 'updated'. A merge costs one
+    pass over the store whatever the size of the batch, which suits a periodic refresh.
     """
     store.create()
     store.recover()
-    jobs, job_skills = store.jobs(), store.job_skills()
+    stored = store.jobs().select("job_id", F.lit("updated").alias("action"))
     cleaned = clean_deliveries(deliveries).select(*JOB_COLUMNS, "skills", *DELIVERY_ORDER)
     latest = materialize(
         last_per_key(cleaned, "job_id", DELIVERY_ORDER)
-        .join(jobs.select("job_id", F.lit("updated").alias("action")), "job_id", "left")
+        .join(stored, "job_id", "left")
         .fillna({"action": "inserted"}),
         "latest-postings",
     )
-    merged_ids = latest.select("job_id")
-    store.replace(
-        jobs.join(merged_ids, "job_id", "left_anti").unionByName(latest.select(*JOB_COLUMNS)),
-        job_skills.join(merged_ids, "job_id", "left_anti").unionByName(skill_rows(latest)),
-    )
+    store.replace_postings(latest)
     return latest.select("job_id", "action")

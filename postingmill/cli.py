@@ -74,6 +74,11 @@ def _upsert(spark: SparkSession, args: Arguments) -> Outcome:
     return merged.groupBy("action").count()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the stored tables in few large files per month."""
+    PostingStore(spark, args.store).compact()
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> Outcome:
     """Publish all dashboard panels for one filter."""
     default = filters.JobFilter.as_of(args.today)
@@ -167,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("stream", _stream, "zone", "store")
     sub.add_argument("--poll-interval", help="such as '1 minute'; without it, catch up and stop")
     command("upsert", _upsert, "deliveries", "store")
+    command("compact", _compact, "store")
 
     sub = command("dashboard", _dashboard, "store", "panels")
     sub.add_argument("--keyword", default=filters.DEFAULT_KEYWORD)

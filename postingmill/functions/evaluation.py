@@ -12,9 +12,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Select ``value`` so that later filters read the result.
+    """Select ``value`` so that later filters and aggregates read the result.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into every
-    place where the filter names it. It does not push filters through a generator.
+    Catalyst would otherwise copy the expression into every place where they name it. It does not
+    do that across a generator.
     """
     return F.explode(F.array(value))

@@ -1,6 +1,9 @@
 """Discovering kinds of job from the skills that postings ask for."""
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,17 @@ from pyspark.sql import functions as F
 from postingmill.operators.demand import held_skills
 from postingmill.operators.grouping import top
 from postingmill.scratch import materialize, materialize_counted
+from postingmill.session import concurrently
+
+_ITERATIONS = 10
+
+
+def _best_clustering(points: DataFrame, clusters: int, seeds: Sequence[int]) -> KMeansModel:
+    """The tightest of one clustering per seed; k-means can stall after an unlucky start."""
+    k_means = KMeans(k=clusters, maxIter=_ITERATIONS, weightCol="count", predictionCol="segment")
+    attempts = (partial(k_means.copy({k_means.seed: seed}).fit, points) for seed in seeds)
+    models = concurrently(points.sparkSession, *attempts)
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def job_segments(
@@ -15,7 +29,7 @@ def job_segments(
     job_skills: DataFrame,
     segments: int = 8,
     vocabulary_size: int = 100,
-    seed: int = 1,
+    seeds: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """Cluster jobs with k-means by which of the commonest skills they have.
 
@@ -37,9 +51,6 @@ def job_segments(
     else:
         positions = [str(position) for position in range(1, vocabulary_size + 1)]
         vectorizer = CountVectorizerModel.from_vocabulary(positions, "positions", "features")
-        k_means = KMeans(
-            k=min(segments, point_count), weightCol="count", seed=seed, predictionCol="segment"
-        )
-        model = k_means.fit(vectorizer.transform(points))
+        model = _best_clustering(vectorizer.transform(points), min(segments, point_count), seeds)
         assigned = model.transform(vectorizer.transform(profiles))
     return assigned.select("job_id", F.size("positions").alias("vocabulary_skills"), "segment")

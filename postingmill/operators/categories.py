@@ -21,8 +21,8 @@ def category_sets(job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     Skills are classified and folded where they are read, so no skill text is shuffled and
     distinct jobs can afterwards be counted by counting rows.
     """
-    bits = F.bit_or(taxonomy.overview_bit(F.col("skill"))).alias("category_bits")
-    return job_skills.groupBy("job_id").agg(bits)
+    classified = job_skills.withColumn("bit", evaluated_once(taxonomy.overview_bit(F.col("skill"))))
+    return classified.groupBy("job_id").agg(F.bit_or("bit").alias("category_bits"))
 
 
 def count_per_category(job_sets: DataFrame, taxonomy: Taxonomy, *keys: str) -> DataFrame:
@@ -62,9 +62,10 @@ def detail_mentions(job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 def skill_counts(mentions: DataFrame) -> DataFrame:
     """Per cleaned skill: its category, its mentions ``c`` and its distinct ``postings``."""
-    return mentions.groupBy("cat", "skill").agg(
-        F.count("*").alias("c"), F.count_distinct("job_id").alias("postings")
-    )
+    # Counting the ids as bytes keeps Spark from building on the partitioning of a preceding join
+    # by job, which would stop it from splitting a job with very many rows.
+    postings = F.count_distinct(F.col("job_id").cast("binary"))
+    return mentions.groupBy("cat", "skill").agg(F.count("*").alias("c"), postings.alias("postings"))
 
 
 def _skill_list() -> Column:

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from postingmill.session import is_local
 from postingmill.sources import files
 
 _RUN_FOLDER = f"postingmill-{uuid4().hex}"
@@ -21,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postingmill-"))
     return context.getCheckpointDir()
@@ -49,7 +49,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes within the block when it ends."""
+    """Remove the scratch tables that are made within the block when it ends."""
     with temporary_folder(spark, "scope") as folder:
         outer = _scope_folder.set(folder)
         try:
@@ -64,9 +64,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this gives the optimizer the table's true size, so that it
     broadcasts the table only while it is small, and lets each reader prune columns.
     """
-    folder = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return files.write_parquet(frame, new_folder(frame.sparkSession, purpose))
 
 
 def materialize_observed(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postingmill import schemas
 from postingmill.functions.taxonomy import Taxonomy
+from postingmill.session import empty_table
+from postingmill.sources import files
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,12 @@ class Dataset:
         return self._read("fetched_postings", schemas.DELIVERIES)
 
     def archived_objects(self) -> DataFrame:
-        """The landing zone as a table: one row per stored object, with its text."""
+        """The landing zone as a table: one row per stored object, with its text.
+
+        A dataset in which nothing has landed yet may lack the table.
+        """
+        if not files.exists(self.spark, self._path("raw_pages")):
+            return empty_table(self.spark, schemas.ARCHIVED_OBJECTS)
         return self._read("raw_pages", schemas.ARCHIVED_OBJECTS)
 
     def arrival_events(self) -> DataFrame:
@@ -48,4 +55,7 @@ class Dataset:
         return Taxonomy.from_table(self._read("skill_rules", schemas.SKILL_RULES))
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

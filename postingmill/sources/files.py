@@ -1,6 +1,8 @@
-"""Folder and marker operations on any file system that Spark is configured for."""
+"""File and folder operations on any file system that Spark is configured for."""
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -46,3 +48,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, hadoop_path = resolve(spark, source)
     if not system.rename(hadoop_path, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a new Parquet table and return it as read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def append_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Append to a Parquet table, safely even after an earlier append was killed.
+
+    Hadoop's committer publishes all task output that it finds under its attempt number, which
+    in Spark is always 0. A number of its own keeps it from publishing what a dead job left there.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
+    writer.parquet(folder, mode="append", partitionBy=partition_by)

@@ -3,6 +3,7 @@
 The module is shipped to executors by value, so it imports nothing from this package.
 """
 
+import errno
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
@@ -51,7 +52,8 @@ class _Zone:
         return "/".join(name[1:] if _UNUSABLE_NAME.fullmatch(name) else name for name in names)
 
     def entries(self, folder_key: str, recursive: bool) -> Iterator[dict]:
-        selector = fs.FileSelector(self.path_of(folder_key), True, recursive)
+        folder = self.path_of(folder_key)
+        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
         for entry in self.system.get_file_info(selector):
             if not entry.is_file:
                 yield {"object_key": self.key_of(entry.path), "is_folder": True}
@@ -64,12 +66,15 @@ class _Zone:
                 }
 
     def read(self, key: str) -> bytes | None:
+        if "\0" in key:
+            return None
         path = self.path_of(key)
         try:
             with self.system.open_input_stream(path, compression=None) as stream:
                 return stream.read()
-        except OSError:
-            if self.system.get_file_info(path).is_file:
+        except OSError as error:
+            # Any failure to read a file that is there has to fail the task, so that it is retried.
+            if error.errno != errno.ENAMETOOLONG and self.system.get_file_info(path).is_file:
                 raise
             return None
 

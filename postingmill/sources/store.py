@@ -5,8 +5,7 @@ Below the store's root::
     tables/<edition>/jobs/posted_month=<month>/
     tables/<edition>/job_skills/posted_month=<month>/
     loads/<number>/postings/    what each load added, and where it came from
-    processed_objects/          landed objects that need not be read again
-    unreadable_objects/         landed objects that were set aside
+    objects/                    the ledger of processed and of unreadable landed objects
 
 Parquet has no transactions, so a load takes three steps: it stages its new postings, appends
 their skills, and appends the jobs last. A job is therefore never visible without its skills, and
@@ -14,6 +13,7 @@ a load that stopped anywhere can be finished from what it staged. There must be
 time.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from postingmill import schemas
 from postingmill.operators.cleaning import skill_row_count, skill_rows
-from postingmill.session import concurrently, empty_table
+from postingmill.session import concurrently
 from postingmill.sources import files
 from postingmill.sources.editions import Editions
+from postingmill.sources.ledger import ObjectLedger
+
+log = logging.getLogger(__name__)
 
 _MONTH = "posted_month"
 _FINISHED = "_FINISHED"
-_OBJECT_VERSION = ["object_key", "size_bytes", "last_modified"]
-_PROCESSED_OBJECTS = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
-_UNREADABLE_OBJECTS = "object_key string, body string"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def _skill_rows(postings: DataFrame) -> DataFrame:
 
 
 def _append(rows: DataFrame, edition: str, table: str) -> None:
-    rows.write.parquet(f"{edition}/{table}", mode="append", partitionBy=_MONTH)
+    files.append_parquet(rows, f"{edition}/{table}", partition_by=_MONTH)
 
 
 class PostingStore:
@@ -68,6 +68,7 @@ class PostingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.ledger = ObjectLedger(spark, f"{self.root}/objects")
         self._tables = Editions(spark, f"{self.root}/tables")
         self._loads = Editions(spark, f"{self.root}/loads")
 
@@ -100,9 +101,10 @@ class PostingStore:
     def replace(self, jobs: DataFrame, job_skills: DataFrame) -> None:
         """Switch both tables to new contents at once.
 
-        The skill rows are filed under no month, which spares joining them to their jobs.
+        Until ``compact`` is run, the skill rows are filed under no month, which spares a join.
         """
         self.recover()
+        self.ledger.forget_processed()
         undated = job_skills.select("job_id", "skill", F.lit(None).cast("date").alias(_MONTH))
         self._publish(jobs=_job_rows(jobs), job_skills=undated)
 
@@ -121,6 +123,16 @@ class PostingStore:
             job_skills=job_skills.unionByName(_skill_rows(postings)),
         )
 
+    def compact(self) -> None:
+        """Rewrite both tables in few large files, with every skill row under its job's month.
+
+        Frequent small loads leave many small files, and ``replace`` leaves skill rows unfiled.
+        """
+        self.recover()
+        jobs = self.jobs()
+        dated = self.job_skills().join(jobs.select("job_id", "date_posted"), "job_id", "left")
+        self._publish(jobs=_job_rows(jobs), job_skills=_by_month(dated).drop("date_posted"))
+
     def stage(self, new_postings: DataFrame) -> StagedLoad:
         """Begin a load by writing down its cleaned postings, whose ids are unique and unstored."""
         if self._unfinished_load():
@@ -132,8 +144,7 @@ class PostingStore:
             F.sum(skill_row_count(F.col("skills"))).alias("skills"),
         )
         with self._loads.publish() as folder:
-            observed.write.parquet(f"{folder}/postings")
-        postings = self.spark.read.schema(new_postings.schema).parquet(f"{folder}/postings")
+            postings = files.write_parquet(observed, f"{folder}/postings")
         return StagedLoad(folder, postings, counts.get["jobs"], counts.get["skills"] or 0)
 
     def append_skills(self, load: StagedLoad) -> None:
@@ -156,41 +167,23 @@ class PostingStore:
         unfinished = self._unfinished_load()
         if unfinished is None:
             return False
+        log.warning("finishing the interrupted load %s", unfinished)
         postings = self._loads.read("postings")
-        skills = _skill_rows(postings).join(self.job_skills(), ["job_id", "skill"], "left_anti")
-        jobs = _job_rows(postings.join(self.jobs(), "job_id", "left_anti"))
+        written_jobs, written_skills = (
+            rows.join(postings, "job_id", "left_semi") for rows in (self.jobs(), self.job_skills())
+        )
+        skills = _skill_rows(postings).join(written_skills, ["job_id", "skill"], "left_anti")
+        jobs = _job_rows(postings.join(written_jobs, "job_id", "left_anti"))
         _append(skills, self._tables.current(), "job_skills")
         _append(jobs, self._tables.current(), "jobs")
         files.write_marker(self.spark, f"{unfinished}/{_FINISHED}")
         return True
 
-    def loaded_postings(self) -> DataFrame:
+    def staged_postings(self) -> DataFrame:
         """The postings that all loads so far have staged, each with the columns of its origin."""
         folders = [f"{load}/postings" for load in self._loads.published()]
         return self.spark.read.parquet(*folders, mergeSchema=True)
 
-    def unprocessed(self, listing: DataFrame) -> DataFrame:
-        """The listed objects that are new or were rewritten since they were processed."""
-        processed = self._side_table("processed_objects", _PROCESSED_OBJECTS)
-        return listing.join(processed, _OBJECT_VERSION, "left_anti")
-
-    def mark_processed(self, listing: DataFrame) -> None:
-        """Record that the listed objects have been dealt with."""
-        versions = listing.select(*_OBJECT_VERSION)
-        versions.write.parquet(f"{self.root}/processed_objects", mode="append")
-
-    def unreadable_objects(self) -> DataFrame:
-        """The key and text of every object that was set aside."""
-        return self._side_table("unreadable_objects", _UNREADABLE_OBJECTS)
-
-    def set_aside(self, objects: DataFrame) -> None:
-        """Keep unreadable objects for inspection; one that is kept already is not added again."""
-        (
-            objects.select("object_key", F.coalesce("body", F.lit("")).alias("body"))
-            .join(self.unreadable_objects(), ["object_key", "body"], "left_anti")
-            .write.parquet(f"{self.root}/unreadable_objects", mode="append")
-        )
-
     def _unfinished_load(self) -> str | None:
         latest = self._loads.current()
         return latest if latest and not files.exists(self.spark, f"{latest}/{_FINISHED}") else None
@@ -202,8 +195,3 @@ class PostingStore:
         with self._tables.publish() as edition:
             writes = (partial(_append, rows, edition, table) for table, rows in tables.items())
             concurrently(self.spark, *writes)
-
-    def _side_table(self, name: str, schema: str) -> DataFrame:
-        if files.exists(self.spark, f"{self.root}/{name}"):
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        return empty_table(self.spark, schema)

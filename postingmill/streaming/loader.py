@@ -78,4 +78,4 @@ def load_arriving_pages(
 def set_aside_empty_pages(zone: LandingZone, store: PostingStore) -> None:
     """Record the page files without content, which the stream never shows."""
     empty = only_pages(zone.listing(RAW_FOLDER)).where(F.col("size_bytes") == 0)
-    store.set_aside(empty.withColumn("body", F.lit("")))
+    store.ledger.set_aside(empty.withColumn("body", F.lit("")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.dates import HOUR_MICROS, micros_between, start_of_hour, time_slot
 from postingmill.operators.arrivals import announced_keys
+from postingmill.streaming.repeats import first_occurrences, thin_out
 
 
 def hourly_traffic(events: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
             F.when(about_event, F.col("event_id")).alias("event_id"),
             F.when(about_event, F.array_size("records")).alias("elements"),
         )
-        .dropDuplicates()
+        .transform(first_occurrences)
         .groupBy("window_start")
         .agg(
             F.count("event_id").alias("events"),
@@ -53,7 +54,7 @@ def timely_notices(objects: DataFrame, events: DataFrame, max_delay_hours: int =
     )
     delay = micros_between(F.col("last_modified"), F.col("event_time"))
     timely = (
-        awaiting.join(notices, ["object_key", "period"])
+        awaiting.join(thin_out(notices), ["object_key", "period"])
         .select("object_key", "event_id", delay.alias("delay_micros"))
         .where(F.col("delay_micros").between(0, max_delay))
     )

@@ -13,6 +13,7 @@ from postingmill.functions.taxonomy import Taxonomy
 from postingmill.operators.cleaning import clean_deliveries, skill_rows
 from postingmill.operators.filter_sets import match_filters
 from postingmill.operators.reports import matching_jobs
+from postingmill.streaming.repeats import first_occurrences
 
 SPELL_GAP_HOURS = 72
 
@@ -26,7 +27,7 @@ def daily_trend(deliveries: DataFrame, job_filter: JobFilter) -> DataFrame:
     return (
         matching_jobs(clean_deliveries(_identified(deliveries)), job_filter)
         .select(F.col("date_posted").alias("d"), "job_id")
-        .dropDuplicates()
+        .transform(first_occurrences)
         .groupBy("d")
         .agg(F.count("*").alias("jobs"))
     )
@@ -37,7 +38,7 @@ def category_overview(deliveries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return (
         skill_rows(clean_deliveries(_identified(deliveries)))
         .select(taxonomy.overview_category(F.col("skill")).alias("cat"), "job_id")
-        .dropDuplicates()
+        .transform(first_occurrences)
         .groupBy("cat")
         .agg(F.count("*").alias("c"))
     )
@@ -48,7 +49,7 @@ def filter_alerts(deliveries: DataFrame, jobs: DataFrame, filters: DataFrame) ->
     return (
         match_filters(clean_deliveries(_identified(deliveries)), filters)
         .select("filter_id", "job_id")
-        .dropDuplicates()
+        .transform(first_occurrences)
         .join(jobs.select("job_id"), "job_id", "left_anti")
         .select("filter_id", "job_id")
     )
@@ -64,7 +65,7 @@ def sightings(deliveries: DataFrame, gap_hours: int = SPELL_GAP_HOURS) -> DataFr
     return (
         _identified(deliveries)
         .select("delivery_id", "job_id", "fetched_at")
-        .dropDuplicates(["delivery_id"])
+        .transform(first_occurrences)
         .groupBy("job_id", period.alias("period"))
         .agg(
             F.min("fetched_at").alias("first_seen"),

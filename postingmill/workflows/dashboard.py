@@ -11,6 +11,7 @@ from postingmill.operators import categories, reports
 from postingmill.operators.grouping import numbered
 from postingmill.scratch import materialize, scratch_scope
 from postingmill.session import concurrently
+from postingmill.sources import files
 from postingmill.sources.editions import Editions
 
 # Each panel, with the columns that label and measure its rows.
@@ -25,6 +26,31 @@ PANELS = {
 }
 
 
+def _write(folder: str, panel: str, rows: DataFrame) -> DataFrame:
+    return files.write_parquet(rows, f"{folder}/{panel}")
+
+
+def _write_listing_panels(folder: str, jobs: DataFrame, job_filter: JobFilter) -> None:
+    listing = _write(folder, "job_listing", reports.job_listing(jobs, job_filter))
+    _write(folder, "listing_kpis", reports.listing_kpis(listing))
+
+
+def _write_charts(folder: str, jobs: DataFrame, job_filter: JobFilter) -> None:
+    _write(folder, "daily_trend", numbered(reports.daily_trend(jobs, job_filter), "d"))
+    _write(folder, "top_companies", reports.top_companies(jobs, job_filter))
+    _write(folder, "salary_histogram", numbered(reports.salary_histogram(jobs, job_filter), "bin"))
+
+
+def _write_category_panels(
+    folder: str, jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy, described: DataFrame
+) -> None:
+    skills = materialize(categories.skills_of(jobs, job_skills), "matching-skills")
+    overview = categories.overview(jobs, skills, taxonomy)
+    overview = _write(folder, "skill_category_overview", overview)
+    breakdown = categories.breakdown(categories.detail_mentions(skills, taxonomy))
+    _write(folder, "category_report", categories.category_report(breakdown, overview, described))
+
+
 class Dashboard:
     """The panels published below ``root``. A refresh replaces all of them at once."""
 
@@ -45,31 +71,14 @@ class Dashboard:
             skill_categories = taxonomy.descriptions(self.spark)
         with scratch_scope(self.spark), self._editions.publish() as folder:
             shown = materialize(reports.matching_jobs(jobs, job_filter), "matching-jobs")
-
-            def write(panel: str, rows: DataFrame) -> DataFrame:
-                rows.write.parquet(f"{folder}/{panel}")
-                return self.spark.read.schema(rows.schema).parquet(f"{folder}/{panel}")
-
-            def write_listing_panels() -> None:
-                listing = write("job_listing", reports.job_listing(shown, job_filter))
-                write("listing_kpis", reports.listing_kpis(listing))
-
-            def write_category_panels() -> None:
-                skills = materialize(categories.skills_of(shown, job_skills), "matching-skills")
-                overview = write(
-                    "skill_category_overview", categories.overview(shown, skills, taxonomy)
-                )
-                breakdown = categories.breakdown(categories.detail_mentions(skills, taxonomy))
-                report = categories.category_report(breakdown, overview, skill_categories)
-                write("category_report", report)
-
-            charts = {
-                "daily_trend": numbered(reports.daily_trend(shown, job_filter), "d"),
-                "top_companies": reports.top_companies(shown, job_filter),
-                "salary_histogram": numbered(reports.salary_histogram(shown, job_filter), "bin"),
-            }
-            write_charts = (partial(write, panel, rows) for panel, rows in charts.items())
-            concurrently(self.spark, write_category_panels, write_listing_panels, *write_charts)
+            concurrently(
+                self.spark,
+                lambda: _write_category_panels(
+                    folder, shown, job_skills, taxonomy, skill_categories
+                ),
+                lambda: _write_listing_panels(folder, shown, job_filter),
+                lambda: _write_charts(folder, shown, job_filter),
+            )
 
     def panel(self, name: str) -> DataFrame:
         """A published panel with all its columns."""

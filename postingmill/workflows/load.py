@@ -57,7 +57,7 @@ def read_objects(store: PostingStore, objects: DataFrame) -> ParsedObjects:
         unreadable=F.count_if(unreadable),
     )
     if counts["unreadable"]:
-        store.set_aside(rows.where(unreadable))
+        store.ledger.set_aside(rows.where(unreadable))
     return ParsedObjects(rows, **counts)
 
 
@@ -111,10 +111,10 @@ def _load_listed(
     zone: LandingZone, store: PostingStore, listing: DataFrame, order: Sequence[str]
 ) -> LoadReport:
     with scratch_scope(zone.spark):
-        parsed = read_objects(store, zone.fetch(store.unprocessed(listing)))
+        parsed = read_objects(store, zone.fetch(store.ledger.unprocessed(listing)))
         report = load_parsed(store, parsed, order)
         if parsed.readable or parsed.unreadable:
-            store.mark_processed(parsed.rows.where(pages.starts_object()))
+            store.ledger.mark_processed(parsed.rows.where(pages.starts_object()))
         return report
 
 

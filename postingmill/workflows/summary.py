@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postingmill.operators.cleaning import clean_deliveries
 from postingmill.schemas import DELIVERY_ORDER
+from postingmill.sources import files
 from postingmill.sources.editions import Editions
 from postingmill.workflows.load import new_postings
 
@@ -63,8 +64,7 @@ class DailySummary:
         )
         uncounted = new_postings(cleaned, self._counted_ids(), DELIVERY_ORDER)
         with self._editions.publish() as folder:
-            uncounted.write.parquet(f"{folder}/added")
-            added = self.spark.read.schema(uncounted.schema).parquet(f"{folder}/added")
+            added = files.write_parquet(uncounted, f"{folder}/added")
             merged = _combine(self.read().unionByName(_as_summary_rows(added)))
             merged.write.parquet(f"{folder}/summary")
 

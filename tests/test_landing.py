@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from postingmill.operators import fields, pages
+from postingmill.plans.landing import list_raw_files
 from postingmill.workflows.ingest import land_pages
 from tests.builders import archived, delivery, july, put_file, record, rows_of, table
 
@@ -59,6 +60,17 @@ def test_keys_of_any_shape_survive_and_stay_inside_the_zone(zone, tmp_path):
     assert list(tmp_path.iterdir()) == [Path(zone.root)]
 
 
+def test_keys_that_name_no_file_are_not_found(zone):
+    put_file(zone.root, PAGE, "[]")
+    keys = ["raw/gone", "raw", f"{PAGE}/below", "", "raw/\0", "x" * 5000]
+    fetched = zone.fetch(table("raw_pages", [{"object_key": key} for key in keys]).drop("body"))
+    assert rows_of(fetched, "found", "body") == [(False, None)] * len(keys)
+
+
+def test_dataset_without_an_archive_has_an_empty_manifest(spark, tmp_path):
+    assert list_raw_files(spark, str(tmp_path)).collect() == []
+
+
 def test_listing_is_complete(zone):
     for page in range(1, 1201):
         put_file(zone.root, f"raw/2025-07-01/page_{page}.json", "")

@@ -84,7 +84,7 @@ def test_later_runs_open_only_new_and_rewritten_files(zone, store):
     put_file(zone.root, page, [record("a", 5), record("b")])
     assert counts_of_a_run() == [1, 0, 1, 1]
     assert contents(store) == ([("a", 100), ("b", 100)], [("a", "x"), ("a", "y"), ("b", "nan")])
-    assert rows_of(store.unreadable_objects(), "object_key") == [
+    assert rows_of(store.ledger.unreadable(), "object_key") == [
         (f"raw/2025-07-01/page_{number}.json",) for number in broken
     ]
 
@@ -124,7 +124,7 @@ def test_failed_object_ends_only_its_own_event(zone, store):
     ]
     assert load.load_announced(zone, store, events).where("jobs_inserted > 0").isEmpty()
     assert contents(store)[1] == [("a", "nan"), ("b", "nan")]
-    assert rows_of(store.unreadable_objects()) == [("bad", "{")]
+    assert rows_of(store.ledger.unreadable()) == [("bad", "{")]
 
 
 @pytest.mark.parametrize(
@@ -157,6 +157,26 @@ def test_interrupted_load_is_finished_before_a_different_batch(store):
     assert contents(store) == ([("a", 1), ("b", 1)], [("a", "x"), ("b", "y")])
 
 
+def test_files_that_a_killed_write_left_uncommitted_stay_out_of_the_table(store):
+    postings = raw_postings(table("fetched_postings", [delivery(1, "a", qualifications="x")]))
+    store.append_skills(load.stage_postings(store, postings, DELIVERY_ORDER))
+    # As if the process had been killed after the task's commit but before that of the job.
+    (written,) = Path(store.root).glob("tables/*/job_skills/posted_month=*")
+    pending = written.parent / "_temporary" / "0" / "task_202507200000_0001_m_000000"
+    pending.mkdir(parents=True)
+    written.rename(pending / written.name)
+
+    assert store.recover()
+    assert contents(store) == ([("a", 100)], [("a", "x")])
+
+
+def test_pages_are_read_again_after_the_tables_were_replaced(zone, store):
+    put_file(zone.root, "raw/2025-07-01/page_1.json", [record("a")])
+    load.load_landing_zone(zone, store)
+    store.replace(table("jobs", []), table("job_skills", []))
+    assert load.load_landing_zone(zone, store).jobs_inserted == 1
+
+
 def test_upsert_replaces_skills_and_can_be_repeated(filled_store):
     rows = [delivery(1, "old", 1, qualifications="x"), delivery(2, "old", 2, qualifications="y")]
     rows += [delivery(3, "old", None), delivery(4, "new"), delivery(5, None)]
@@ -172,6 +192,17 @@ def test_upsert_replaces_skills_and_can_be_repeated(filled_store):
     assert contents(filled_store) == merged
 
 
+def test_compaction_keeps_every_row_in_one_file_per_month(filled_store):
+    for number in range(2):
+        load.load_deliveries(filled_store, table("fetched_postings", [delivery(1, str(number))]))
+    before = contents(filled_store)
+    filled_store.compact()
+    assert contents(filled_store) == before
+    assert len(filled_store.jobs().inputFiles()) == 1
+    _, of_another_month = filled_store.posted_between(date(2025, 1, 1), date(2025, 1, 31))
+    assert rows_of(of_another_month) == [(None, "x")]
+
+
 def test_crashed_upsert_changes_neither_table(filled_store, crash):
     before = contents(filled_store)
     crash("job_skills", after=False)

@@ -147,7 +147,7 @@ def test_pages_are_loaded_in_order_of_arrival_and_only_once(zone, store):
 
     assert rows_of(store.jobs(), "job_id", "avg_salary") == [("a", 2), ("b", 5)]
     assert rows_of(store.job_skills()) == [("a", "nan"), ("b", "go")]
-    assert rows_of(store.unreadable_objects()) == [
+    assert rows_of(store.ledger.unreadable()) == [
         ("raw/2025-07-01/page_3.json", "[{"),
         ("raw/2025-07-01/page_4.json", ""),
     ]

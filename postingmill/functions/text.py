@@ -22,7 +22,7 @@ def strip_white_space(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn runs of spaces into one and drop those at the ends."""
-    return F.trim(F.regexp_replace(text, " {2,}", " "))
+    return F.trim(F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text))
 
 
 def fold(text: Column) -> Column:

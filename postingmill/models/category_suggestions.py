@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postingmill.functions.evaluation import evaluated_once
 from postingmill.functions.skills import clean_skill, posting_weight
 from postingmill.functions.taxonomy import OTHER, Taxonomy
-from postingmill.operators.demand import distinct_real_skills
+from postingmill.operators.demand import real_skill_rows
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
 
@@ -22,7 +22,7 @@ def _profiles(job_skills: DataFrame, taxonomy: Taxonomy, counters: dict[str, str
     """Per skill: its ``cat``, its ``postings`` and one counter of companions per category."""
     category = taxonomy.detail_category(F.col("cleaned"))
     held = materialize(
-        distinct_real_skills(job_skills)
+        real_skill_rows(job_skills).distinct()
         .withColumn("cleaned", clean_skill(F.col("skill")))
         .select("job_id", "skill", category.alias("cat")),
         "classified-skills",

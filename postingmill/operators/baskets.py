@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators.demand import held_skills
+from postingmill.operators.demand import real_skill_rows
 from postingmill.scratch import materialize
 
 # Skills of one job that a task pairs with their successors.
@@ -37,8 +37,8 @@ _WIDTH_BUCKETS = 256
 class Baskets:
     """The jobs' skills, prepared for counting the sets that at least ``min_jobs`` jobs have.
 
-    ``vocabulary`` has each frequent ``skill`` with its number ``item`` and its ``jobs``.
-    ``job_count`` is the number of jobs with any skill.
+    ``vocabulary`` gives a number, ``item``, to each ``skill`` that may be frequent. ``job_count``
+    is the number of jobs with any skill.
     """
 
     vocabulary: DataFrame
@@ -51,62 +51,63 @@ class Baskets:
         cls, jobs: DataFrame, job_skills: DataFrame, min_jobs: int, min_share: Fraction = Fraction()
     ) -> "Baskets":
         """Prepare for sets that ``min_jobs`` jobs, and ``min_share`` of all, have in full."""
-        held = materialize(held_skills(jobs.select("job_id"), job_skills), "held-skills")
-        job_count, wide_jobs = _job_count_and_widest(held)
+        rows = real_skill_rows(job_skills)
+        widths = rows.groupBy("job_id").count().join(jobs.select("job_id"), "job_id")
+        job_count, wide_jobs = _job_count_and_widest(widths)
         min_jobs = max(min_jobs, math.ceil(job_count * min_share), 1)
-        unexpanded = wide_jobs[: min(min_jobs - 1, _MASK_BITS)]
 
         job_bit = F.when(F.lit(False), 0)
-        for index, job_id in enumerate(unexpanded):
+        for index, job_id in enumerate(wide_jobs[: min(min_jobs - 1, _MASK_BITS)]):
             job_bit = job_bit.when(F.col("job_id") == job_id, 1 << index)
-        held = held.withColumn("job_bit", job_bit.otherwise(0))
+        rows = rows.withColumn("job_bit", job_bit.otherwise(0))
+
+        # A skill has at least as many rows as jobs, so repeats need not be removed to prune it.
         item = F.shiftleft(F.monotonically_increasing_id(), _MASK_BITS) + F.col("mask")
         vocabulary = materialize(
-            held.groupBy("skill")
-            .agg(F.count("*").alias("jobs"), F.bit_or("job_bit").alias("mask"))
-            .where(F.col("jobs") >= min_jobs)
-            .select("skill", item.alias("item"), "jobs"),
+            rows.groupBy("skill")
+            .agg(F.count("*").alias("mentions"), F.bit_or("job_bit").alias("mask"))
+            .where(F.col("mentions") >= min_jobs)
+            .select("skill", item.alias("item"), "mentions"),
             "vocabulary",
         )
-        pieces = _pieces(held.where(F.col("job_bit") == 0).join(vocabulary, "skill"))
-        return cls(vocabulary, pieces, job_count, min_jobs)
+        rarest_first = F.sort_array(F.collect_set(F.struct("mentions", "item")))["item"]
+        baskets = (
+            rows.where(F.col("job_bit") == 0)
+            .join(vocabulary, "skill")
+            .groupBy("job_id")
+            .agg(rarest_first.alias("items"))
+            .join(jobs.select("job_id"), "job_id")
+        )
+        return cls(vocabulary, materialize(_pieces(baskets), "baskets"), job_count, min_jobs)
 
     def frequent_sets(self, max_size: int) -> Iterator[DataFrame]:
         """For each size from two, the frequent sets as ``item_1``, ``item_2``... and ``jobs``."""
-        pieces = self.pieces if max_size == 2 else materialize(self.pieces, "baskets")
-        prefixes = _take_next(pieces, F.slice("rest", 1, _PIECE), "item_1")
+        prefixes = _take_next(self.pieces, _own_items(), "item_1")
         for size in range(2, max_size + 1):
             items = _item_columns(size)
-            masks = reduce(lambda a, b: a.bitwiseAND(b), map(F.col, items))
-            in_unexpanded = F.bit_count(masks.bitwiseAND((1 << _MASK_BITS) - 1))
-            frequent = (
-                prefixes.withColumn(items[-1], F.explode("rest"))
-                .groupBy(*items)
-                .agg((F.sum("weight") + in_unexpanded).alias("jobs"))
-                .where(F.col("jobs") >= self.min_jobs)
-            )
+            frequent = self._frequent(prefixes.withColumn(items[-1], F.explode("rest")), items)
             if size < max_size:
                 frequent = materialize(frequent, "frequent-sets")
                 longer = _take_next(prefixes, F.col("rest"), items[-1])
                 prefixes = longer.join(frequent, items, "left_semi")
             yield frequent
 
-    def named(self, sets: DataFrame) -> DataFrame:
-        """Sets with ``members``, their (skill, jobs) in skill order, in place of item numbers."""
-        items = _item_columns(len(sets.columns) - 1)
-        for name in items:
-            member = F.struct("skill", "jobs").alias(f"{name}_member")
-            sets = sets.join(self.vocabulary.select(F.col("item").alias(name), member), name)
-        members = F.sort_array(F.array(*(f"{name}_member" for name in items)))
-        return sets.select(members.alias("members"), "jobs")
+    def frequent_skills(self) -> DataFrame:
+        """The frequent entries of the vocabulary, with their exact number of ``jobs``."""
+        occurrences = self.pieces.withColumn("item", F.explode(_own_items()))
+        return self._frequent(occurrences, ["item"]).join(self.vocabulary, "item")
 
+    def _frequent(self, occurrences: DataFrame, items: list[str]) -> DataFrame:
+        common_bits = reduce(lambda a, b: a.bitwiseAND(b), map(F.col, items))
+        in_unexpanded = F.bit_count(common_bits.bitwiseAND((1 << _MASK_BITS) - 1))
+        counted = occurrences.groupBy(*items).agg((F.sum("weight") + in_unexpanded).alias("jobs"))
+        return counted.where(F.col("jobs") >= self.min_jobs)
 
-def _job_count_and_widest(held: DataFrame) -> tuple[int, list[str]]:
+
+def _job_count_and_widest(widths: DataFrame) -> tuple[int, list[str]]:
     """The number of jobs, and the ids of some of the widest ones, in descending order of width."""
     buckets = (
-        held.groupBy("job_id")
-        .count()
-        .groupBy(F.pmod(F.xxhash64("job_id"), F.lit(_WIDTH_BUCKETS)))
+        widths.groupBy(F.pmod(F.xxhash64("job_id"), F.lit(_WIDTH_BUCKETS)))
         .agg(F.count("*").alias("jobs"), F.max(F.struct("count", "job_id")).alias("widest"))
         .collect()
     )
@@ -119,20 +120,21 @@ def _item_columns(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
 
-def _pieces(job_items: DataFrame) -> DataFrame:
-    """Each job's items, rarest first, from every ``_PIECE``-th on, with equal lists merged."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("jobs", "item")))["item"]
-    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_PIECE))
+def _pieces(baskets: DataFrame) -> DataFrame:
+    """Each job's items from every ``_PIECE``-th on, as ``rest``, with equal lists merged."""
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(_PIECE))
     return (
-        job_items.groupBy("job_id")
-        .agg(rarest_first.alias("items"))
-        .where(F.size("items") > 1)
-        .withColumn("start", F.explode(starts))
+        baskets.withColumn("start", F.explode(starts))
         .groupBy(F.slice("items", F.col("start"), F.size("items")).alias("rest"))
         .agg(F.count("*").alias("weight"))
     )
 
 
+def _own_items() -> Column:
+    """The items that sets start with in this piece of a job and in no other."""
+    return F.slice("rest", 1, _PIECE)
+
+
 def _take_next(prefixes: DataFrame, choices: Column, name: str) -> DataFrame:
     """Extend each prefix by each of the leading ``choices``, keeping what follows as ``rest``."""
     return (
@@ -143,13 +145,23 @@ def _take_next(prefixes: DataFrame, choices: Column, name: str) -> DataFrame:
     )
 
 
+def _with_members(sets: DataFrame, known: DataFrame, member: Column) -> DataFrame:
+    """Replace the items of each set by ``members``: the sorted ``member`` of each in ``known``."""
+    items = _item_columns(len(sets.columns) - 1)
+    for name in items:
+        sets = sets.join(known.select(F.col("item").alias(name), member.alias(f"of_{name}")), name)
+    members = F.sort_array(F.array(*(f"of_{name}" for name in items)))
+    return sets.select(members.alias("members"), "jobs")
+
+
 def skill_pairs(jobs: DataFrame, job_skills: DataFrame, min_jobs: int = 5) -> DataFrame:
     """Skills that jobs ask for together, with the ``lift`` of that over chance."""
     baskets = Baskets.build(jobs, job_skills, min_jobs)
     (pairs,) = baskets.frequent_sets(max_size=2)
+    skills = materialize(baskets.frequent_skills(), "frequent-skills")
     first, second = F.col("members")[0], F.col("members")[1]
     by_chance = first["jobs"].cast("double") * second["jobs"]
-    return baskets.named(pairs).select(
+    return _with_members(pairs, skills, F.struct("skill", "jobs")).select(
         first["skill"].alias("skill_a"),
         second["skill"].alias("skill_b"),
         F.col("jobs").alias("together"),
@@ -172,9 +184,12 @@ def frequent_skill_sets(
     subsets of that posting.
     """
     baskets = Baskets.build(jobs, job_skills, min_jobs, min_share)
-    sets = reduce(DataFrame.union, map(baskets.named, baskets.frequent_sets(max_size)))
-    return sets.select(
-        F.array_join("members.skill", "|").alias("skills"),
+    named = (
+        _with_members(sets, baskets.vocabulary, F.col("skill"))
+        for sets in baskets.frequent_sets(max_size)
+    )
+    return reduce(DataFrame.union, named).select(
+        F.array_join("members", "|").alias("skills"),
         F.size("members").alias("size"),
         "jobs",
         (F.col("jobs") / baskets.job_count).alias("support"),

@@ -21,6 +21,10 @@ STORED_NAMES = {
     "job_max_salary": "salary_max",
 }
 
+# All that cleaning reads of a raw posting, and of a delivery.
+RAW_FIELDS = ("job_id", *STORED_NAMES, "job_posted_at_datetime_utc", "qualifications")
+DELIVERED_FIELDS = (*RAW_FIELDS[:-1], "job_highlights")
+
 
 def raw_postings(deliveries: DataFrame) -> DataFrame:
     """Deliveries as raw postings. Malformed highlights give null qualifications."""

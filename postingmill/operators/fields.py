@@ -1,6 +1,6 @@
 """Exploring the fields of landed records, whatever they are."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +49,23 @@ def _column_type(variant_types: Sequence[str]) -> str:
     return next(fitting, "variant")
 
 
-def _column_names(paths: Sequence[str]) -> Iterator[str]:
+def _discover_columns(records: DataFrame) -> dict[str, str]:
+    """The column type of every dotted field that any record has."""
+    variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)
+    found = (
+        records.select(F.inline(leaves(F.col("record"))))
+        .select("key", F.when(is_filled(F.col("value")), variant_type).alias("type"))
+        .distinct()
+        .groupBy("key")
+        .agg(F.collect_list("type"))
+        .take(MAX_WIDE_COLUMNS + 1)
+    )
+    if len(found) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"more than {MAX_WIDE_COLUMNS} fields; use field_census to see them")
+    return {path: _column_type(types) for path, types in sorted(found)}
+
+
+def _column_names(paths: Iterable[str]) -> Iterator[str]:
     """Each path as it is, or with ``#2``, ``#3``... where Spark could not tell it from another."""
     taken = set(_LINEAGE)
     for path in paths:
@@ -69,25 +85,13 @@ def flatten(objects: DataFrame) -> DataFrame:
         F.map_from_entries(leaves(F.col("record"))),
         lambda _, value: F.when(is_filled(value), value),
     )
-    records = _records(objects).select(*_LINEAGE, fields.alias("fields"))
-    variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)
-    found = (
-        _records(objects)
-        .select(F.explode(fields).alias("path", "value"))
-        .groupBy("path")
-        .agg(F.collect_set(variant_type).alias("types"))
-        .orderBy("path")
-        .limit(MAX_WIDE_COLUMNS + 1)
-        .collect()
-    )
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} fields; use field_census to see them")
-    names = _column_names([field.path for field in found])
+    records = _records(objects)
+    types = _discover_columns(records)
     columns = (
-        F.col("fields")[path].cast(_column_type(types)).alias(name, metadata={"path": path})
-        for (path, types), name in zip(found, names)
+        F.col("fields")[path].cast(types[path]).alias(name, metadata={"path": path})
+        for path, name in zip(types, _column_names(types))
     )
-    return records.select(*_LINEAGE, *columns)
+    return records.withColumn("fields", fields).select(*_LINEAGE, *columns)
 
 
 def _columns_by_path(wide: DataFrame) -> dict[str, Column]:

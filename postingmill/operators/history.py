@@ -20,7 +20,7 @@ def readvertised(jobs: DataFrame, max_gap_days: int = 30) -> DataFrame:
     """Jobs that follow closely on another with the same title, company and location."""
     texts = ["title", "company", "location"]
     vacancies = jobs.dropna(subset=[*texts, "date_posted"]).withColumns(
-        {name: squeeze_spaces(F.lower(name)) for name in texts}
+        {name: F.lower(squeeze_spaces(F.col(name))) for name in texts}
     )
     chained = with_previous(
         vacancies,

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.functions.skills import is_real_skill
+from postingmill.operators.demand import real_skill_rows
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
 
@@ -34,35 +34,40 @@ def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fracti
     return shared * threshold.denominator >= either * threshold.numerator
 
 
+def _without_giant(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out a job that dwarfs all others: it has no partner, and is costly to gather."""
+    widest = rows.groupBy("job_id").count().orderBy(F.desc("count")).take(2)
+    if len(widest) < 2:
+        return rows.limit(0)
+    (giant_id, giant_rows), (_, most_of_others) = widest
+    of_giant = F.col("job_id") == giant_id
+    out_of_reach = most_of_others / threshold
+    if giant_rows > out_of_reach and rows.where(of_giant).distinct().count() > out_of_reach:
+        return rows.where(~of_giant)
+    return rows
+
+
 def _skill_sets(
     jobs: DataFrame, job_skills: DataFrame, threshold: Fraction, min_skills: int
 ) -> DataFrame:
-    """Per job that may have a partner: its ``size``, and the skills that others have too.
+    """Per job that may have a partner: its ``size``, and the skills that others may have.
 
     These ``tokens`` are hashed and come rarest first. A partner lacks at most ``spare`` of them.
     """
-    held = materialize(
-        job_skills.where(is_real_skill(F.col("skill")))
-        .select("job_id", F.xxhash64("skill").alias("token"))
-        .distinct()
-        .join(jobs, "job_id", "left_semi"),
-        "held-skills",
-    )
-    # A job that dwarfs all others has no partner, so its skills need not be gathered.
-    widest = held.groupBy("job_id").count().orderBy(F.desc("count")).take(2)
-    if len(widest) == 2 and widest[1]["count"] < widest[0]["count"] * threshold:
-        held = held.where(F.col("job_id") != widest[0].job_id)
-
-    common = held.groupBy("token").count().where(F.col("count") > 1)
-    ranked = F.when(F.col("count").isNotNull(), F.struct("count", "token"))
-    rarest_first = F.sort_array(F.collect_list(ranked))["token"]
+    rows = real_skill_rows(job_skills).select("job_id", F.xxhash64("skill").alias("token"))
+    rows = _without_giant(rows, threshold)
+    repeated = rows.groupBy("token").count().where(F.col("count") > 1)
+    unique = F.col("count").isNull()
+    rarest_first = F.sort_array(F.collect_set(F.when(~unique, F.struct("count", "token"))))["token"]
     needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
     return materialize(
-        attach(held, common, ["token"], "left")
+        attach(rows, repeated, ["token"], "left")
         .groupBy("job_id")
-        .agg(F.count("*").alias("size"), rarest_first.alias("tokens"))
+        .agg(rarest_first.alias("tokens"), F.count_if(unique).alias("unique"))
+        .withColumn("size", F.size("tokens") + F.col("unique"))
         .withColumn("spare", (F.size("tokens") - needed).cast("int"))
-        .where((F.col("size") >= min_skills) & (F.col("spare") >= 0)),
+        .where((F.col("size") >= min_skills) & (F.col("spare") >= 0))
+        .join(jobs.select("job_id"), "job_id"),
         "skill-sets",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.dates import time_slot
 from postingmill.functions.filters import JobFilter
-from postingmill.operators.cleaning import STORED_NAMES
+from postingmill.operators.cleaning import DELIVERED_FIELDS
 from postingmill.operators.reports import with_skill_row_counts
 from postingmill.plans.common import REPORT_FILTER, copied_store, temporary_zone, with_doubles
 from postingmill.scratch import new_folder
@@ -16,8 +16,6 @@ from postingmill.streaming import loader, notices, postings
 from postingmill.streaming.replay import INSTALMENTS, replay
 from postingmill.streaming.sinks import AppendedTable, CurrentTable, UpdateLog
 
-_CLEANED_FIELDS = ("job_id", *STORED_NAMES, "job_posted_at_datetime_utc", "job_highlights")
-
 
 def _in_order_of_arrival(objects: DataFrame) -> Iterator[DataFrame]:
     """The objects in instalments of about equal size, the earliest first."""
@@ -51,7 +49,7 @@ def stream_daily_trend(
     counts = CurrentTable(spark, new_folder(spark, "daily-trend"))
     replay(
         lambda stream: counts.write(postings.daily_trend(stream, job_filter)),
-        Dataset(spark, data_dir).deliveries().select(*_CLEANED_FIELDS),
+        Dataset(spark, data_dir).deliveries().select(*DELIVERED_FIELDS),
     )
     return counts.read()
 
@@ -63,7 +61,7 @@ def stream_category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = CurrentTable(spark, new_folder(spark, "category-overview"))
     replay(
         lambda stream: counts.write(postings.category_overview(stream, taxonomy)),
-        data.deliveries().select(*_CLEANED_FIELDS),
+        data.deliveries().select(*DELIVERED_FIELDS),
     )
     return counts.read()
 
@@ -75,7 +73,7 @@ def stream_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = AppendedTable(spark, new_folder(spark, "filter-alerts"))
     replay(
         lambda stream: alerts.write(postings.filter_alerts(stream, jobs, filters)),
-        data.deliveries().select(*_CLEANED_FIELDS),
+        data.deliveries().select(*DELIVERED_FIELDS),
     )
     return alerts.read()
 

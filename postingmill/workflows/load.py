@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.object_keys import RAW_FOLDER
 from postingmill.operators import arrivals, pages
-from postingmill.operators.cleaning import clean_postings, raw_postings, skill_row_count
+from postingmill.operators.cleaning import (
+    RAW_FIELDS,
+    clean_postings,
+    drop_unsalaried,
+    raw_postings,
+    skill_row_count,
+    with_stored_names,
+)
 from postingmill.operators.grouping import first_per_key
 from postingmill.operators.quality import verify_keys
 from postingmill.schemas import DELIVERY_ORDER, JOB_COLUMNS
@@ -61,15 +68,15 @@ def read_objects(store: PostingStore, objects: DataFrame) -> ParsedObjects:
     return ParsedObjects(rows, **counts)
 
 
-def new_postings(cleaned: DataFrame, jobs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first cleaned posting of each id that is not among ``jobs``.
+def new_postings(batch: DataFrame, jobs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first posting of each id that is not among ``jobs``.
 
     All stored ids take part, whatever their date: a repeat of a posting may carry another date.
     An anti-join cannot broadcast its left side, so the stored ids are first narrowed to those of
     the batch by a semi-join, which can. A small batch then scans them without shuffling them.
     """
-    known = jobs.select("job_id").join(cleaned.select("job_id").distinct(), "job_id", "left_semi")
-    return first_per_key(cleaned, "job_id", order).join(known, "job_id", "left_anti")
+    known = jobs.select("job_id").join(batch.select("job_id").distinct(), "job_id", "left_semi")
+    return first_per_key(batch, "job_id", order).join(known, "job_id", "left_anti")
 
 
 def stage_postings(store: PostingStore, postings: DataFrame, order: Sequence[str]) -> StagedLoad:
@@ -80,8 +87,10 @@ def stage_postings(store: PostingStore, postings: DataFrame, order: Sequence[str
     """
     store.create()
     store.recover()
-    cleaned = clean_postings(postings).select(*JOB_COLUMNS, "skills", *order)
-    return store.stage(new_postings(cleaned, store.jobs(), order))
+    # Most postings are repeats, so they are weeded out before the costly part of cleaning.
+    salaried = drop_unsalaried(with_stored_names(postings.select(*RAW_FIELDS, *order)))
+    cleaned = clean_postings(new_postings(salaried, store.jobs(), order))
+    return store.stage(cleaned.select(*JOB_COLUMNS, "skills", *order))
 
 
 def load_postings(store: PostingStore, postings: DataFrame, order: Sequence[str]) -> StagedLoad:

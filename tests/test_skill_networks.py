@@ -22,7 +22,7 @@ def tables_of(skills_by_job: dict[str, set[str]]):
     """Both tables, with repeats, non-skills and rows without a job mixed in."""
     rows = skill_rows(skills_by_job)
     noise = skill_rows({job_id: ["nan", "", None] for job_id in skills_by_job})
-    noise += skill_rows({None: SKILLS[:9], "not a job": SKILLS[:9]})
+    noise += skill_rows({None: SKILLS[:99], "not a job": SKILLS[:99]})
     return table("jobs", map(job, skills_by_job)), table("job_skills", rows + rows[::7] + noise)
 
 
@@ -31,8 +31,12 @@ def test_pairs_count_wide_jobs_in_full():
     widths = [200, 190, 150, 140, 130, 129, 128, 66, 65, 64, 2, 1] + [6] * 40
     baskets = {f"j{n}": set(chance.sample(SKILLS, width)) for n, width in enumerate(widths)}
     counts = Counter(pair for held in baskets.values() for pair in combinations(sorted(held), 2))
-    found = rows_of(skill_pairs(*tables_of(baskets)), "skill_a", "skill_b", "together")
-    assert found == sorted((*pair, count) for pair, count in counts.items() if count >= 5)
+    holders = Counter(skill for held in baskets.values() for skill in held)
+    assert rows_of(skill_pairs(*tables_of(baskets))) == sorted(
+        (a, b, count, holders[a], holders[b], count * len(baskets) / (holders[a] * holders[b]))
+        for (a, b), count in counts.items()
+        if count >= 5
+    )
 
 
 def test_frequent_sets_up_to_four_skills():
@@ -91,6 +95,12 @@ def test_exactly_the_jobs_with_a_partner_get_one(threshold):
     assert all(value == float(partners[job_id, other]) for job_id, other, value in found)
 
 
+def test_job_with_many_repeated_rows_keeps_its_twin():
+    skills = table("job_skills", skill_rows({"a": SKILLS[:5] * 100, "b": SKILLS[:5]}))
+    found = similar_jobs(table("jobs", map(job, "ab")), skills)
+    assert rows_of(found) == [("a", "b", 1.0), ("b", "a", 1.0)]
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_components_of_long_chains_and_hubs(spark, edges_per_task):
     chain = [f"chain{number:03}" for number in range(400)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postingmill.functions.evaluation import evaluated_once
 from postingmill.functions.skills import clean_skill, posting_weight
 from postingmill.functions.taxonomy import OTHER, Taxonomy
+from postingmill.models.posterior import most_probable
 from postingmill.operators.demand import real_skill_rows
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
@@ -75,26 +76,11 @@ def suggest_categories(
     counters = {name: f"with_{index}" for index, name in enumerate(taxonomy.categories)}
     profiles = _profiles(job_skills, taxonomy, counters)
     odds = _log_odds(profiles, [counter for name, counter in counters.items() if name != OTHER])
-    classes = F.array(
-        *(
-            F.struct(value.alias("log_odds"), F.lit(name).alias("category"))
-            for name, value in {**odds, OTHER: F.lit(0.0)}.items()
-        )
-    )
-    rivals = F.aggregate(
-        "classes",
-        F.lit(0.0),
-        lambda total, rival: total + F.exp(rival["log_odds"] - F.col("best.log_odds")),
-    )
+    guess = most_probable({**odds, OTHER: F.lit(0.0)})
     return (
         profiles.where((F.col("cat") == OTHER) & (F.col("postings") >= min_postings))
-        .withColumn("classes", evaluated_once(classes))
-        .withColumn("best", F.array_max("classes"))
-        .select(
-            "skill",
-            "postings",
-            F.col("best.category").alias("suggested_category"),
-            (1 / rivals).alias("confidence"),
-        )
+        .withColumn("guess", evaluated_once(guess))
+        .select("skill", "postings", "guess.*")
+        .withColumnRenamed("label", "suggested_category")
         .where((F.col("suggested_category") != OTHER) & (F.col("confidence") >= min_confidence))
     )

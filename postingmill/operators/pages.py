@@ -11,12 +11,14 @@ from postingmill import schemas
 from postingmill.functions.json_values import number_value, parse_object_array, string_value
 from postingmill.functions.object_keys import RAW_FOLDER, key_date, key_folder, key_page
 from postingmill.functions.skills import qualifications_of
-from postingmill.operators.grouping import first_per_key
+from postingmill.operators.grouping import first_per_key, with_previous
 from postingmill.scratch import materialize
 
 # The order in which the feed served the records of pages.
 PAGE_ORDER = ("ingest_date", "page", "pos")
 
+_PAGES_PER_STRETCH = 100_000
+
 _TEXT_FIELDS = ("job_id", "job_title", "employer_name", "job_location")
 _SALARY_FIELDS = ("job_min_salary", "job_max_salary")
 
@@ -88,6 +90,37 @@ def manifest(listing: DataFrame) -> DataFrame:
     )
 
 
+def gaps(objects: DataFrame) -> DataFrame:
+    """The runs of pages to fetch again, from ``first_page`` to ``last_page`` of a fetch date.
+
+    Pages are served from 1 without holes, so any up to a date's highest that is absent or
+    unreadable was lost. A date without pages between two that have some lacks at least page 1.
+    """
+    readable = parse_object_array(F.col("body"), schemas.LANDED_RECORD).isNotNull()
+    landed = materialize(
+        only_pages(objects).select("ingest_date", "page", readable.alias("readable")), "pages"
+    )
+    dates = landed.agg(F.sequence(F.min("ingest_date"), F.max("ingest_date")).alias("span"))
+    # The page after a date's highest closes a gap at its end.
+    closing = (
+        dates.select(F.explode("span").alias("ingest_date"), F.lit(1).alias("page"))
+        .union(landed.drop("readable"))
+        .groupBy("ingest_date")
+        .agg((F.max("page") + 1).alias("page"))
+    )
+    page = F.col("page")
+    intact = landed.where("readable").drop("readable").union(closing)
+    return (
+        with_previous(intact, ["ingest_date"], ["page"], F.floor(page / _PAGES_PER_STRETCH), page)
+        .select(
+            "ingest_date",
+            (F.coalesce("previous", F.lit(0)) + 1).alias("first_page"),
+            (page - 1).alias("last_page"),
+        )
+        .where(F.col("first_page") <= F.col("last_page"))
+    )
+
+
 def preview_load(objects: DataFrame, jobs: DataFrame) -> DataFrame:
     """What loading would do with each page, without loading it.
 

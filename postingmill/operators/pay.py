@@ -1,5 +1,7 @@
 """Analyses of pay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ def percentiles_by_location(jobs: DataFrame) -> DataFrame:
     return percentiles(jobs, ["location"], "avg_salary", wanted).withColumnRenamed("n", "jobs")
 
 
-def annualized(deliveries: DataFrame) -> DataFrame:
-    """Each posting's first stated pay, as given and per year, so that postings compare."""
+def annualized(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each posting's first stated pay, as given and per year, with the job columns in ``keep``."""
     stated = clean_deliveries(deliveries).select(
-        "job_id", F.col("job_salary_period").alias("period"), "avg_salary", *DELIVERY_ORDER
+        "job_id", *keep, F.col("job_salary_period").alias("period"), "avg_salary", *DELIVERY_ORDER
     )
     return (
         first_per_key(stated, "job_id", DELIVERY_ORDER)
@@ -29,6 +31,28 @@ def annualized(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def disclosure(deliveries: DataFrame) -> DataFrame:
+    """Per employer: its postings, those that ever stated a salary, and those that did so late.
+
+    Only postings with a salary are stored, so ``disclosed_share`` is how much of an employer's
+    hiring the dashboard can see. A posting belongs to the employer of its first delivery.
+    """
+    paid = F.coalesce("job_min_salary", "job_max_salary").isNotNull().alias("paid")
+    first = F.min_by(F.struct("employer_name", paid), F.struct(*DELIVERY_ORDER))
+    return (
+        deliveries.where(F.col("job_id").isNotNull())
+        .groupBy("job_id")
+        .agg(first.alias("first"), F.bool_or(paid).alias("ever_paid"))
+        .groupBy(F.col("first.employer_name").alias("company"))
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_if("ever_paid").alias("disclosed"),
+            F.count_if(F.col("ever_paid") & ~F.col("first.paid")).alias("disclosed_late"),
+        )
+        .withColumn("disclosed_share", F.col("disclosed") / F.col("postings"))
+    )
+
+
 def outliers(jobs: DataFrame, min_peers: int = 20, max_deviations: int = 5) -> DataFrame:
     """Jobs whose pay is far from that of others with the same title.
 

@@ -94,6 +94,11 @@ def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.schema_drift(_objects_to_parse(spark, data_dir))
 
 
+def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of each fetch date that are absent or unreadable and need fetching again."""
+    return pages.gaps(_objects_to_parse(spark, data_dir))
+
+
 def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects beside their notices: never announced, rewritten since, gone, or in order."""
     data = Dataset(spark, data_dir)

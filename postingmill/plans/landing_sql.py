@@ -93,6 +93,25 @@ SCHEMA_DRIFT_BY_DAY = f"""
     WHERE now_there.records IS NULL OR once_there.records IS NULL
 """
 
+LANDING_GAPS = f"""
+    WITH landed AS (SELECT ingest_date, page, readable FROM {OBJECTS} WHERE page IS NOT NULL),
+    dates AS (
+        SELECT unnest(generate_series(min(ingest_date), max(ingest_date), INTERVAL 1 DAY))::DATE
+               AS ingest_date
+        FROM landed
+    ),
+    expected AS (
+        SELECT ingest_date, unnest(generate_series(1, coalesce(max(landed.page), 1)))::INT AS page
+        FROM dates LEFT JOIN landed USING (ingest_date) GROUP BY ingest_date
+    ),
+    lost AS (
+        SELECT *, page - row_number() OVER (PARTITION BY ingest_date ORDER BY page) AS run
+        FROM expected ANTI JOIN (FROM landed WHERE readable) USING (ingest_date, page)
+    )
+    SELECT ingest_date, min(page) AS first_page, max(page) AS last_page
+    FROM lost GROUP BY ingest_date, run
+"""
+
 RECONCILED_ARRIVALS = f"""
     SELECT object_key, coalesce(notices, 0) AS notices, last_notice,
            CASE WHEN last_modified IS NULL THEN 'missing' WHEN notices IS NULL THEN 'unannounced'

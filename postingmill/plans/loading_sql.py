@@ -100,6 +100,13 @@ JOBS_AFTER_UPSERT = f"""
     FROM jobs ANTI JOIN latest USING (job_id)
 """
 
+STORED_CONTROL_TOTALS = """
+    SELECT date_posted, count(*) AS jobs,
+           sum((SELECT count(*) FROM job_skills s WHERE s.job_id = j.job_id))::BIGINT AS skill_rows,
+           sum(avg_salary)::DOUBLE AS salary_sum
+    FROM jobs j GROUP BY date_posted
+"""
+
 DAILY_SUMMARY = f"""
     SELECT date_posted, location, count(*) AS jobs, sum(avg_salary)::DOUBLE AS salary_sum,
            max(avg_salary)::DOUBLE AS salary_top

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postingmill.functions.filters import JobFilter
-from postingmill.models import forecast, salary
+from postingmill.models import forecast, pay_periods, salary
 from postingmill.operators import market, pay, sketches
 from postingmill.plans.common import REPORT_FILTER, with_doubles
 from postingmill.sources.dataset import Dataset
@@ -32,6 +32,17 @@ def annualized_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(pay.annualized(Dataset(spark, data_dir).deliveries()))
 
 
+def infer_pay_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely pay period and yearly pay of every stored job, which does not record either."""
+    data = Dataset(spark, data_dir)
+    return with_doubles(pay_periods.infer_pay_periods(data.jobs(), data.deliveries()))
+
+
+def salary_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each employer's postings that state a salary and so reach the dashboard."""
+    return pay.disclosure(Dataset(spark, data_dir).deliveries())
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs whose pay is far from that of others with the same title."""
     return with_doubles(pay.outliers(Dataset(spark, data_dir).jobs()))

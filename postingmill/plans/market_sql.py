@@ -39,6 +39,17 @@ ANNUALIZED_SALARIES = f"""
     FROM {first_of_each_id(CLEANED_DELIVERIES, "fetched_at, delivery_id")} stated
 """
 
+SALARY_DISCLOSURE = """
+    SELECT employer_name AS company, count(*) AS postings, count(*) FILTER (ever_paid) AS disclosed,
+           count(*) FILTER (ever_paid AND NOT paid) AS disclosed_late,
+           disclosed / postings AS disclosed_share
+    FROM (SELECT employer_name, job_min_salary IS NOT NULL OR job_max_salary IS NOT NULL AS paid,
+                 bool_or(paid) OVER (PARTITION BY job_id) AS ever_paid
+          FROM fetched_postings WHERE job_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY fetched_at, delivery_id) = 1)
+    GROUP BY company
+"""
+
 SALARY_OUTLIERS = """
     WITH centred AS (
         SELECT job_id, trim(lower(title), ' ') AS peers, avg_salary::DECIMAL(30, 5) AS pay,

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from postingmill.functions.taxonomy import Taxonomy
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
+from postingmill.models.pay_periods import infer_pay_periods
 from postingmill.models.salary import estimate_missing_salaries
 from postingmill.models.segments import job_segments
 from postingmill.models.substitutes import related_skills
 from postingmill.operators.demand import held_skills
+from postingmill.operators.pay import annualized
 from postingmill.plans import market, skills
 from tests.builders import delivery, job, july, rows_of, skill_rows, table
 
@@ -59,6 +61,29 @@ def test_salary_estimate_with_next_to_no_training(known_pay):
     assert found.predicted_salary == (pytest.approx(50_000) if known_pay else None)
 
 
+def test_pay_periods_of_held_out_postings_are_recovered(medium):
+    held_out = F.xxhash64("job_id") > 0
+    truth = annualized(medium.deliveries().where(held_out), keep=["title", "company", "location"])
+    truth = truth.where("yearly_salary > 0")
+    inferred = infer_pay_periods(truth, medium.deliveries().where(~held_out))
+    right = (F.col("truth.period") == F.col("inferred.period")).cast("int")
+    compared = truth.alias("truth").join(inferred.alias("inferred"), "job_id")
+    recall = dict(rows_of(compared.groupBy("truth.period").agg(F.avg(right))))
+    assert recall.keys() == {"HOUR", "WEEK", "MONTH", "YEAR"}
+    assert min(recall.values()) > 0.8
+
+
+def test_pay_period_needs_positive_pay_and_an_example():
+    jobs = table("jobs", [job("hourly", 45), job("unpaid", None), job("zero", 0)])
+    example = table("fetched_postings", [delivery(1, "a", 90_000, job_salary_period="YEAR")])
+    assert rows_of(infer_pay_periods(jobs, example), "job_id", "period", "yearly_salary") == [
+        ("hourly", "HOUR", 93_600),
+        ("unpaid", None, None),
+        ("zero", None, None),
+    ]
+    assert rows_of(infer_pay_periods(jobs, example.limit(0)), "period") == [(None,)] * 3
+
+
 def test_forecast_beats_the_mean_without_seeing_the_future(medium):
     jobs = medium.jobs()
     found = forecast_daily_postings(jobs, *TRAINING_DAYS).orderBy("location", "d").toPandas()

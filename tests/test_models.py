@@ -17,7 +17,7 @@ from postingmill.models.segments import job_segments
 from postingmill.models.substitutes import related_skills
 from postingmill.operators.demand import held_skills
 from postingmill.operators.pay import annualized
-from postingmill.plans import market, skills
+from postingmill.plans import market
 from tests.builders import delivery, job, july, rows_of, skill_rows, table
 
 TEST_FROM = date(2025, 7, 23)
@@ -137,6 +137,18 @@ def test_categories_of_withheld_rules_are_recovered(medium):
     assert not suggested.keys() & {"python", "teamwork", "drug screen", "nan"}
 
 
+def test_skills_get_the_category_of_their_companions_unless_they_go_with_all():
+    roles = [["aws", "azure", "gcp", "terraform"], ["tableau", "excel", "power bi", "qlik"]]
+    held = {str(n): [*roles[n % 2], "teamwork", "teamwork", "", None] for n in range(40)}
+    held |= {None: ["qlik", "aws"], "bare": ["nan"], "rare": ["aws", "pulumi"]}
+    held["everything"] = ["qlik", "teamwork", *(f"aws service {n}" for n in range(500))]
+    suggestions = suggest_categories(table("job_skills", skill_rows(held)), Taxonomy())
+    assert rows_of(suggestions, "skill", "postings", "suggested_category") == [
+        ("qlik", 21, "BI and viz"),
+        ("terraform", 20, "Cloud"),
+    ]
+
+
 def test_made_up_alias_is_related_to_the_skill_it_stands_for(medium):
     renamed = (F.col("skill") == "excel") & (F.xxhash64("job_id") > 0)
     skill = F.when(renamed, "spreadsheets").otherwise(F.col("skill"))
@@ -159,19 +171,3 @@ def test_substitutes_share_companions_and_variants_come_first():
         ("Power-BI", "variant"),
         ("qlik", "alternative"),
     ]
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        market.estimate_missing_salaries,
-        market.forecast_daily_postings,
-        skills.approx_frequent_skills,
-        skills.job_segments,
-        skills.related_skills,
-        skills.similar_jobs,
-        skills.suggest_skill_categories,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []

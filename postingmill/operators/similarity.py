@@ -6,11 +6,12 @@ not compared in pairs at all.
 1. Two similar jobs share a *core*: what is left of either after dropping a few skills. Each job
    lists its cores and is compared with just the smallest job that has the same core, which is
    its best bet there. Short skill lists name all their cores, which settles all pairs of them.
-   Long lists name the cores left by dropping their rarest skills, which settles copies and
-   families of near-copies.
-2. A job that is still alone, and is long enough for a long list to be involved, is checked
-   against the jobs that share one of its rarest skills (prefix filtering; Bayardo, Ma and
-   Srikant, "Scaling up all pairs similarity search", 2007).
+   A long list names only itself, which settles copies.
+2. Partners must share one of their rarest skills (prefix filtering; Bayardo, Ma and Srikant,
+   "Scaling up all pairs similarity search", 2007). For each of those skills a long list is
+   compared with one other holder, drawn by lot, which settles large families of near-copies.
+3. Only a job that is still alone, and long enough for a long list to be involved, is compared
+   with all holders of its rarest skills.
 """
 
 import math
@@ -75,19 +76,15 @@ def _skill_sets(
 def _cores(sets: DataFrame) -> DataFrame:
     """Rows of (job_id, size, core, kept): a hash of each core and the skills that it keeps."""
     # Skills are dropped from left to right, and the place beyond the last one drops nothing.
-    short = sets.where(~F.col("is_long")).withColumn("place", F.lit(0))
-    places = F.sequence("place", F.size("tokens"))
+    cores = sets.withColumn("place", F.lit(0))
     remaining = F.coalesce(F.array_remove("tokens", F.get("tokens", F.col("place"))), "tokens")
     for dropped in range(_MAX_DROPPED):
-        short = short.withColumn("place", F.explode_outer(F.when(F.col("spare") > dropped, places)))
-        short = short.withColumn("tokens", remaining)
-    long = (
-        sets.where("is_long")
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), "spare")))
-        .withColumn("tokens", F.slice("tokens", F.col("dropped") + 1, F.size("tokens")))
+        may_drop = ~F.col("is_long") & (F.col("spare") > dropped)
+        places = F.when(may_drop, F.sequence("place", F.size("tokens")))
+        cores = cores.withColumn("place", F.explode_outer(places)).withColumn("tokens", remaining)
+    return cores.select(
+        "job_id", "size", F.xxhash64("tokens").alias("core"), F.size("tokens").alias("kept")
     )
-    columns = "job_id", "size", F.xxhash64("tokens").alias("core"), F.size("tokens").alias("kept")
-    return short.select(*columns).union(long.select(*columns))
 
 
 def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -113,19 +110,26 @@ def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates_by_prefix(seekers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a long list on at least one side that share one of their rarest skills."""
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """A row for each ``token`` that may be a job's rarest in common with a partner."""
+    rarest = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("skipped", "token")
+    return sets.select("*", rarest).withColumn("left_over", F.size("tokens") - F.col("skipped"))
+
 
-    def prefixes(rows: DataFrame) -> DataFrame:
-        rarest = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("skipped", "token")
-        left_over = F.size("tokens") - F.col("skipped")
-        return rows.select("*", rarest).withColumn("left_over", left_over)
+def _candidates_by_lot(sets: DataFrame) -> DataFrame:
+    prefixes = _prefixes(sets.where("is_long"))
+    drawn = F.min_by("job_id", F.xxhash64("job_id", "token")).alias("partner")
+    candidates = attach(prefixes, prefixes.groupBy("token").agg(drawn), ["token"])
+    return candidates.where(F.col("job_id") != F.col("partner")).select("job_id", "partner")
 
+
+def _candidates_by_prefix(seekers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs with a long list on at least one side that share one of their rarest skills."""
     sought = F.when(F.col("is_long"), F.lit([True, False])).otherwise(F.lit([True]))
-    own = prefixes(seekers).withColumn("is_long", F.explode(sought)).alias("own")
+    own = _prefixes(seekers).withColumn("is_long", F.explode(sought)).alias("own")
     most_shared = F.least("own.left_over", "other.left_over")
     return (
-        own.join(prefixes(sets).alias("other"), ["token", "is_long"])
+        own.join(_prefixes(sets).alias("other"), ["token", "is_long"])
         .where(F.col("own.job_id") != F.col("other.job_id"))
         .where(_reaches(most_shared, F.col("own.size"), F.col("other.size"), threshold))
         .select("own.job_id", F.col("other.job_id").alias("partner"))
@@ -133,6 +137,24 @@ def _candidates_by_prefix(seekers: DataFrame, sets: DataFrame, threshold: Fracti
     )
 
 
+def _best_verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each job's most similar candidate, if that reaches the threshold."""
+    shared = F.size(F.array_intersect("own.tokens", "other.tokens"))
+    size, other_size = F.col("own.size"), F.col("other.size")
+    scored = F.struct(
+        (shared / (size + other_size - shared)).alias("similarity"),
+        F.col("partner").alias("similar_job_id"),
+    )
+    return (
+        candidates.join(sets.withColumnRenamed("job_id", "partner").alias("other"), "partner")
+        .join(sets.alias("own"), "job_id")
+        .where(_reaches(shared, size, other_size, threshold))
+        .groupBy("job_id")
+        .agg(F.max(scored).alias("best"))
+        .select("job_id", "best.similar_job_id", "best.similarity")
+    )
+
+
 def similar_jobs(
     jobs: DataFrame,
     job_skills: DataFrame,
@@ -151,22 +173,9 @@ def similar_jobs(
     sets = _skill_sets(jobs, job_skills, threshold, min_skills)
     sets = sets.withColumn("is_long", F.col("size") > longest_short)
 
-    settled = materialize(_partners_by_core(sets, threshold), "partners")
+    likely = _partners_by_core(sets, threshold).union(_candidates_by_lot(sets))
+    settled = materialize(_best_verified(likely, sets, threshold), "partners")
     near_long = sets.where(F.col("size") >= math.ceil((longest_short + 1) * threshold))
     alone = near_long.join(settled, "job_id", "left_anti")
-    candidates = settled.union(_candidates_by_prefix(alone, near_long, threshold))
-
-    shared = F.size(F.array_intersect("own.tokens", "other.tokens"))
-    size, other_size = F.col("own.size"), F.col("other.size")
-    scored = F.struct(
-        (shared / (size + other_size - shared)).alias("similarity"),
-        F.col("partner").alias("similar_job_id"),
-    )
-    return (
-        candidates.join(sets.alias("own"), "job_id")
-        .join(sets.withColumnRenamed("job_id", "partner").alias("other"), "partner")
-        .where(_reaches(shared, size, other_size, threshold))
-        .groupBy("job_id")
-        .agg(F.max(scored).alias("best"))
-        .select("job_id", "best.similar_job_id", "best.similarity")
-    )
+    remaining = _candidates_by_prefix(alone, near_long, threshold)
+    return settled.union(_best_verified(remaining, near_long, threshold))

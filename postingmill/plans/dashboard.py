@@ -18,7 +18,7 @@ WHERE_A_SKILL_IS_WANTED = """
     FROM jobs
     WHERE date_posted BETWEEN :start_d AND :end_d
       AND avg_salary >= :smin
-      AND job_id IN (SELECT job_id FROM job_skills WHERE skill = :skill)
+      AND job_id IN (SELECT DISTINCT job_id FROM job_skills WHERE skill = :skill)
     GROUP BY location
 """
 WELL_PAID_GRADUATE_JOBS = {

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise, permutations
 import numpy as np
 import pytest
 
+from postingmill.operators import similarity
 from postingmill.operators.baskets import frequent_skill_sets, skill_pairs
 from postingmill.operators.centrality import page_rank
 from postingmill.operators.components import connected_components
@@ -95,6 +96,20 @@ def test_exactly_the_jobs_with_a_partner_get_one(threshold):
     assert all(value == float(partners[job_id, other]) for job_id, other, value in found)
 
 
+def test_family_of_long_near_copies_is_settled_without_comparing_all_pairs(monkeypatch):
+    search, seeker_counts = similarity._candidates_by_prefix, []
+
+    def counting_search(seekers, *arguments):
+        seeker_counts.append(seekers.count())
+        return search(seekers, *arguments)
+
+    monkeypatch.setattr(similarity, "_candidates_by_prefix", counting_search)
+    chance = random.Random(4)
+    family = {f"j{number}": set(chance.sample(SKILLS[:100], 90)) for number in range(200)}
+    assert similar_jobs(*tables_of(family)).count() == 200
+    assert seeker_counts == [0]
+
+
 def test_job_with_many_repeated_rows_keeps_its_twin():
     skills = table("job_skills", skill_rows({"a": SKILLS[:5] * 100, "b": SKILLS[:5]}))
     found = similar_jobs(table("jobs", map(job, "ab")), skills)

@@ -2,7 +2,7 @@
 
 Most locations see less than a posting a day, too few for a model of their own. So the growth
 and the weekly rhythm are learned from all of them together, and each location gets its recent
-share of that curve. Everything is an aggregate of the counts per location and day.
+share of that curve. Windows here only ever run over one row per day.
 """
 
 from datetime import date, timedelta
@@ -16,30 +16,40 @@ from postingmill.scratch import materialize
 # The weight of a day in a location's share halves with every eight weeks of age.
 _SHARE_HALF_LIFE_DAYS = 56
 
+# Growth or decline per day beyond this is taken for an accident of sparse data.
+_MAX_DAILY_GROWTH = 0.1
 
-def _market_curve(training: DataFrame, start: date, end: date, horizon_end: date) -> DataFrame:
-    """The ``expected`` jobs of all locations on each day ``d`` after the training period."""
-    day, jobs = F.datediff("d", F.lit(end)), F.col("jobs")
+
+def _daily_totals(training: DataFrame) -> DataFrame:
+    """Each day's ``total``, and as ``usual`` the same with one-off bulk postings taken out."""
+    nearby_weeks = Window.partitionBy(F.dayofweek("d")).orderBy("d").rowsBetween(-2, 2)
+    typical = F.percentile_approx("total", 0.5).over(nearby_weeks)
+    # This leaves room for a few weeks of growth and four standard deviations of counting noise.
+    plausible = 1.25 * typical + 4 * F.sqrt(typical)
+    totals = training.groupBy("d").agg(F.sum("jobs").alias("total"))
+    usual = F.when(F.col("total") > plausible, typical).otherwise(F.col("total"))
+    return totals.withColumn("usual", usual)
+
+
+def _with_expected(days: DataFrame, last_training_day: date) -> DataFrame:
+    """Add the ``expected`` total: a level per weekday times a common exponential growth."""
+    day, usual = F.datediff("d", F.lit(last_training_day)), F.col("usual")
     weekday, all_days = Window.partitionBy(F.dayofweek("d")), Window.partitionBy()
-    totals = training.groupBy("d").agg(F.sum("jobs").alias("jobs"))
 
     # Growth is the slope of log counts among equal weekdays. An empty day has no logarithm; it
     # counts as zero in the level of its weekday.
-    offset = F.when(jobs.isNotNull(), day - F.avg(F.when(jobs.isNotNull(), day)).over(weekday))
+    busy_day = F.when(usual.isNotNull(), day)
     slope = F.try_divide(
-        F.sum(F.col("offset") * F.log(jobs)).over(all_days),
+        F.sum(F.col("offset") * F.log(usual)).over(all_days),
         F.sum(F.col("offset") ** 2).over(all_days),
     )
-    level = F.sum(jobs).over(weekday) / F.sum(F.when(day <= 0, F.col("growth"))).over(weekday)
+    limit = F.lit(_MAX_DAILY_GROWTH)
+    level = F.sum(usual).over(weekday) / F.sum(F.when(day <= 0, F.col("growth"))).over(weekday)
     return (
-        calendar(training.sparkSession, start, horizon_end)
-        .join(totals, "d", "left")
-        .withColumn("offset", offset)
+        days.withColumn("offset", busy_day - F.avg(busy_day).over(weekday))
         .withColumn("slope", F.coalesce(slope, F.lit(0.0)))
-        .withColumn("growth", F.exp(day * F.least(F.greatest("slope", F.lit(-0.1)), F.lit(0.1))))
-        .withColumn("expected", F.coalesce(level, F.lit(0.0)) * F.col("growth"))
-        .where(day > 0)
-        .select("d", "expected")
+        .withColumn("growth", F.exp(day * F.least(F.greatest("slope", -limit), limit)))
+        .select(*days.columns, (F.coalesce(level, F.lit(0.0)) * F.col("growth")).alias("expected"))
     )
 
 
@@ -52,24 +62,31 @@ def forecast_daily_postings(
     ``forecast`` beside the ``actual`` count, which plays no part in it.
     """
     horizon_end = end + timedelta(days=horizon_days)
+    past = F.col("d") <= end
+    training_jobs = F.sum(F.when(past, F.col("jobs"))).over(Window.partitionBy("location"))
     counts = materialize(
         jobs.where(F.col("location").isNotNull() & F.col("date_posted").between(start, horizon_end))
         .groupBy("location", F.col("date_posted").alias("d"))
-        .agg(F.count("*").alias("jobs")),
+        .agg(F.count("*").alias("jobs"))
+        .withColumn("training_jobs", training_jobs)
+        .where(F.col("training_jobs") >= min_jobs),
         "daily-counts",
     )
-    training = counts.where(F.col("d") <= end)
-    recency = F.pow(0.5, F.datediff(F.lit(end), "d") / _SHARE_HALF_LIFE_DAYS)
-    weight = F.sum(F.col("jobs") * recency)
-    curve = _market_curve(training, start, end, horizon_end)
-    share = F.col("weight") / training.agg(weight).scalar()
+    training = counts.where(past)
+    days = calendar(jobs.sparkSession, start, horizon_end)
+    days = days.join(_daily_totals(training), "d", "left")
+    market = materialize(_with_expected(days, end), "market-curve")
+
+    weight = F.col("usual") * F.pow(0.5, F.datediff(F.lit(end), "d") / _SHARE_HALF_LIFE_DAYS)
+    curve = market.where(~past).agg(F.collect_list(F.struct("d", "expected"))).scalar()
+    share = F.col("weight") / market.agg(F.sum(weight)).scalar()
     return (
-        training.groupBy("location")
-        .agg(F.sum("jobs").alias("training_jobs"), weight.alias("weight"))
-        .where(F.col("training_jobs") >= min_jobs)
-        .withColumn("curve", curve.agg(F.collect_list(F.struct("d", "expected"))).scalar())
+        training.join(market, "d")
+        .groupBy("location")
+        .agg(F.sum(weight * F.col("jobs") / F.col("total")).alias("weight"))
+        .withColumn("curve", curve)
         .select("location", share.alias("share"), F.inline("curve"))
-        .join(counts.where(F.col("d") > end), ["location", "d"], "left")
+        .join(counts.where(~past), ["location", "d"], "left")
         .select(
             "location",
             "d",

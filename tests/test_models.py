@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -98,6 +98,15 @@ def test_forecast_beats_the_mean_without_seeing_the_future(medium):
     assert np.allclose(blind.forecast, found.forecast)
 
 
+def test_one_bulk_posting_does_not_carry_over_into_the_forecast():
+    days = [TRAINING_DAYS[0] + timedelta(number) for number in range(136)]
+    steady = [job("id", location=place, date_posted=day) for day in days for place in "AB" * 10]
+    bulk = [job("id", location="A", date_posted=days[-2])] * 1400
+    found = forecast_daily_postings(table("jobs", steady + bulk), *TRAINING_DAYS).toPandas()
+    assert len(found) == 28
+    assert found.forecast.between(9, 11).all()
+
+
 def test_forecast_from_a_single_day_is_finite():
     rows = [job(str(n), location=place) for n in range(20) for place in ("Busy", None)]
     jobs = table("jobs", [*rows, job("x", location="Quiet")])

@@ -1,4 +1,4 @@
-"""Text normalisation."""
+"""Text normalization."""
 
 import string
 
@@ -6,13 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680]
-        + [*range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
-)
+_WHITE_SPACE_CODES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_WHITE_SPACE_CODES += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def strip_white_space(text: Column) -> Column:

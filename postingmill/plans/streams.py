@@ -19,7 +19,7 @@ from postingmill.streaming.sinks import AppendedTable, CurrentTable, UpdateLog
 
 def _in_order_of_arrival(objects: DataFrame) -> Iterator[DataFrame]:
     """The objects in instalments of about equal size, the earliest first."""
-    arrival = time_slot(F.col("last_modified"), 1)
+    arrival = time_slot(F.col("last_modified"), length_micros=1)
     shares = [step / INSTALMENTS for step in range(1, INSTALMENTS)]
     for cut in objects.agg(F.percentile_approx(arrival, shares)).first()[0] or []:
         yield objects.where(arrival <= cut)

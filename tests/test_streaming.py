@@ -1,7 +1,9 @@
 """Streams under late rows, repeats across batches, restarts and repeated batches."""
 
 import os
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -66,6 +68,27 @@ def test_counts_are_current_after_every_run(spark, tmp_path, inbox):
     assert rows_of(counts.read()) == [(date(2025, 7, 1), 1), (date(2025, 7, 15), 2)]
 
 
+def test_polling_stream_takes_new_rows_until_it_is_stopped(spark, tmp_path, inbox):
+    stream, send = inbox("fetched_postings")
+    copied = AppendedTable(spark, f"{tmp_path}/out", poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(copied.write, stream.select("job_id"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for number, job_id in enumerate("ab"):
+                send(delivery(number, job_id))
+                query.processAllAvailable()
+            # A poll that began before the last file arrived may have ended the wait above.
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+        running.result()
+    assert rows_of(copied.read()) == [("a",), ("b",)]
+
+
 def test_alert_is_never_repeated(spark, tmp_path, inbox):
     stream, send = inbox("fetched_postings")
     setting = {"filter_id": 1, "start_d": FILTER.start, "end_d": FILTER.end, "smin": 0, "smax": 500}

@@ -4,18 +4,26 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postingmill.session import is_local
+from postingmill.session import fallback_settings, is_local, prepared
 from postingmill.sources import files
 
 _RUN_FOLDER = f"postingmill-{uuid4().hex}"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="postingmill-")).as_uri()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,8 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postingmill-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -62,9 +69,12 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a scratch table and return that table.
 
     Besides cutting the lineage, this gives the optimizer the table's true size, so that it
-    broadcasts the table only while it is small, and lets each reader prune columns.
+    broadcasts the table only while it is small, and lets each reader prune columns. The shuffle
+    files that led to the table are freed at once.
     """
-    return files.write_parquet(frame, new_folder(frame.sparkSession, purpose))
+    spark = prepared(frame.sparkSession)
+    with fallback_settings(spark, _FREE_SHUFFLE_FILES):
+        return files.write_parquet(frame, new_folder(spark, purpose))
 
 
 def materialize_observed(

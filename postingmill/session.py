@@ -11,14 +11,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+REQUIRED_SETTINGS = {
     # Split the partition of a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An object that repeats a member name is valid JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,6 +38,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """Return the caller's session with the settings that results and hot keys depend on.
+
+    They stay in force, because the DataFrames that the library returns are run later.
+    """
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

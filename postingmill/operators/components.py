@@ -25,10 +25,11 @@ EDGES_PER_TASK = 500_000
 
 def _merge_nodes(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    node = edges.schema["a"].dataType.simpleString()
+    dealt = edges.coalesce(1) if tasks == 1 else edges.repartition(tasks, "a", "b")
     return (
-        edges.repartition(tasks, "a", "b")
-        .withColumns(ranks)
-        .mapInArrow(local_components.leaders, "node string, leader_rank bigint, leader string")
+        dealt.withColumns(ranks)
+        .mapInArrow(local_components.leaders, f"node {node}, leader_rank bigint, leader {node}")
         .groupBy("node")
         .agg(F.min(F.struct("leader_rank", "leader"))["leader"].alias("component"))
     )
@@ -48,23 +49,28 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the text nodes that edges (a, b) link to others: (node, component).
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, min_tasks: int = 1
+) -> DataFrame:
+    """Label the nodes, texts or numbers, that edges (a, b) link to others: (node, component).
 
     A component is named after an arbitrary one of its nodes.
     """
     passes = []
+    edges, edge_count = materialize_counted(_simple(edges), "edges")
     while True:
-        edges, edge_count = materialize_counted(_simple(edges), "edges")
-        tasks = max(math.ceil(edge_count / edges_per_task), 1)
+        tasks = max(math.ceil(edge_count / edges_per_task), min_tasks)
         merged = materialize(_merge_nodes(edges, tasks, seed=len(passes)), "merged-nodes")
         if tasks == 1:
             break
+        between = _renamed(_renamed(edges, "a", merged), "b", merged)
+        edges, edge_count = materialize_counted(_simple(between), "edges")
+        if not edge_count:
+            break
         passes.append(merged)
-        edges = _renamed(_renamed(edges, "a", merged), "b", merged)
     for earlier in reversed(passes):
-        merged = materialize(_renamed(earlier, "component", merged), "components")
-    return merged
+        merged = _renamed(earlier, "component", merged)
+    return materialize(merged, "components") if passes else merged
 
 
 def cluster_by_shared_keys(

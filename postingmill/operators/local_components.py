@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least number that each is connected to."""
     root = np.arange(node_count)
     while (apart := root[left] != root[right]).any():
@@ -37,7 +37,7 @@ def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     by_rank = np.argsort(ranks)
     left, right = np.split(np.argsort(by_rank)[codes], 2)
-    leader = by_rank[_least_connected(left, right, len(by_rank))]
+    leader = by_rank[least_connected(left, right, len(by_rank))]
     yield pa.record_batch(
         {
             "node": ends.dictionary.take(by_rank),

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from postingmill.llm.kernels.arrays import as_bytes, as_lists, cut
 from postingmill.llm.kernels.backtracking import Segmenter
@@ -37,6 +38,8 @@ _WORD_PRETOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Latin, Greek and Cyrillic, in which normalization never joins a letter to the one before it.
+_UNCOMBINING = range(0x530)
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
@@ -67,7 +70,8 @@ class Encoder(ABC):
         """The ids of each text, followed by ``end_id`` if there is one."""
         pretokens = self.split(texts)
         coded = pretokens.values.dictionary_encode()
-        packed = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.binary())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._look_up(distinct), pa.binary())
         data, offsets = as_bytes(packed.take(coded.indices))
         ids, offsets = data.view(np.int32), offsets[pretokens.offsets.to_numpy()] // _ID_BYTES
         if end_id is not None:
@@ -192,8 +196,12 @@ class WordEncoder(JsonEncoder):
     def _encode_pretoken(self, pretoken: str) -> bytes:
         word = pretoken.lstrip(" \n")
         if word.isascii() and word.isalpha():
-            return _packed([token.id for token in self._model.tokenize(word.lower())])
-        return super()._encode_pretoken(word)
+            spelled = word.lower()
+        elif None not in (letters := list(map(self._spellings.get, word))):
+            spelled = "".join(letters)
+        else:
+            return super()._encode_pretoken(word)
+        return _packed([token.id for token in self._model.tokenize(spelled)])
 
     @staticmethod
     def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -204,9 +212,20 @@ class WordEncoder(JsonEncoder):
         return begins
 
     @cached_property
-    def _model(self):
+    def _model(self) -> Model:
         return self._library.model
 
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """How each letter that stays within a word is spelled when it reaches the model."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, _UNCOMBINING)):
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if len(parts) == 1:
+                spellings[letter] = parts[0][0][1:-1]
+        return spellings
+
 
 def encoder_for(name: str, content: bytes) -> Encoder:
     """The encoder of a ``.model`` file of sentencepiece or a ``.json`` file of tokenizers."""

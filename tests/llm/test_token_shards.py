@@ -50,6 +50,12 @@ def test_encoding_by_words_equals_the_library(texts):
     assert ENCODER.encode(pa.array(texts), 1).to_pylist() == list(map(plain_ids, texts))
 
 
+def test_words_of_all_european_letters_equal_the_library():
+    rng, characters = random.Random(2), list(map(chr, range(0x600)))
+    texts = [" ".join(f"{rng.choice(characters)}{last}" for last in characters) for _ in range(20)]
+    assert ENCODER.encode(pa.array(texts), 1).to_pylist() == list(map(plain_ids, texts))
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     rng = random.Random(1)

@@ -1,13 +1,20 @@
 """Proposing categories for skills that no rule matches, from the company they keep.
 
 A skill is described by how many rule-classified skills of each category share a posting with it.
-A multinomial naive Bayes model learns what that mix looks like for each category. The mix of all
-skills together is one more class, which absorbs those that appear everywhere, such as soft
-skills, and leaves them without a proposal.
+A multinomial naive Bayes model learns what that mix looks like for each category. A skill that no
+category explains better than the mix of all skills together, such as a soft skill, gets no
+proposal.
+
+Skills of one category differ in their mix, so more postings cannot make the answer ever more
+certain. A profile therefore counts as a limited number of companions, however many it has. That
+number is the one that makes the confidences truest on classified skills withheld from training.
 """
 
+import math
+from operator import mul
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postingmill.functions.evaluation import evaluated_once
@@ -18,6 +25,12 @@ from postingmill.operators.demand import real_skill_rows
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
 
+_STRENGTHS = (2, 4, 8, 16, 32)
+_FOLDS = 3
+
+# How much likelier than no category at all the best category has to be.
+_MIN_ODDS = 4
+
 
 def _profiles(job_skills: DataFrame, taxonomy: Taxonomy, counters: dict[str, str]) -> DataFrame:
     """Per skill: its ``cat``, its ``postings`` and one counter of companions per category."""
@@ -47,39 +60,78 @@ def _profiles(job_skills: DataFrame, taxonomy: Taxonomy, counters: dict[str, str
     )
 
 
-def _log_odds(profiles: DataFrame, counters: list[str]) -> dict[str, Column]:
-    """For each category that has examples, a profile's log odds of it against no category."""
-    # Damping by the root of the postings keeps one ubiquitous skill from defining its category.
-    damped = F.array(*(F.sum(F.col(name) / F.sqrt("postings")) for name in counters))
-    plain = F.array(*map(F.sum, counters))
-    totals = profiles.groupBy("cat").agg(plain.alias("plain"), damped.alias("damped")).collect()
-    learned = [row for row in totals if row.cat != OTHER]
+def _weights(totals: list[Row]) -> dict[str, list[float]]:
+    """For each category that has examples, how much a companion of each kind speaks for it."""
 
-    def mix(counts) -> np.ndarray:
-        smoothed = np.asarray(counts) + 1.0
+    def mix(counts: list[list[float]]) -> np.ndarray:
+        smoothed = np.sum(counts, axis=0) + 1.0
         return smoothed / smoothed.sum()
 
-    overall = mix(np.sum([row.plain for row in totals], axis=0))
-    odds = {}
-    for row in learned:
-        weights = np.log(mix(row.damped) / overall).tolist()
-        evidence = sum(F.col(name) * weight for name, weight in zip(counters, weights))
-        # Before any evidence, a skill is as likely to have no category as to have one.
-        odds[row.cat] = evidence - float(np.log(len(learned)))
-    return odds
+    overall = mix([row.plain for row in totals])
+    return {
+        cat: np.log(mix([row.damped for row in totals if row.cat == cat]) / overall).tolist()
+        for cat in sorted({row.cat for row in totals} - {OTHER})
+    }
+
+
+def _guess(weights: dict[str, list[float]], counters: list[str], strength: Column) -> Column:
+    """A profile's most probable category, were it made of at most ``strength`` companions."""
+    evidence = {
+        cat: sum(map(mul, map(F.col, counters), per_counter))
+        for cat, per_counter in weights.items()
+    }
+    none = most_probable({OTHER: F.lit(0.0)})
+    if not evidence:
+        return none
+    # Before any evidence, a skill is as likely to have no category as to have one.
+    distinctive = F.array_max(F.array(*evidence.values())) > math.log(_MIN_ODDS * len(weights))
+    scale = strength / sum(map(F.col, counters), strength)
+    best = most_probable({cat: value * scale for cat, value in evidence.items()})
+    return F.when(distinctive, best).otherwise(none)
+
+
+def _calibrated_strength(known: DataFrame, totals: list[Row], counters: list[str]) -> int:
+    """The strength with the least squared error of confidence, judging each fold by the others."""
+    guess = F.when(F.lit(False), None)
+    for fold in range(_FOLDS):
+        weights = _weights([row for row in totals if row.fold != fold])
+        guess = guess.when(F.col("fold") == fold, _guess(weights, counters, F.col("strength")))
+    right = (F.col("guess.label") == F.col("cat")).cast("double")
+    errors = (
+        known.withColumn("strength", F.explode(F.lit(list(_STRENGTHS))))
+        .withColumn("guess", evaluated_once(guess))
+        .where(F.col("guess.label") != OTHER)
+        .groupBy("strength")
+        .agg(F.avg((F.col("guess.confidence") - right) ** 2).alias("error"))
+        .collect()
+    )
+    return min(((row.error, row.strength) for row in errors), default=(0, _STRENGTHS[0]))[1]
 
 
 def suggest_categories(
-    job_skills: DataFrame, taxonomy: Taxonomy, min_postings: int = 3, min_confidence: float = 0.8
+    job_skills: DataFrame, taxonomy: Taxonomy, min_postings: int = 3, min_confidence: float = 0.0
 ) -> DataFrame:
-    """Uncategorized skills with their ``suggested_category`` and its posterior ``confidence``."""
-    counters = {name: f"with_{index}" for index, name in enumerate(taxonomy.categories)}
-    profiles = _profiles(job_skills, taxonomy, counters)
-    odds = _log_odds(profiles, [counter for name, counter in counters.items() if name != OTHER])
-    guess = most_probable({**odds, OTHER: F.lit(0.0)})
+    """Uncategorized skills with their ``suggested_category`` and its ``confidence``.
+
+    Where one trade draws on several categories, companions cannot tell those apart and even the
+    best guess has a low confidence. Such guesses are candidates for a person to look at.
+    """
+    names = {name: f"with_{index}" for index, name in enumerate(taxonomy.categories)}
+    counters = [counter for name, counter in names.items() if name != OTHER]
+    fold = F.pmod(F.xxhash64("skill"), F.lit(_FOLDS))
+    profiles = _profiles(job_skills, taxonomy, names).withColumn("fold", fold)
+    # Damping by the root of the postings keeps one ubiquitous skill from defining its category.
+    damped = F.array(*(F.sum(F.col(name) / F.sqrt("postings")) for name in counters))
+    sums = F.array(*map(F.sum, counters)).alias("plain"), damped.alias("damped")
+    totals = profiles.groupBy("cat", "fold").agg(*sums).collect()
+
+    judged, is_other = profiles.where(F.col("postings") >= min_postings), F.col("cat") == OTHER
+    # A long bullet has its category from some word in it, which says little about the bullet.
+    trusted = judged.where(~is_other & taxonomy.in_detail(clean_skill(F.col("skill"))))
+    strength = _calibrated_strength(trusted, totals, counters)
     return (
-        profiles.where((F.col("cat") == OTHER) & (F.col("postings") >= min_postings))
-        .withColumn("guess", evaluated_once(guess))
+        judged.where(is_other)
+        .withColumn("guess", evaluated_once(_guess(_weights(totals), counters, F.lit(strength))))
         .select("skill", "postings", "guess.*")
         .withColumnRenamed("label", "suggested_category")
         .where((F.col("suggested_category") != OTHER) & (F.col("confidence") >= min_confidence))

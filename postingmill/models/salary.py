@@ -1,13 +1,14 @@
 """Estimating yearly pay for postings that state none.
 
 A ridge regression on the logarithm of pay lets every title word, skill, employer and place scale
-the estimate by its own factor.
+the estimate by its own factor. All of them take part: they are hashed into a vector of bounded
+size, and the regression is solved iteratively.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,14 @@ from postingmill.scratch import materialize
 
 _INPUTS = ("title", "company", "location", "skills")
 
-# Few enough features for the regression to be solved exactly in one pass over the postings.
-MAX_FEATURES = 1000
+# The vector has about eight places per training posting, within these powers of two.
+_HASH_BITS = 12, 22
+
+_ITERATIONS = 40
 
 # A factor is pulled towards 1 as if by this many postings on which it had no effect.
 _PRIOR_POSTINGS = 3
 
-# A feature of every posting, so that a vocabulary is never empty and its count is the total.
-_ANY_POSTING = "any"
-
 
 def _features() -> Column:
     """What the model may know about a posting, as distinct tokens."""
@@ -38,7 +38,6 @@ def _features() -> Column:
         return F.coalesce(F.transform(values, lambda value: F.concat(F.lit(tag), value)), F.array())
 
     tokens = F.concat(
-        F.lit([_ANY_POSTING]),
         tagged("title:", F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0)),
         tagged("company:", F.array(fold(F.col("company")))),
         tagged("location:", F.array(fold(F.col("location")))),
@@ -52,25 +51,24 @@ def _features() -> Column:
 class SalaryModel:
     """Predicts yearly pay from ``title``, ``company``, ``location`` and ``skills``."""
 
-    vectorizer: CountVectorizerModel
+    vectorizer: HashingTF
     regression: LinearRegressionModel
 
     @classmethod
     def fit(cls, postings: DataFrame) -> "SalaryModel | None":
         """Learn from postings whose ``avg_salary`` is yearly pay; ``None`` if there are none."""
-        examples = postings.select(_features().alias("tokens"), F.log("avg_salary").alias("label"))
-        counts = dict(
-            examples.select(F.explode_outer("tokens").alias("token"))
-            .groupBy("token")
-            .count()
-            .orderBy(F.desc("count"), "token")
-            .take(MAX_FEATURES)
-        )
-        if not counts:
+        count, deviation = postings.agg(F.count("*"), F.stddev_pop(F.log("avg_salary"))).first()
+        if not count:
             return None
-        vectorizer = CountVectorizerModel.from_vocabulary(list(counts), "tokens", "features")
+        examples = postings.select(_features().alias("tokens"), F.log("avg_salary").alias("label"))
+        bits = min(max(count.bit_length() + 3, _HASH_BITS[0]), _HASH_BITS[1])
+        vectorizer = HashingTF(numFeatures=1 << bits, inputCol="tokens", outputCol="features")
         ridge = LinearRegression(
-            solver="normal", standardization=False, regParam=_PRIOR_POSTINGS / counts[_ANY_POSTING]
+            solver="l-bfgs",
+            maxIter=_ITERATIONS,
+            standardization=False,
+            # Spark divides the penalty by the deviation of the labels.
+            regParam=_PRIOR_POSTINGS * deviation / count,
         )
         return cls(vectorizer, ridge.fit(vectorizer.transform(examples)))
 

@@ -12,7 +12,7 @@ from postingmill.functions.taxonomy import Taxonomy
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
 from postingmill.models.pay_periods import infer_pay_periods
-from postingmill.models.salary import estimate_missing_salaries
+from postingmill.models.salary import SalaryModel, estimate_missing_salaries
 from postingmill.models.segments import job_segments
 from postingmill.models.substitutes import related_skills
 from postingmill.operators.demand import held_skills
@@ -61,6 +61,16 @@ def test_salary_estimate_with_next_to_no_training(known_pay):
     assert found.predicted_salary == (pytest.approx(50_000) if known_pay else None)
 
 
+def test_rare_employer_among_many_moves_its_estimate(spark):
+    columns = "title string, company string, location string, skills array<string>, avg_salary int"
+    usual = [("Clerk", f"firm {n}", None, None, 50_000) for n in range(1200)] * 5
+    rare = ("Clerk", "generous", None, None, 200_000)
+    model = SalaryModel.fit(spark.createDataFrame([*usual, *[rare] * 4], columns))
+    estimates = model.predict(spark.createDataFrame([usual[0], rare], columns))
+    (low,), (high,) = rows_of(estimates, "predicted_salary")
+    assert low < 51_000 and high > 90_000
+
+
 def test_pay_periods_of_held_out_postings_are_recovered(medium):
     held_out = F.xxhash64("job_id") > 0
     truth = annualized(medium.deliveries().where(held_out), keep=["title", "company", "location"])
@@ -158,6 +168,42 @@ def test_skills_get_the_category_of_their_companions_unless_they_go_with_all():
     ]
 
 
+@pytest.mark.parametrize("postings", [50, 5000])
+def test_skill_of_two_trades_stays_doubtful_however_common(postings):
+    roles = [["aws", "azure", "gcp", "terraform"], ["tableau", "excel", "power bi", "qlik"]]
+    held = {f"plain{n}": roles[n % 2] for n in range(4 * postings)}
+    held |= {f"mixed{n}": [*roles[n % 20 < 9], "mixed"] for n in range(postings)}
+    skills = table("job_skills", skill_rows(held))
+    suggestions = suggest_categories(skills, Taxonomy(), min_confidence=0.8)
+    assert rows_of(suggestions, "skill") == [("qlik",), ("terraform",)]
+
+
+def test_variants_of_a_niche_survive_any_amount_of_unrelated_postings():
+    held = {f"niche{n}": [["cobol", "co-bol"][n % 2], "jcl", "cics"] for n in range(20)}
+    held |= {str(n): ["python", "sql"] for n in range(20_000)}
+    related = related_skills(table("job_skills", skill_rows(held)))
+    assert rows_of(related, "skill", "related_skill", "relation") == [
+        ("co-bol", "cobol", "variant"),
+        ("cobol", "co-bol", "variant"),
+    ]
+
+
+def test_only_substitutes_are_offered_and_not_their_companions():
+    chance = random.Random(2)
+
+    def posting(trade: int) -> list[str]:
+        tools = [f"{trade} tool {number}" for number in chance.sample(range(12), 4)]
+        return [*tools, f"{trade} {chance.choice(['this', 'that'])}"]
+
+    held = {str(n): posting(n % 4) for n in range(1200)}
+    related = related_skills(table("job_skills", skill_rows(held)))
+    assert rows_of(related, "skill", "related_skill") == [
+        (f"{trade} {one}", f"{trade} {other}")
+        for trade in range(4)
+        for one, other in [("that", "this"), ("this", "that")]
+    ]
+
+
 def test_made_up_alias_is_related_to_the_skill_it_stands_for(medium):
     renamed = (F.col("skill") == "excel") & (F.xxhash64("job_id") > 0)
     skill = F.when(renamed, "spreadsheets").otherwise(F.col("skill"))

@@ -51,7 +51,7 @@ class Baskets:
         cls, jobs: DataFrame, job_skills: DataFrame, min_jobs: int, min_share: Fraction = Fraction()
     ) -> "Baskets":
         """Prepare for sets that ``min_jobs`` jobs, and ``min_share`` of all, have in full."""
-        rows = real_skill_rows(job_skills)
+        rows = materialize(real_skill_rows(job_skills).distinct(), "held-skills")
         widths = rows.groupBy("job_id").count().join(jobs.select("job_id"), "job_id")
         job_count, wide_jobs = _job_count_and_widest(widths)
         min_jobs = max(min_jobs, math.ceil(job_count * min_share), 1)
@@ -61,7 +61,6 @@ class Baskets:
             job_bit = job_bit.when(F.col("job_id") == job_id, 1 << index)
         rows = rows.withColumn("job_bit", job_bit.otherwise(0))
 
-        # A skill has at least as many rows as jobs, so repeats need not be removed to prune it.
         item = F.shiftleft(F.monotonically_increasing_id(), _MASK_BITS) + F.col("mask")
         vocabulary = materialize(
             rows.groupBy("skill")

@@ -22,11 +22,14 @@ def readvertised(jobs: DataFrame, max_gap_days: int = 30) -> DataFrame:
     vacancies = jobs.dropna(subset=[*texts, "date_posted"]).withColumns(
         {name: F.lower(squeeze_spaces(F.col(name))) for name in texts}
     )
+    order = ["date_posted", "job_id"]
+    # Sampled ranges cut a hot vacancy into even stretches, whatever its days and ids look like.
+    ranged = vacancies.select(*texts, *order, "avg_salary").repartitionByRange(*texts, *order)
     chained = with_previous(
-        vacancies,
+        materialize(ranged.withColumn("part", F.spark_partition_id()), "vacancies"),
         keys=texts,
-        order=["date_posted", "job_id"],
-        stretch=F.struct("date_posted", F.left("job_id", F.lit(1))),
+        order=order,
+        stretch=F.col("part"),
         value=F.struct("job_id", "date_posted", "avg_salary"),
     )
     return chained.select(

@@ -1,7 +1,8 @@
 """Finding for each job another that asks for nearly the same skills.
 
-The search is exact: every job that has a partner gets one. Since one is enough, jobs are mostly
-not compared in pairs at all.
+Since one partner is enough, jobs are mostly not compared in pairs at all. Every reported pair is
+verified. Copies and pairs of short lists are always found; other pairs at the threshold are missed
+once in a thousand times, and closer ones more rarely still.
 
 1. Two similar jobs share a *core*: what is left of either after dropping a few skills. Each job
    lists its cores and is compared with just the smallest job that has the same core, which is
@@ -11,7 +12,8 @@ not compared in pairs at all.
    "Scaling up all pairs similarity search", 2007). For each of those skills a long list is
    compared with one other holder, drawn by lot, which settles large families of near-copies.
 3. Only a job that is still alone, and long enough for a long list to be involved, is compared
-   with all holders of its rarest skills.
+   with all jobs that agree with it in a band of MinHash values. Bands grow longer with the number
+   of jobs, which keeps chance agreements in proportion to that number.
 """
 
 import math
@@ -23,11 +25,16 @@ from pyspark.sql import functions as F
 from postingmill.operators.demand import real_skill_rows
 from postingmill.operators.grouping import attach
 from postingmill.scratch import materialize
+from postingmill.session import fan_out
 
 # A short list may lose this many skills and has at most this many: under 700 cores.
 _MAX_DROPPED = 3
 _MAX_SHORT_SIZE = 16
 
+_MISS_RATE = 0.001
+# Jobs that have nothing to do with each other are taken to be at most this similar.
+_CHANCE_SIMILARITY = 0.2
+
 
 def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """Whether that many shared skills make two jobs of these sizes partners."""
@@ -35,19 +42,6 @@ def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fracti
     return shared * threshold.denominator >= either * threshold.numerator
 
 
-def _without_giant(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Leave out a job that dwarfs all others: it has no partner, and is costly to gather."""
-    widest = rows.groupBy("job_id").count().orderBy(F.desc("count")).take(2)
-    if len(widest) < 2:
-        return rows.limit(0)
-    (giant_id, giant_rows), (_, most_of_others) = widest
-    of_giant = F.col("job_id") == giant_id
-    out_of_reach = most_of_others / threshold
-    if giant_rows > out_of_reach and rows.where(of_giant).distinct().count() > out_of_reach:
-        return rows.where(~of_giant)
-    return rows
-
-
 def _skill_sets(
     jobs: DataFrame, job_skills: DataFrame, threshold: Fraction, min_skills: int
 ) -> DataFrame:
@@ -56,7 +50,6 @@ def _skill_sets(
     These ``tokens`` are hashed and come rarest first. A partner lacks at most ``spare`` of them.
     """
     rows = real_skill_rows(job_skills).select("job_id", F.xxhash64("skill").alias("token"))
-    rows = _without_giant(rows, threshold)
     repeated = rows.groupBy("token").count().where(F.col("count") > 1)
     unique = F.col("count").isNull()
     rarest_first = F.sort_array(F.collect_set(F.when(~unique, F.struct("count", "token"))))["token"]
@@ -110,26 +103,43 @@ def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
-    """A row for each ``token`` that may be a job's rarest in common with a partner."""
-    rarest = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("skipped", "token")
-    return sets.select("*", rarest).withColumn("left_over", F.size("tokens") - F.col("skipped"))
-
-
 def _candidates_by_lot(sets: DataFrame) -> DataFrame:
-    prefixes = _prefixes(sets.where("is_long"))
+    rarest = F.explode(F.slice("tokens", 1, F.col("spare") + 1))
+    prefixes = sets.where("is_long").select("job_id", rarest.alias("token"))
     drawn = F.min_by("job_id", F.xxhash64("job_id", "token")).alias("partner")
     candidates = attach(prefixes, prefixes.groupBy("token").agg(drawn), ["token"])
     return candidates.where(F.col("job_id") != F.col("partner")).select("job_id", "partner")
 
 
-def _candidates_by_prefix(seekers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a long list on at least one side that share one of their rarest skills."""
+def _bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each ``band`` of each job: a hash of several MinHash values of its skills."""
+    length = max(math.ceil(math.log(sets.count() + 1, 1 / _CHANCE_SIMILARITY)), 3)
+    count = math.ceil(-math.log(_MISS_RATE) / threshold**length)
+    unshared = F.array_repeat("job_id", F.col("unique").cast("int"))
+    own = F.transform(unshared, lambda job_id, place: F.xxhash64(job_id, place))
+
+    def least(seed: Column) -> Column:
+        return F.array_min(F.transform("skills", lambda skill: F.xxhash64(skill, "number", seed)))
+
+    band = F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(length)), least)).alias("band")
+    return materialize(
+        fan_out(sets, "job_id")
+        .withColumn("skills", F.concat("tokens", own))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .select("job_id", "size", "is_long", F.size("tokens").alias("shareable"), band),
+        "bands",
+    )
+
+
+def _candidates_by_bands(seekers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs with a long list on at least one side that agree in a band."""
+    bands = _bands(sets, threshold)
     sought = F.when(F.col("is_long"), F.lit([True, False])).otherwise(F.lit([True]))
-    own = _prefixes(seekers).withColumn("is_long", F.explode(sought)).alias("own")
-    most_shared = F.least("own.left_over", "other.left_over")
+    own = bands.join(seekers, "job_id", "left_semi").withColumn("is_long", F.explode(sought))
+    most_shared = F.least("own.shareable", "other.shareable")
     return (
-        own.join(_prefixes(sets).alias("other"), ["token", "is_long"])
+        own.alias("own")
+        .join(bands.alias("other"), ["band", "is_long"])
         .where(F.col("own.job_id") != F.col("other.job_id"))
         .where(_reaches(most_shared, F.col("own.size"), F.col("other.size"), threshold))
         .select("own.job_id", F.col("other.job_id").alias("partner"))
@@ -177,5 +187,5 @@ def similar_jobs(
     settled = materialize(_best_verified(likely, sets, threshold), "partners")
     near_long = sets.where(F.col("size") >= math.ceil((longest_short + 1) * threshold))
     alone = near_long.join(settled, "job_id", "left_anti")
-    remaining = _candidates_by_prefix(alone, near_long, threshold)
+    remaining = _candidates_by_bands(alone, near_long, threshold)
     return settled.union(_best_verified(remaining, near_long, threshold))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from postingmill.operators import similarity
-from postingmill.operators.baskets import frequent_skill_sets, skill_pairs
+from postingmill.operators.baskets import Baskets, frequent_skill_sets, skill_pairs
 from postingmill.operators.centrality import page_rank
 from postingmill.operators.components import connected_components
 from postingmill.operators.matching import company_name_clusters
@@ -97,19 +97,41 @@ def test_exactly_the_jobs_with_a_partner_get_one(threshold):
 
 
 def test_family_of_long_near_copies_is_settled_without_comparing_all_pairs(monkeypatch):
-    search, seeker_counts = similarity._candidates_by_prefix, []
+    search, seeker_counts = similarity._candidates_by_bands, []
 
     def counting_search(seekers, *arguments):
         seeker_counts.append(seekers.count())
         return search(seekers, *arguments)
 
-    monkeypatch.setattr(similarity, "_candidates_by_prefix", counting_search)
+    monkeypatch.setattr(similarity, "_candidates_by_bands", counting_search)
     chance = random.Random(4)
     family = {f"j{number}": set(chance.sample(SKILLS[:100], 90)) for number in range(200)}
     assert similar_jobs(*tables_of(family)).count() == 200
     assert seeker_counts == [0]
 
 
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_long_lists_of_common_skills_give_fewer_candidates_than_jobs(monkeypatch, count):
+    search, candidates = similarity._candidates_by_bands, []
+
+    def counting_search(*arguments):
+        candidates.append(search(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(similarity, "_candidates_by_bands", counting_search)
+    chance = random.Random(5)
+    lists = {f"j{number}": chance.sample(SKILLS[:150], 15) for number in range(count)}
+    lists |= {f"near{n}": [*lists[f"j{n}"][2:], *SKILLS[150:152]] for n in range(100)}
+    found = dict(rows_of(similar_jobs(*tables_of(lists)), "job_id", "similar_job_id"))
+    assert sum(found.get(f"near{n}") == f"j{n}" for n in range(100)) >= 98
+    assert candidates[0].count() < count
+
+
+def test_repeated_rows_do_not_make_a_skill_frequent():
+    held = {f"j{n}": [f"{n} {skill}" for skill in SKILLS] * 5 for n in range(8)}
+    assert Baskets.build(*tables_of(held), min_jobs=5).vocabulary.isEmpty()
+
+
 def test_job_with_many_repeated_rows_keeps_its_twin():
     skills = table("job_skills", skill_rows({"a": SKILLS[:5] * 100, "b": SKILLS[:5]}))
     found = similar_jobs(table("jobs", map(job, "ab")), skills)

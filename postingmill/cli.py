@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from importlib import import_module
 from pathlib import Path
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postingmill import schemas, scratch
 from postingmill.functions import filters
-from postingmill.operators import quality
+from postingmill.functions.taxonomy import Taxonomy
+from postingmill.operators import categories, quality
 from postingmill.operators.named_sql import run_sql
 from postingmill.session import build_session
 from postingmill.sources.database import Database
 from postingmill.sources.landing import LandingZone
 from postingmill.sources.store import PostingStore
 from postingmill.streaming import loader
-from postingmill.workflows import export, ingest, load, upsert
-from postingmill.workflows.dashboard import Dashboard
+from postingmill.workflows import export, ingest, load, repair, upsert
+from postingmill.workflows.dashboard import PANELS, Dashboard
 
 Arguments = argparse.Namespace
 Outcome = DataFrame | dict | None
@@ -61,10 +62,9 @@ def _load_events(spark: SparkSession, args: Arguments) -> Outcome:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Load page files as they arrive."""
+    """Load page files as they arrive or are written again."""
     zone, store = LandingZone(spark, args.zone), PostingStore(spark, args.store)
-    loader.set_aside_empty_pages(zone, store)
-    loader.load_arriving_pages(zone, store, args.poll_interval)
+    loader.load_arriving_pages(zone, store, args.poll_interval, args.batch_pages)
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> Outcome:
@@ -79,14 +79,48 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     PostingStore(spark, args.store).compact()
 
 
-def _dashboard(spark: SparkSession, args: Arguments) -> Outcome:
-    """Publish all dashboard panels for one filter."""
+def _repair(spark: SparkSession, args: Arguments) -> Outcome:
+    """Bring the stored tables back to the loader's rules, setting aside what cannot be mended."""
+    return repair.repair_tables(PostingStore(spark, args.store)).groupBy("status").count()
+
+
+def _job_filter(args: Arguments) -> filters.JobFilter:
     default = filters.JobFilter.as_of(args.today)
     start, end = args.start or default.start, args.end or default.end
-    job_filter = filters.JobFilter(start, end, args.keyword, args.min_salary, args.max_salary)
-    store, dashboard = PostingStore(spark, args.store), Dashboard(spark, args.panels)
-    dashboard.refresh(*store.posted_between(start, end), job_filter)
-    return dashboard.panel("listing_kpis")
+    return filters.JobFilter(start, end, args.keyword, args.min_salary, args.max_salary)
+
+
+def _taxonomy(spark: SparkSession, rules: str | None) -> Taxonomy:
+    if rules is None:
+        return Taxonomy()
+    return Taxonomy.from_table(spark.read.schema(schemas.SKILL_RULES).parquet(rules))
+
+
+def _descriptions(spark: SparkSession, args: Arguments, taxonomy: Taxonomy) -> DataFrame:
+    if args.categories is None:
+        return taxonomy.descriptions(spark)
+    return spark.read.schema(schemas.SKILL_CATEGORIES).parquet(args.categories)
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> Outcome:
+    """Publish all dashboard panels for one filter, and show one of them."""
+    job_filter, taxonomy = _job_filter(args), _taxonomy(spark, args.rules)
+    tables = PostingStore(spark, args.store).posted_between(job_filter.start, job_filter.end)
+    dashboard = Dashboard(spark, args.panels)
+    dashboard.refresh(*tables, job_filter, taxonomy, _descriptions(spark, args, taxonomy))
+    panel = dashboard.panel(args.panel)
+    return panel.orderBy("position") if "position" in panel.columns else panel
+
+
+def _rule_impact(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show how new rules would move skills and postings between categories."""
+    job_filter = _job_filter(args)
+    old, new = _taxonomy(spark, args.old_rules), _taxonomy(spark, args.rules)
+    store = PostingStore(spark, args.store)
+    jobs, job_skills = store.posted_between(job_filter.start, job_filter.end)
+    skills = categories.skills_of(jobs.where(job_filter.condition()), job_skills)
+    moves = categories.rule_impact(skills, old, new, _descriptions(spark, args, new))
+    return moves.orderBy("old_cat", "new_cat")
 
 
 def _check(spark: SparkSession, args: Arguments) -> Outcome:
@@ -131,6 +165,11 @@ def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from None
 
 
+def _duration(text: str) -> timedelta:
+    amount, unit = text.split()
+    return timedelta(**{unit.removesuffix("s") + "s": float(amount)})
+
+
 def _named(convert: Callable[[str], object]) -> Callable[[str], tuple[str, object]]:
     def named_value(argument: str) -> tuple[str, object]:
         name, value = argument.split("=", 1)
@@ -142,6 +181,17 @@ def _named(convert: Callable[[str], object]) -> Callable[[str], tuple[str, objec
     return named_value
 
 
+def _add_report_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--keyword", default=filters.DEFAULT_KEYWORD)
+    sub.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    sub.add_argument("--start", type=date.fromisoformat, help="default: 30 days before today")
+    sub.add_argument("--end", type=date.fromisoformat, help="default: today")
+    sub.add_argument("--min-salary", type=int, default=filters.DEFAULT_MIN_SALARY)
+    sub.add_argument("--max-salary", type=int, default=filters.DEFAULT_MAX_SALARY)
+    sub.add_argument("--rules", help="Parquet table of category rules; default: the built-in ones")
+    sub.add_argument("--categories", help="Parquet table of category descriptions")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="postingmill", description=__doc__)
@@ -170,17 +220,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("load-events", _load_events, "events", "zone", "store")
     sub = command("stream", _stream, "zone", "store")
-    sub.add_argument("--poll-interval", help="such as '1 minute'; without it, catch up and stop")
+    sub.add_argument(
+        "--poll-interval", type=_duration, help="such as '1 minute'; without it, catch up and stop"
+    )
+    sub.add_argument("--batch-pages", type=int, default=loader.BATCH_PAGES)
     command("upsert", _upsert, "deliveries", "store")
     command("compact", _compact, "store")
+    command("repair", _repair, "store")
 
     sub = command("dashboard", _dashboard, "store", "panels")
-    sub.add_argument("--keyword", default=filters.DEFAULT_KEYWORD)
-    sub.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
-    sub.add_argument("--start", type=date.fromisoformat, help="default: 30 days before today")
-    sub.add_argument("--end", type=date.fromisoformat, help="default: today")
-    sub.add_argument("--min-salary", type=int, default=filters.DEFAULT_MIN_SALARY)
-    sub.add_argument("--max-salary", type=int, default=filters.DEFAULT_MAX_SALARY)
+    _add_report_options(sub)
+    sub.add_argument("--panel", choices=PANELS, default="listing_kpis", help="the panel to show")
+
+    sub = command("rule-impact", _rule_impact, "store")
+    _add_report_options(sub)
+    sub.add_argument("--old-rules", help="the rules to compare with; default: the built-in ones")
 
     sub = command("check", _check, "store")
     variant(sub, "--audit", quality.integrity_audit, "count the violations of each rule instead")

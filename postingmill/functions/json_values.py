@@ -39,18 +39,17 @@ def parse_value(text: Column) -> Column:
 
 def parse_object_array(text: Column, element_type: str) -> Column:
     """The elements of a text that is exactly one JSON array of objects, otherwise null."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"arrays":['), text, F.lit(f'],"{_END_MARK}":true}}')),
-        f"arrays array<array<{element_type}>>, {_END_MARK} boolean, corrupt string",
-        _STRICT_JSON,
-    )
+    wrapped = F.concat(F.lit('{"arrays":['), text, F.lit(f'],"{_END_MARK}":true}}'))
+    layout = f"arrays array<array<{element_type}>>, {_END_MARK} boolean, corrupt string"
+    # A text that closes the envelope's array early and opens another would add a member.
+    unopened = F.size(F.json_object_keys(wrapped)) == 2
 
     def only_array(parsed: Column) -> Column:
         elements = F.get(parsed["arrays"], 0)
         intact = parsed["corrupt"].isNull() & parsed[_END_MARK] & (F.size(parsed["arrays"]) == 1)
-        return F.when(intact & F.forall(elements, F.isnotnull), elements)
+        return F.when(intact & F.forall(elements, F.isnotnull) & unopened, elements)
 
-    return let(envelope, only_array)
+    return let(F.from_json(wrapped, layout, _STRICT_JSON), only_array)
 
 
 def json_type(value: Column) -> Column:
@@ -89,12 +88,19 @@ def _one_level_down(member: Column) -> Column:
     return F.coalesce(children, F.array(member))
 
 
+def _descent(found: Column) -> Column:
+    nested = F.exists(found, lambda member: member["value"].try_cast(ANY_OBJECT).isNotNull())
+    return F.struct(found.alias("found"), nested.alias("nested"))
+
+
 def _leaves_below(member: Column) -> Column:
+    def descend(state: Column, _brace: Column) -> Column:
+        below = F.flatten(F.transform(state["found"], _one_level_down))
+        return F.when(state["nested"], let(below, _descent)).otherwise(state)
+
     # An object cannot be nested deeper than its text has opening braces.
     braces = F.regexp_extract_all(F.to_json(member["value"]), F.lit("[{]"), 0)
-    opened = F.aggregate(
-        braces, F.array(member), lambda found, _: F.flatten(F.transform(found, _one_level_down))
-    )
+    opened = F.aggregate(braces, _descent(F.array(member)), descend)["found"]
     return F.when(member["value"].try_cast(ANY_OBJECT).isNull(), F.array(member)).otherwise(opened)
 
 

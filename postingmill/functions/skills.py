@@ -22,6 +22,8 @@ SKILL_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+#./-"
 # Postings rarely list more skills than this.
 USUAL_SKILL_COUNT = 12
 
+SHORT_PHRASE_WORDS = 4
+
 # Words that mark a bullet as a hiring condition or a soft skill.
 STOP_WORDS = (
     "clearance",
@@ -95,7 +97,8 @@ def clean_skill(skill: Column) -> Column:
 
 def is_short_phrase(cleaned: Column) -> Column:
     """Whether a cleaned skill has 2 to 50 characters and at most four words."""
-    return F.length(cleaned).between(2, 50) & (F.substring_index(cleaned, " ", 4) == cleaned)
+    leading_words = F.substring_index(cleaned, " ", SHORT_PHRASE_WORDS)
+    return F.length(cleaned).between(2, 50) & (leading_words == cleaned)
 
 
 def has_stop_word(cleaned: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -5,6 +5,7 @@ Two classifications use them. The *overview* classifies every skill in its sanit
 spellings, so the two can disagree about a skill.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -22,10 +23,6 @@ from postingmill.functions.skills import (
 
 OTHER = "Other"
 
-# Rules become branches of one expression, and a set of categories is held in the bits of a long.
-MAX_RULES = 2000
-MAX_CATEGORIES = 63
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -61,16 +58,10 @@ class Taxonomy:
     rules: tuple[Rule, ...] = DEFAULT_RULES
     stop_words: tuple[str, ...] = STOP_WORDS
 
-    def __post_init__(self) -> None:
-        if len(self.rules) > MAX_RULES or len(self.categories) > MAX_CATEGORIES:
-            raise ValueError(
-                f"a taxonomy holds at most {MAX_RULES} rules in {MAX_CATEGORIES} categories"
-            )
-
     @classmethod
     def from_table(cls, skill_rules: DataFrame) -> "Taxonomy":
-        """Read a ``skill_rules`` table. One that is too long is refused, not fetched."""
-        rows = skill_rules.orderBy("rule_no").limit(MAX_RULES + 1).collect()
+        """Read a ``skill_rules`` table. It is configuration: each rule becomes part of the plan."""
+        rows = sorted(skill_rules.collect(), key=lambda row: row.rule_no)
         return cls(tuple(Rule(row.term, row.category, row.detail_only) for row in rows))
 
     @property
@@ -88,15 +79,26 @@ class Taxonomy:
 
     def overview_category(self, skill: Column) -> Column:
         """The category of a stored skill in the overview; ``OTHER`` for null."""
-        return self._name(self._overview_index(skill))
+        return self._name(self.overview_index(skill))
+
+    def overview_index(self, skill: Column) -> Column:
+        """The place of the overview category among ``categories``."""
+        rules = (rule for rule in self.rules if not rule.detail_only)
+        return self._first_match(rules, partial(contains_when_sanitized, skill))
 
-    def overview_bit(self, skill: Column) -> Column:
-        """The overview category as one bit, so that ``bit_or`` aggregates a set of them."""
-        return F.call_function("shiftleft", F.lit(1).cast("long"), self._overview_index(skill))
+    def category_set(self, index: Column) -> Column:
+        """Aggregate category indexes into a set of bits, held in as many longs as it takes."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), index % 64)
+        words = range(math.ceil(len(self.categories) / 64))
+        in_word = (F.when(F.shiftright(index, 6) == word, bit).otherwise(0) for word in words)
+        return F.array(*map(F.bit_or, in_word))
 
     def categories_in(self, bits: Column) -> Column:
-        """The names in a set of categories that was built from ``overview_bit``."""
-        return F.filter(F.lit(self.categories), lambda _, index: F.bit_get(bits, index) == 1)
+        """The names in a ``category_set``."""
+        return F.filter(
+            F.lit(self.categories),
+            lambda _, index: F.bit_get(bits[F.shiftright(index, 6)], index % 64) == 1,
+        )
 
     def in_detail(self, cleaned: Column) -> Column:
         """Whether a cleaned skill is short and real enough to be listed in the detail."""
@@ -106,16 +108,12 @@ class Taxonomy:
         """The category of a cleaned skill under all rules."""
         return self._name(self._first_match(self.rules, cleaned.contains))
 
-    def _overview_index(self, skill: Column) -> Column:
-        rules = (rule for rule in self.rules if not rule.detail_only)
-        return self._first_match(rules, partial(contains_when_sanitized, skill))
-
     def _first_match(self, rules: Iterable[Rule], matches: Callable[[str], Column]) -> Column:
-        index_of = self.categories.index
-        choice = F.when(F.lit(False), index_of(OTHER))
+        index_of = {category: index for index, category in enumerate(self.categories)}
+        choice = F.when(F.lit(False), index_of[OTHER])
         for rule in rules:
-            choice = choice.when(matches(rule.term), index_of(rule.category))
-        return choice.otherwise(index_of(OTHER))
+            choice = choice.when(matches(rule.term), index_of[rule.category])
+        return choice.otherwise(index_of[OTHER])
 
     def _name(self, index: Column) -> Column:
         return F.get(F.lit(self.categories), index)

@@ -8,6 +8,7 @@ from postingmill.functions.skills import NO_SKILLS, SKILL_ALPHABET, clean_skill
 from postingmill.functions.taxonomy import OTHER, Taxonomy
 from postingmill.functions.text import digest
 from postingmill.operators.grouping import numbered
+from postingmill.scratch import materialize
 
 
 def skills_of(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -21,8 +22,9 @@ def category_sets(job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     Skills are classified and folded where they are read, so no skill text is shuffled and
     distinct jobs can afterwards be counted by counting rows.
     """
-    classified = job_skills.withColumn("bit", evaluated_once(taxonomy.overview_bit(F.col("skill"))))
-    return classified.groupBy("job_id").agg(F.bit_or("bit").alias("category_bits"))
+    index = evaluated_once(taxonomy.overview_index(F.col("skill")))
+    bits = taxonomy.category_set(F.col("index")).alias("category_bits")
+    return job_skills.withColumn("index", index).groupBy("job_id").agg(bits)
 
 
 def count_per_category(job_sets: DataFrame, taxonomy: Taxonomy, *keys: str) -> DataFrame:
@@ -90,6 +92,15 @@ def breakdown(mentions: DataFrame) -> DataFrame:
     return numbered(per_category, F.desc("postings"), F.desc("occurrences"), "cat")
 
 
+def breakdown_and_overview(
+    jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy
+) -> tuple[DataFrame, DataFrame]:
+    """Both views of the jobs' skills, from a single scan of ``job_skills``."""
+    skills = materialize(skills_of(jobs, job_skills), "matching-skills")
+    counts = count_per_category(category_sets(skills, taxonomy), taxonomy)
+    return breakdown(detail_mentions(skills, taxonomy)), numbered(counts, F.desc("c"), "cat")
+
+
 def align_to_overview(breakdown_rows: DataFrame, overview_rows: DataFrame) -> DataFrame:
     """The breakdown with exactly the overview's categories and positions.
 
@@ -151,6 +162,31 @@ def classify_skills(job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
+def rule_impact(
+    job_skills: DataFrame, old: Taxonomy, new: Taxonomy, skill_categories: DataFrame
+) -> DataFrame:
+    """How many skills, postings and skill rows go from each ``old_cat`` to each ``new_cat``.
+
+    The description is that of the new category.
+    """
+    skill = F.col("skill")
+    move = F.struct(
+        old.overview_category(skill).alias("old_cat"), new.overview_category(skill).alias("new_cat")
+    )
+    return (
+        job_skills.select("job_id", "skill", evaluated_once(move).alias("move"))
+        .select("move.*", "job_id", digest(skill).alias("digest"))
+        .groupBy("old_cat", "new_cat")
+        .agg(
+            F.count_distinct("digest").alias("skills"),
+            F.count_distinct("job_id").alias("postings"),
+            F.count("*").alias("occurrences"),
+        )
+        .join(skill_categories, F.col("new_cat") == F.col("category"), "left")
+        .select("old_cat", "new_cat", "description", "skills", "postings", "occurrences")
+    )
+
+
 def weekly_share(jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each category's share of a week's jobs, beside its share in the week just before.
 

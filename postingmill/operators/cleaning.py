@@ -11,6 +11,7 @@ from postingmill.functions.dates import leading_date
 from postingmill.functions.json_values import parse_value
 from postingmill.functions.salary import midpoint
 from postingmill.functions.skills import NO_SKILLS, extract_skills, qualifications_of
+from postingmill.session import prepared
 
 # The stored name of each feed field that is kept as it is.
 STORED_NAMES = {
@@ -28,6 +29,7 @@ DELIVERED_FIELDS = (*RAW_FIELDS[:-1], "job_highlights")
 
 def raw_postings(deliveries: DataFrame) -> DataFrame:
     """Deliveries as raw postings. Malformed highlights give null qualifications."""
+    prepared(deliveries.sparkSession)
     qualifications = qualifications_of(parse_value(F.col("job_highlights")))
     return deliveries.withColumn("qualifications", qualifications).drop("job_highlights")
 

@@ -1,7 +1,7 @@
 """Exploring the fields of landed records, whatever they are."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from postingmill.functions.json_values import ANY_OBJECT, is_filled, json_type,
 from postingmill.operators.pages import explode_records, only_pages, postings_of
 from postingmill.scratch import materialize
 
-# A feed that uses data as member names has no sensible wide form.
-MAX_WIDE_COLUMNS = 5000
+COLUMNS_PER_GROUP = 500
 
 _LINEAGE = ("object_key", "pos")
 
@@ -49,20 +48,18 @@ def _column_type(variant_types: Sequence[str]) -> str:
     return next(fitting, "variant")
 
 
-def _discover_columns(records: DataFrame) -> dict[str, str]:
-    """The column type of every dotted field that any record has."""
+def _discover_columns(flat: DataFrame) -> Iterator[tuple[str, str]]:
+    """The path and column type of every field that any record has, a partition at a time."""
     variant_type = F.substring_index(F.substring(F.schema_of_variant("value"), 1, 7), "<", 1)
     found = (
-        records.select(F.inline(leaves(F.col("record"))))
-        .select("key", F.when(is_filled(F.col("value")), variant_type).alias("type"))
+        flat.select(F.explode("fields"))
+        .select("key", variant_type.alias("type"))
         .distinct()
         .groupBy("key")
         .agg(F.collect_list("type"))
-        .take(MAX_WIDE_COLUMNS + 1)
+        .orderBy(F.lower("key"), "key")
     )
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} fields; use field_census to see them")
-    return {path: _column_type(types) for path, types in sorted(found)}
+    return ((path, _column_type(types)) for path, types in found.toLocalIterator())
 
 
 def _column_names(paths: Iterable[str]) -> Iterator[str]:
@@ -76,41 +73,33 @@ def _column_names(paths: Iterable[str]) -> Iterator[str]:
 
 
 def flatten(objects: DataFrame) -> DataFrame:
-    """One row per record, with a column for every dotted field that any record has.
-
-    A field whose values agree in type gets that type; arrays and fields whose type varies are
-    kept as variants. Each column's metadata holds its exact ``path``.
-    """
+    """One row per record with ``fields``, a map from each dotted path to its value or null."""
     fields = F.transform_values(
         F.map_from_entries(leaves(F.col("record"))),
         lambda _, value: F.when(is_filled(value), value),
     )
-    records = _records(objects)
-    types = _discover_columns(records)
-    columns = (
-        F.col("fields")[path].cast(types[path]).alias(name, metadata={"path": path})
-        for path, name in zip(types, _column_names(types))
-    )
-    return records.withColumn("fields", fields).select(*_LINEAGE, *columns)
+    return materialize(_records(objects).select(*_LINEAGE, fields.alias("fields")), "flat-records")
 
 
-def _columns_by_path(wide: DataFrame) -> dict[str, Column]:
-    return {
-        column.metadata["path"]: F.col("`" + column.name.replace("`", "``") + "`")
-        for column in wide.schema
-        if "path" in column.metadata
-    }
+def wide_table(flat: DataFrame, columns_per_group: int = COLUMNS_PER_GROUP) -> Iterator[DataFrame]:
+    """Flattened records with a column for every path, as groups of columns.
 
-
-def field_value(wide: DataFrame, path: str) -> Column:
-    """A field of a flattened table as a variant; null if no record had the field."""
-    return _columns_by_path(wide).get(path, F.lit(None)).cast("variant")
+    Each group has every record, under (object_key, pos); most feeds need only one. A field whose
+    values agree in type gets that type; arrays and fields whose type varies are kept as variants.
+    Each column's metadata holds its exact ``path``.
+    """
+    for group in map(dict, batched(_discover_columns(flat), columns_per_group)):
+        columns = (
+            F.col("fields")[path].cast(group[path]).alias(name, metadata={"path": path})
+            for path, name in zip(group, _column_names(group))
+        )
+        yield flat.select(*_LINEAGE, *columns)
 
 
-def filled_fields(wide: DataFrame) -> Column:
-    """The sorted paths that have a value in a row of a flattened table, joined by commas."""
-    columns = _columns_by_path(wide)
-    return F.concat_ws(",", *(F.when(columns[path].isNotNull(), path) for path in sorted(columns)))
+def filled_fields(fields: Column) -> Column:
+    """The sorted paths that have a value in a flattened record, joined by commas."""
+    filled = F.map_filter(fields, lambda _, value: value.isNotNull())
+    return F.array_join(F.sort_array(F.map_keys(filled)), ",")
 
 
 def schema_drift(objects: DataFrame) -> DataFrame:

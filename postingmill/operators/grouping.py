@@ -55,6 +55,16 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
 
 
+def without_keys(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a much larger table lacks.
+
+    The stored keys are first narrowed to those of the batch. While the batch is small enough to
+    be broadcast, they are then scanned but not shuffled.
+    """
+    known = stored.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(known, key, "left_anti").select(*batch.columns)
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

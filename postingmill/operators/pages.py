@@ -13,6 +13,7 @@ from postingmill.functions.object_keys import RAW_FOLDER, key_date, key_folder,
 from postingmill.functions.skills import qualifications_of
 from postingmill.operators.grouping import first_per_key, with_previous
 from postingmill.scratch import materialize
+from postingmill.session import prepared
 
 # The order in which the feed served the records of pages.
 PAGE_ORDER = ("ingest_date", "page", "pos")
@@ -36,6 +37,7 @@ def explode_records(objects: DataFrame, record_type: str) -> DataFrame:
     An object without records keeps one row with a null ``pos``, so that every object can be
     accounted for. Only an unreadable object keeps its ``body``.
     """
+    prepared(objects.sparkSession)
     readable = F.col("records").isNotNull()
     return objects.withColumn("records", parse_object_array(F.col("body"), record_type)).select(
         *(name for name in objects.columns if name != "body"),
@@ -73,8 +75,15 @@ def _is_in_latest_folder(objects: DataFrame) -> Column:
 
 
 def in_latest_folder(objects: DataFrame) -> DataFrame:
-    """The objects in the raw folder whose name is greatest, whatever their own names."""
-    return objects.where(_is_in_latest_folder(objects))
+    """The objects in the raw folder whose name is greatest, whatever their own names.
+
+    The name is looked up first, so that the filter reaches the scan as a literal prefix.
+    """
+    key = F.col("object_key")
+    (latest,) = objects.agg(F.max(key_folder(key))).first()
+    if latest is None:
+        return objects.limit(0)
+    return objects.where(key.startswith(f"{RAW_FOLDER}/{latest}/"))
 
 
 def manifest(listing: DataFrame) -> DataFrame:

@@ -123,13 +123,9 @@ def category_report(
 ) -> DataFrame:
     """The breakdown in the order of the overview, with a description of each category."""
     data = Dataset(spark, data_dir)
-    matching, taxonomy = reports.matching_jobs(data.jobs(), job_filter), data.taxonomy()
-    skills = categories.skills_of(matching, data.job_skills())
-    return categories.category_report(
-        categories.breakdown(categories.detail_mentions(skills, taxonomy)),
-        categories.overview(matching, data.job_skills(), taxonomy),
-        data.skill_categories(),
-    )
+    matching = reports.matching_jobs(data.jobs(), job_filter)
+    views = categories.breakdown_and_overview(matching, data.job_skills(), data.taxonomy())
+    return categories.category_report(*views, data.skill_categories())
 
 
 def dashboard_refresh(

@@ -73,14 +73,16 @@ def read_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all records as one wide table, and show what each fills and says of its employer."""
-    wide = materialize(fields.flatten(_objects_to_parse(spark, data_dir)), "wide-records")
-    stars = fields.field_value(wide, "employer_profile.rating.stars")
-    return wide.select(
+    flat = fields.flatten(_objects_to_parse(spark, data_dir))
+    for columns in fields.wide_table(flat):
+        materialize(columns, "wide-records")
+    values = F.col("fields")
+    return flat.select(
         "object_key",
         "pos",
-        fields.filled_fields(wide).alias("filled_fields"),
-        string_value(fields.field_value(wide, "employer_profile.size_band")).alias("size_band"),
-        number_value(stars, "double").alias("stars"),
+        fields.filled_fields(values).alias("filled_fields"),
+        string_value(values["employer_profile.size_band"]).alias("size_band"),
+        number_value(values["employer_profile.rating.stars"], "double").alias("stars"),
     )
 
 

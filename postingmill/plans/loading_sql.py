@@ -12,6 +12,7 @@ from postingmill.plans.common_sql import (
     added_by_load,
     cleaned,
     first_of_each_id,
+    normalized,
 )
 
 CLEAN_POSTINGS = f"""
@@ -121,3 +122,26 @@ EXPORTED_JOBS = f"""
                AS skill_rows
     FROM jobs
 """
+
+REPAIRED_JOBS = f"""
+    WITH lists AS (
+        SELECT job_id, list_sort(list(skill)) AS stored,
+               list_sort(list_distinct(list(nullif({normalized("skill")}, '')))) AS mended
+        FROM job_skills GROUP BY job_id
+    ), repaired AS (
+        SELECT job_id, coalesce(salary_min, salary_max) AS low,
+               coalesce(salary_max, salary_min) AS high,
+               (low::DECIMAL(30, 2) + high) * 0.5 AS middle,
+               CASE WHEN len(mended) > 0 THEN mended ELSE ['nan'] END AS kept,
+               salary_min = low AND salary_max = high AND avg_salary = middle
+                   AND stored IS NOT DISTINCT FROM kept AS same
+        FROM jobs LEFT JOIN lists USING (job_id)
+        WHERE coalesce(salary_min, salary_max) IS NOT NULL
+    )
+    SELECT job_id,
+           CASE WHEN low IS NULL THEN 'quarantined' WHEN same THEN 'unchanged' ELSE 'repaired' END
+               AS status,
+           low::DOUBLE AS salary_min, high::DOUBLE AS salary_max, middle::DOUBLE AS avg_salary,
+           array_to_string(kept, '|') AS skills
+    FROM jobs LEFT JOIN repaired USING (job_id)
+"""

@@ -106,10 +106,10 @@ def align_to_overview(
     spark: SparkSession, data_dir: str, job_filter: JobFilter = REPORT_FILTER
 ) -> DataFrame:
     """The breakdown with exactly the categories and positions of the overview."""
-    return categories.align_to_overview(
-        dashboard.category_breakdown(spark, data_dir, job_filter),
-        dashboard.skill_category_overview(spark, data_dir, job_filter),
-    )
+    data = Dataset(spark, data_dir)
+    matching = matching_jobs(data.jobs(), job_filter)
+    views = categories.breakdown_and_overview(matching, data.job_skills(), data.taxonomy())
+    return categories.align_to_overview(*views)
 
 
 def attach_definitions(

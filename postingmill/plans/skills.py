@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postingmill.models import category_suggestions, segments, substitutes
-from postingmill.operators import baskets, categories, centrality, demand, similarity, sketches
+from postingmill.operators import (
+    baskets,
+    bullets,
+    categories,
+    centrality,
+    demand,
+    similarity,
+    sketches,
+)
 from postingmill.plans.common import REPORT_DATE
 from postingmill.sources.dataset import Dataset
 
@@ -28,6 +36,11 @@ def uncategorized_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.uncategorized_words(data.job_skills(), data.taxonomy())
 
 
+def skills_in_bullets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings ask for each known skill, counting mentions inside long bullets."""
+    return bullets.skills_in_bullets(Dataset(spark, data_dir).job_skills())
+
+
 def skill_demand_shift(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Skills that gain or lose demand: the last 30 days against the 30 before."""
     data = Dataset(spark, data_dir)

@@ -124,3 +124,24 @@ SKILL_CENTRALITY = f"""
     )
     SELECT skill, neighbours, score FROM scores JOIN nodes USING (skill) WHERE iteration = 20
 """
+
+SKILLS_IN_BULLETS = f"""
+    WITH texts AS (
+        SELECT job_id, cleaned, {IS_SHORT_PHRASE} AND NOT {HAS_STOP_WORD} AS short,
+               regexp_replace(' ' || cleaned || ' ', '[.]+ ', ' ', 'g') AS padded
+        FROM (SELECT DISTINCT job_id, {CLEANED_SKILL} AS cleaned FROM job_skills)
+        WHERE job_id IS NOT NULL AND cleaned <> ''
+    ), known AS (
+        SELECT cleaned, padded FROM texts WHERE short AND cleaned <> 'nan'
+        GROUP BY ALL HAVING count(*) >= 5
+    ), found AS (
+        SELECT k.cleaned, job_id, short FROM known k JOIN texts t USING (cleaned)
+        UNION ALL
+        SELECT k.cleaned, job_id, short
+        FROM known k JOIN texts t ON NOT short AND contains(t.padded, k.padded)
+    )
+    SELECT cleaned AS skill, count(DISTINCT job_id) FILTER (short) AS listed,
+           count(DISTINCT job_id) FILTER (NOT short) AS mentioned,
+           count(DISTINCT job_id) AS postings
+    FROM found GROUP BY cleaned
+"""

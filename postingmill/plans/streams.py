@@ -1,5 +1,6 @@
 """The streaming jobs, fed from a dataset in instalments and restarted between them."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from postingmill.functions.dates import time_slot
 from postingmill.functions.filters import JobFilter
 from postingmill.operators.cleaning import DELIVERED_FIELDS
+from postingmill.operators.pages import only_pages
 from postingmill.operators.reports import with_skill_row_counts
 from postingmill.plans.common import REPORT_FILTER, copied_store, temporary_zone, with_doubles
-from postingmill.scratch import new_folder
+from postingmill.scratch import materialize, new_folder
 from postingmill.sources.dataset import Dataset
 from postingmill.streaming import loader, notices, postings
 from postingmill.streaming.replay import INSTALMENTS, replay
-from postingmill.streaming.sinks import AppendedTable, CurrentTable, UpdateLog
+from postingmill.streaming.sinks import AppendedTable, CurrentTable, FilteredTable, UpdateLog
+from postingmill.workflows.ingest import fetch_rounds, land_pages
 
 
 def _in_order_of_arrival(objects: DataFrame) -> Iterator[DataFrame]:
@@ -31,17 +34,42 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pages as their files arrive and return the added jobs with their number of skills."""
     data = Dataset(spark, data_dir)
     store, objects = copied_store(data), data.archived_objects()
+    arrivals = objects.select("object_key", F.col("last_modified").alias("arrival"))
     with temporary_zone(data) as zone:
-        for instalment in _in_order_of_arrival(objects):
+        for instalment in _in_order_of_arrival(only_pages(objects)):
             zone.write(instalment)
-            loader.load_arriving_pages(zone, store, arrival_times=objects)
-        loader.set_aside_empty_pages(zone, store)
+            loader.load_arriving_pages(zone, store, arrivals=arrivals)
 
     added = store.jobs().join(data.jobs(), "job_id", "left_anti")
     counted = with_skill_row_counts(added, store.job_skills())
     return with_doubles(counted).withColumnRenamed("skill_rows", "skill_count")
 
 
+def stream_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and stream every fetch, also over a loaded page; return the added jobs per skill.
+
+    The first fetches of all pages make up a backlog of two batches, and each later fetch is
+    landed while the stream is stopped.
+    """
+    data = Dataset(spark, data_dir)
+    store, deliveries = copied_store(data), data.deliveries()
+    fetches = materialize(fetch_rounds(deliveries), "fetches")
+    sizes = dict(fetches.groupBy("fetch_round").count().collect())
+    batch_pages = math.ceil(sizes.get(1, 0) / 2)
+    with temporary_zone(data) as zone:
+        for number in sorted(sizes):
+            due = fetches.where(F.col("fetch_round") == number)
+            land_pages(deliveries.join(due, ["fetched_at", "page"], "left_semi"), zone)
+            arrivals = due.select("object_key", F.col("fetch_round").alias("arrival"))
+            loader.load_arriving_pages(zone, store, batch_pages=batch_pages, arrivals=arrivals)
+
+    origins = store.staged_postings("job_id string, arrival int, object_key string")
+    added = store.jobs().join(origins, "job_id").join(store.job_skills(), "job_id")
+    return with_doubles(added.withColumnRenamed("arrival", "fetch_round")).select(
+        "job_id", "skill", "fetch_round", "object_key", "title", "avg_salary", "date_posted"
+    )
+
+
 def stream_daily_trend(
     spark: SparkSession, data_dir: str, job_filter: JobFilter = REPORT_FILTER
 ) -> DataFrame:
@@ -70,9 +98,9 @@ def stream_filter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each requested filter and new posting that matches it."""
     data = Dataset(spark, data_dir)
     jobs, filters = data.jobs(), data.report_filters()
-    alerts = AppendedTable(spark, new_folder(spark, "filter-alerts"))
+    alerts = FilteredTable(spark, new_folder(spark, "filter-alerts"))
     replay(
-        lambda stream: alerts.write(postings.filter_alerts(stream, jobs, filters)),
+        lambda stream: postings.send_alerts(stream, jobs, filters, alerts),
         data.deliveries().select(*DELIVERED_FIELDS),
     )
     return alerts.read()

@@ -8,6 +8,7 @@ from postingmill.plans.common_sql import (
     PAGE_POSTINGS,
     PASSES_FILTER,
     PASSES_REQUESTED_FILTER,
+    RAW_DELIVERIES,
     added_by_load,
 )
 
@@ -16,6 +17,19 @@ JOBS_ADDED_BY_ARRIVAL = f"""
     FROM {added_by_load(PAGE_POSTINGS, "last_modified, object_key, pos")}
 """
 
+_LANDED_FETCHES = f"""(
+    SELECT *, 'raw/' || fetched_at::DATE || '/page_' || page || '.json' AS object_key,
+           dense_rank() OVER (PARTITION BY fetched_at::DATE, page ORDER BY fetched_at)::INT
+               AS fetch_round
+    FROM {RAW_DELIVERIES} WHERE page BETWEEN 1 AND 999999999
+)"""
+
+JOBS_ADDED_BY_ALL_FETCHES = f"""
+    SELECT job_id, unnest(stored_skills) AS skill, fetch_round, object_key, title,
+           avg_salary::DOUBLE AS avg_salary, date_posted
+    FROM {added_by_load(_LANDED_FETCHES, "fetch_round, object_key, pos, delivery_id")}
+"""
+
 DELIVERED_DAILY_TREND = f"""
     SELECT date_posted AS d, count(DISTINCT job_id) AS jobs
     FROM {CLEANED_DELIVERIES} WHERE job_id IS NOT NULL AND {PASSES_FILTER} GROUP BY d

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postingmill import schemas
 from postingmill.functions.taxonomy import Taxonomy
-from postingmill.session import empty_table
+from postingmill.session import empty_table, prepared
 from postingmill.sources import files
 
 
@@ -17,6 +17,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepared(self.spark)
+
     def jobs(self) -> DataFrame:
         """The stored postings, one row per ``job_id``."""
         return self._read("jobs", schemas.JOBS)
@@ -50,9 +53,13 @@ class Dataset:
         """The display text of each skill category."""
         return self._read("skill_categories", schemas.SKILL_CATEGORIES)
 
+    def skill_rules(self) -> DataFrame:
+        """The numbered rules that put a skill into a category."""
+        return self._read("skill_rules", schemas.SKILL_RULES)
+
     def taxonomy(self) -> Taxonomy:
         """The dataset's rules for putting skills into categories."""
-        return Taxonomy.from_table(self._read("skill_rules", schemas.SKILL_RULES))
+        return Taxonomy.from_table(self.skill_rules())
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postingmill.sources import files
 
 _PUBLISHED = "_PUBLISHED"
+_POINTER = "_LATEST"
 
 
 class Editions:
@@ -27,9 +28,8 @@ class Editions:
 
     def published(self) -> Iterator[str]:
         """The folders of all published editions, newest first."""
-        for name in reversed(self._names()):
-            if files.exists(self.spark, f"{self.root}/{name}/{_PUBLISHED}"):
-                yield f"{self.root}/{name}"
+        folders = map(self._folder, range(self._last_number(), 0, -1))
+        return (name for name in folders if files.exists(self.spark, f"{name}/{_PUBLISHED}"))
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A Parquet table of the current edition."""
@@ -41,10 +41,19 @@ class Editions:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield a fresh folder, which becomes the current edition if the block succeeds."""
-        number = max(map(int, self._names()), default=0) + 1
-        folder = f"{self.root}/{number:010d}"
-        yield folder
-        files.write_marker(self.spark, f"{folder}/{_PUBLISHED}")
-
-    def _names(self) -> list[str]:
-        return [name for name in files.child_names(self.spark, self.root) if name.isdigit()]
+        number = self._last_number() + 1
+        yield self._folder(number)
+        files.write_marker(self.spark, f"{self._folder(number)}/{_PUBLISHED}")
+        files.write_text(self.spark, f"{self.root}/{_POINTER}", str(number))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/{number:010d}"
+
+    def _last_number(self) -> int:
+        """The highest number in use. The pointer spares a listing, and may be stale or missing."""
+        pointer = files.read_text(self.spark, f"{self.root}/{_POINTER}")
+        names = [pointer] if pointer.isdigit() else files.child_names(self.spark, self.root)
+        number = max(map(int, filter(str.isdigit, names)), default=0)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number

@@ -1,6 +1,7 @@
 """File and folder operations on any file system that Spark is configured for."""
 
 import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,22 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(hadoop_path, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of any that is there."""
+    system, hadoop_path = resolve(spark, path)
+    with closing(system.create(hadoop_path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is absent."""
+    system, hadoop_path = resolve(spark, path)
+    if not system.exists(hadoop_path):
+        return ""
+    with closing(system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not in use yet."""
     system, hadoop_path = resolve(spark, source)

@@ -6,7 +6,6 @@ process. So objects are listed, fetched and written inside tasks, and a listing
 that can be filtered and joined before any object is opened.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -71,17 +70,13 @@ class LandingZone:
         texts = objects.select("object_key", F.coalesce("body", F.lit("")).alias("text"))
         return self._write(texts, as_json_arrays=False)
 
-    def write_arrays(self, elements: DataFrame, order: Sequence[str]) -> int:
-        """Like ``write``, storing the JSON ``text`` of all rows of a key as one ordered array.
+    def write_arrays(self, elements: DataFrame) -> int:
+        """Like ``write``, storing the JSON ``text`` of all rows of a key as one array.
 
-        Elements stream from a sort into the file, so no array is ever held in memory.
+        The rows of a key must follow each other, in order, within one partition. They stream into
+        the file, so no array is ever held in memory.
         """
-        texts = (
-            fan_out(elements, "object_key")
-            .sortWithinPartitions("object_key", *order)
-            .select("object_key", "text")
-        )
-        return self._write(texts, as_json_arrays=True)
+        return self._write(elements.select("object_key", "text"), as_json_arrays=True)
 
     def _write(self, texts: DataFrame, as_json_arrays: bool) -> int:
         writer = partial(object_io.write_objects, self._uri, as_json_arrays)

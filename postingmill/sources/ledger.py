@@ -8,7 +8,7 @@ from postingmill.sources import files
 from postingmill.sources.editions import Editions
 
 _VERSION = ["object_key", "size_bytes", "last_modified"]
-_PROCESSED = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
+VERSIONS = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 _UNREADABLE = "object_key string, body string"
 
 
@@ -22,7 +22,7 @@ class ObjectLedger:
 
     def unprocessed(self, listing: DataFrame) -> DataFrame:
         """The listed objects that are new or were rewritten since they were processed."""
-        return listing.join(self._read(self._processed_folder(), _PROCESSED), _VERSION, "left_anti")
+        return listing.join(self._read(self._processed_folder(), VERSIONS), _VERSION, "left_anti")
 
     def mark_processed(self, listing: DataFrame) -> None:
         """Record that the listed objects have been dealt with."""

@@ -12,6 +12,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,6 +37,28 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # sign, which also keeps every key inside the zone.
 _UNUSABLE_NAME = re.compile(r"%*\.{0,2}")
 
+# A key may also be the folder of another. So the files written here all end in ".json", if need
+# be by this suffix, and a folder that would do so too gets a trailing percent sign.
+_ADDED_SUFFIX = "%.json"
+_FILE_LIKE_NAME = re.compile(r"(?s).*\.json%*")
+
+
+def _file_name(part: str) -> str:
+    natural = part.endswith(".json") and not part.endswith(_ADDED_SUFFIX)
+    return part if natural else part + _ADDED_SUFFIX
+
+
+def _folder_name(part: str) -> str:
+    if _UNUSABLE_NAME.fullmatch(part):
+        return f"%{part}"
+    return f"{part}%" if _FILE_LIKE_NAME.fullmatch(part) else part
+
+
+def _folder_part(name: str) -> str:
+    if _UNUSABLE_NAME.fullmatch(name):
+        return name[1:]
+    return name.removesuffix("%") if _FILE_LIKE_NAME.fullmatch(name) else name
+
 
 class _Zone:
     def __init__(self, root_uri: str):
@@ -43,32 +66,41 @@ class _Zone:
         self.system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
         self.root = root.rstrip("/")
 
-    def path_of(self, key: str) -> str:
-        names = [f"%{part}" if _UNUSABLE_NAME.fullmatch(part) else part for part in key.split("/")]
-        return "/".join([self.root, *names])
+    def path_of(self, key: str, is_folder: bool = False) -> str:
+        *folders, last = key.split("/")
+        name = _folder_name(last) if is_folder else _file_name(last)
+        return "/".join([self.root, *map(_folder_name, folders), name])
 
-    def key_of(self, path: str) -> str:
-        names = path[len(self.root) + 1 :].split("/")
-        return "/".join(name[1:] if _UNUSABLE_NAME.fullmatch(name) else name for name in names)
+    def key_of(self, entry: fs.FileInfo) -> str:
+        *folders, name = entry.path[len(self.root) + 1 :].split("/")
+        last = name.removesuffix(_ADDED_SUFFIX) if entry.is_file else _folder_part(name)
+        return "/".join([*map(_folder_part, folders), last])
 
     def entries(self, folder_key: str, recursive: bool) -> Iterator[dict]:
-        folder = self.path_of(folder_key)
+        folder = self.path_of(folder_key, is_folder=True)
         selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
         for entry in self.system.get_file_info(selector):
             if not entry.is_file:
-                yield {"object_key": self.key_of(entry.path), "is_folder": True}
+                yield {"object_key": self.key_of(entry), "is_folder": True}
             elif not (entry.base_name.startswith(".") and entry.path.endswith(_UNFINISHED)):
                 yield {
-                    "object_key": self.key_of(entry.path),
+                    "object_key": self.key_of(entry),
                     "is_folder": False,
                     "size_bytes": entry.size,
                     "last_modified": entry.mtime_ns // 1000,
                 }
 
     def read(self, key: str) -> bytes | None:
+        """The object as written here, or else as another program wrote it, without the suffix."""
         if "\0" in key:
             return None
         path = self.path_of(key)
+        content = self._read_file(path)
+        if content is None and not key.endswith(".json"):
+            return self._read_file(path.removesuffix(_ADDED_SUFFIX))
+        return content
+
+    def _read_file(self, path: str) -> bytes | None:
         try:
             with self.system.open_input_stream(path, compression=None) as stream:
                 return stream.read()
@@ -123,11 +155,19 @@ def _as_json_array(elements: Iterable[str]) -> Iterator[str]:
     yield "]"
 
 
+def _joined_runs(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each run of equal keys, with its texts joined by commas."""
+    runs = pc.run_end_encode(texts["object_key"])
+    offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, texts["text"]), ",")
+    return pa.record_batch({"object_key": runs.values, "text": joined})
+
+
 def write_objects(root_uri: str, as_json_arrays: bool, texts: Batches) -> Batches:
     """Write one object for each run of rows with the same key, and yield how many there were."""
     zone = _Zone(root_uri)
     written = 0
-    for key, rows in groupby(_rows(texts), itemgetter("object_key")):
+    for key, rows in groupby(_rows(map(_joined_runs, texts)), itemgetter("object_key")):
         pieces = (row["text"] for row in rows)
         zone.write(key, _as_json_array(pieces) if as_json_arrays else pieces)
         written += 1

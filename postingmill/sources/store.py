@@ -4,6 +4,8 @@ Below the store's root::
 
     tables/<edition>/jobs/posted_month=<month>/
     tables/<edition>/job_skills/posted_month=<month>/
+    tables/<edition>/borrowed.json    month folders of earlier editions that are part of this one
+    quarantine/<number>/        the rows that each repair set aside
     loads/<number>/postings/    what each load added, and where it came from
     objects/                    the ledger of processed and of unreadable landed objects
 
@@ -13,10 +15,13 @@ a load that stopped anywhere can be finished from what it staged. There must be
 time.
 """
 
+import json
 import logging
+import posixpath
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +36,12 @@ from postingmill.sources.ledger import ObjectLedger
 log = logging.getLogger(__name__)
 
 _MONTH = "posted_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _FINISHED = "_FINISHED"
+_BORROWED = "borrowed.json"
+
+# The names of a table's month folders, by the name of the edition that holds them.
+MonthFolders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -58,6 +68,10 @@ def _skill_rows(postings: DataFrame) -> DataFrame:
     return skill_rows(_by_month(postings).select("job_id", "skills", _MONTH))
 
 
+def _filed_schema(table: str) -> str:
+    return f"{schemas.STORED_TABLES[table]}, {_MONTH} date"
+
+
 def _append(rows: DataFrame, edition: str, table: str) -> None:
     files.append_parquet(rows, f"{edition}/{table}", partition_by=_MONTH)
 
@@ -69,6 +83,7 @@ class PostingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger = ObjectLedger(spark, f"{self.root}/objects")
+        self.quarantine = Editions(spark, f"{self.root}/quarantine")
         self._tables = Editions(spark, f"{self.root}/tables")
         self._loads = Editions(spark, f"{self.root}/loads")
 
@@ -106,32 +121,37 @@ class PostingStore:
         self.recover()
         self.ledger.forget_processed()
         undated = job_skills.select("job_id", "skill", F.lit(None).cast("date").alias(_MONTH))
-        self._publish(jobs=_job_rows(jobs), job_skills=undated)
+        self._publish({"jobs": _job_rows(jobs), "job_skills": undated})
 
     def replace_postings(self, postings: DataFrame) -> None:
         """Store cleaned postings with unique ids in place of all rows with those ids, at once.
 
-        Parquet cannot change rows, so the other rows are copied into a new edition.
+        Parquet cannot change rows, so the months that hold one of the ids are copied into a new
+        edition without them. That edition borrows all other months where they lie.
         """
         self.recover()
-        jobs, job_skills = (
-            self._read(table).join(postings, "job_id", "left_anti")
-            for table in ("jobs", "job_skills")
-        )
-        self._publish(
-            jobs=jobs.unionByName(_job_rows(postings)),
-            job_skills=job_skills.unionByName(_skill_rows(postings)),
-        )
+        tables, borrowed = {"jobs": _job_rows(postings), "job_skills": _skill_rows(postings)}, {}
+        for table, new_rows in tables.items():
+            held = self._read(table).join(postings, "job_id", "left_semi").select(_MONTH).distinct()
+            touched = {f"{_MONTH}={month or _NO_MONTH}" for (month,) in held.collect()}
+            folders = self._month_folders(table).items()
+            stale = {edition: sorted(touched.intersection(names)) for edition, names in folders}
+            borrowed[table] = {edition: sorted(set(names) - touched) for edition, names in folders}
+            for rows in self._read_months(table, stale):
+                new_rows = new_rows.unionByName(rows.join(postings, "job_id", "left_anti"))
+            tables[table] = new_rows
+        self._publish(tables, borrowed)
 
     def compact(self) -> None:
         """Rewrite both tables in few large files, with every skill row under its job's month.
 
         Frequent small loads leave many small files, and ``replace`` leaves skill rows unfiled.
+        The new edition borrows nothing, so all earlier ones can be expired.
         """
         self.recover()
         jobs = self.jobs()
         dated = self.job_skills().join(jobs.select("job_id", "date_posted"), "job_id", "left")
-        self._publish(jobs=_job_rows(jobs), job_skills=_by_month(dated).drop("date_posted"))
+        self._publish({"jobs": _job_rows(jobs), "job_skills": _by_month(dated).drop("date_posted")})
 
     def stage(self, new_postings: DataFrame) -> StagedLoad:
         """Begin a load by writing down its cleaned postings, whose ids are unique and unstored."""
@@ -179,19 +199,42 @@ class PostingStore:
         files.write_marker(self.spark, f"{unfinished}/{_FINISHED}")
         return True
 
-    def staged_postings(self) -> DataFrame:
-        """The postings that all loads so far have staged, each with the columns of its origin."""
+    def staged_postings(self, schema: str) -> DataFrame:
+        """Some columns, such as those of their origin, of the postings that all loads staged."""
         folders = [f"{load}/postings" for load in self._loads.published()]
-        return self.spark.read.parquet(*folders, mergeSchema=True)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _unfinished_load(self) -> str | None:
         latest = self._loads.current()
         return latest if latest and not files.exists(self.spark, f"{latest}/{_FINISHED}") else None
 
     def _read(self, table: str) -> DataFrame:
-        return self._tables.read(table, f"{schemas.STORED_TABLES[table]}, {_MONTH} date")
-
-    def _publish(self, **tables: DataFrame) -> None:
+        own = self._tables.read(table, _filed_schema(table))
+        return reduce(DataFrame.union, self._read_months(table, self._borrowed(table)), own)
+
+    def _read_months(self, table: str, folders: MonthFolders) -> Iterator[DataFrame]:
+        for edition, names in folders.items():
+            if names:
+                base = f"{self._tables.root}/{edition}/{table}"
+                reader = self.spark.read.schema(_filed_schema(table)).option("basePath", base)
+                yield reader.parquet(*(f"{base}/{name}" for name in names))
+
+    def _borrowed(self, table: str) -> MonthFolders:
+        listed = files.read_text(self.spark, f"{self._tables.current()}/{_BORROWED}")
+        folders = json.loads(listed)[table] if listed else {}
+        return {edition: names for edition, names in folders.items() if names}
+
+    def _month_folders(self, table: str) -> MonthFolders:
+        edition = self._tables.current()
+        names = files.child_names(self.spark, f"{edition}/{table}")
+        own = [name for name in names if name.startswith(_MONTH)]
+        return self._borrowed(table) | {posixpath.basename(edition): own}
+
+    def _publish(
+        self, tables: dict[str, DataFrame], borrowed: dict[str, MonthFolders] | None = None
+    ) -> None:
         with self._tables.publish() as edition:
             writes = (partial(_append, rows, edition, table) for table, rows in tables.items())
             concurrently(self.spark, *writes)
+            if borrowed:
+                files.write_text(self.spark, f"{edition}/{_BORROWED}", json.dumps(borrowed))

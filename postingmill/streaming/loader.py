@@ -1,81 +1,98 @@
-"""Loading pages continuously, as their files arrive.
+"""Loading pages continuously, as their files arrive or are written again.
 
-The stream keeps no state of its own: the ids in ``jobs`` say what has been loaded. A batch that
-is repeated, or a file that is delivered again, therefore adds nothing.
+Spark's file source reads a path only once and keeps all paths in one process. So the stream does
+not watch the zone but a folder of *notices*, each naming one version of a page. They come from a
+parallel listing that is compared with the store's ledger; storage that announces its own writes
+can add to the same folder.
+
+The ledger and the ids in ``jobs`` say what has been loaded. A batch that is repeated, or a page
+that is announced or delivered again, therefore adds nothing.
 """
 
-from urllib.parse import unquote, urlsplit
+import math
+import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postingmill.functions.object_keys import RAW_FOLDER
 from postingmill.operators.pages import only_pages
-from postingmill.scratch import scratch_scope
+from postingmill.scratch import materialize, materialize_counted, scratch_scope
 from postingmill.sources import files
 from postingmill.sources.landing import LandingZone
+from postingmill.sources.ledger import VERSIONS
 from postingmill.sources.store import PostingStore
 from postingmill.streaming.sinks import Sink
-from postingmill.workflows.load import load_parsed, read_objects
+from postingmill.workflows.load import load_listed
 
-ARRIVAL_ORDER = ("last_modified", "object_key", "pos")
+BATCH_PAGES = 100_000
+ARRIVAL_ORDER = ("arrival", "object_key", "pos")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+def notice_folder(store: PostingStore) -> str:
+    """Where the stream of a store looks for Parquet files with the columns of a listing."""
+    return f"{store.root}/notice_stream/notices"
 
-def arriving_pages(zone: LandingZone) -> DataFrame:
-    """The zone's page files as a stream of fetched objects.
 
-    Spark reads each path once and passes over empty files. ``load_landing_zone`` picks up pages
-    that were rewritten, and ``set_aside_empty_pages`` accounts for the empty ones.
-    """
-    root_path = unquote(urlsplit(files.qualified_uri(zone.spark, zone.root)).path).rstrip("/")
-    file_path = F.regexp_replace("path", "^[^:]+:(//[^/]*)?", "")
-    modified = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    arriving = (
-        zone.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .option("pathGlobFilter", "page_*.json")
-        # By default, files a week older than the newest would be ignored.
-        .option("maxFileAge", "36500d")
-        .load(f"{zone.root}/{RAW_FOLDER}/*")
-    )
-    return only_pages(
-        arriving.select(
-            F.substr(file_path, F.lit(len(root_path) + 2)).alias("object_key"),
-            modified.alias("last_modified"),
-            F.lit(True).alias("found"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        )
-    )
+def announce_changed_pages(zone: LandingZone, store: PostingStore) -> None:
+    """Write a notice for every page that is new or was rewritten since it was loaded."""
+    changed = store.ledger.unprocessed(only_pages(zone.listing(RAW_FOLDER)))
+    files.append_parquet(changed.hint("rebalance"), notice_folder(store))
 
 
-def load_arriving_pages(
+def _load_backlog(
+    zone: LandingZone, store: PostingStore, pending: DataFrame, batch_pages: int
+) -> None:
+    """Load pages in order of ``arrival``, about ``batch_pages`` at a time."""
+    with scratch_scope(zone.spark):
+        pending, count = materialize_counted(pending.withColumn("batch", F.lit(0)), "pending-pages")
+        batches = math.ceil(count / batch_pages)
+        if batches > 1:
+            ranged = pending.repartitionByRange(batches, "arrival", "object_key")
+            pending = materialize(ranged.withColumn("batch", F.spark_partition_id()), "backlog")
+        for (batch,) in sorted(pending.select("batch").distinct().collect()):
+            load_listed(zone, store, pending.where(F.col("batch") == batch), ARRIVAL_ORDER)
+
+
+def load_noticed_pages(
     zone: LandingZone,
     store: PostingStore,
-    poll_interval: str | None = None,
-    arrival_times: DataFrame | None = None,
+    batch_pages: int = BATCH_PAGES,
+    arrivals: DataFrame | None = None,
 ) -> None:
-    """Load the pages that arrived since the last run; with a ``poll_interval``, keep doing so.
+    """Run the stream from where it last stopped until no notice is left.
 
-    Within a batch the page written first wins. Copying a zone changes the times of its files;
-    ``arrival_times`` (object_key, last_modified) then supplies the original ones.
+    Of the pages that are waiting, the one written first wins. Copying a zone changes the times of
+    its files; ``arrivals`` (object_key, arrival) then says in which order they came.
     """
 
-    def load_batch(pages: DataFrame, _batch_id: int) -> None:
-        if arrival_times is not None:
-            originals = arrival_times.select("object_key", F.col("last_modified").alias("original"))
-            pages = pages.join(originals, "object_key", "left")
-            pages = pages.withColumn("last_modified", F.coalesce("original", "last_modified"))
-        with scratch_scope(zone.spark):
-            load_parsed(store, read_objects(store, pages), ARRIVAL_ORDER)
+    def load_batch(notices: DataFrame, _batch_id: int) -> None:
+        pending = store.ledger.unprocessed(only_pages(notices).distinct())
+        if arrivals is None:
+            pending = pending.withColumn("arrival", F.col("last_modified"))
+        else:
+            pending = pending.join(arrivals, "object_key", "left")
+        _load_backlog(zone, store, pending, batch_pages)
 
     store.create()
-    writer = arriving_pages(zone).writeStream.foreachBatch(load_batch)
-    Sink(zone.spark, f"{store.root}/page_stream", poll_interval).run(writer)
+    files.make_folder(zone.spark, notice_folder(store))
+    notices = zone.spark.readStream.schema(VERSIONS).parquet(notice_folder(store))
+    sink = Sink(zone.spark, f"{store.root}/notice_stream")
+    sink.run(notices.writeStream.foreachBatch(load_batch))
 
 
-def set_aside_empty_pages(zone: LandingZone, store: PostingStore) -> None:
-    """Record the page files without content, which the stream never shows."""
-    empty = only_pages(zone.listing(RAW_FOLDER)).where(F.col("size_bytes") == 0)
-    store.ledger.set_aside(empty.withColumn("body", F.lit("")))
+def load_arriving_pages(
+    zone: LandingZone,
+    store: PostingStore,
+    poll_interval: timedelta | None = None,
+    batch_pages: int = BATCH_PAGES,
+    arrivals: DataFrame | None = None,
+) -> None:
+    """Load the pages that changed since the last run; with a ``poll_interval``, keep doing so."""
+    while True:
+        announce_changed_pages(zone, store)
+        load_noticed_pages(zone, store, batch_pages, arrivals)
+        if poll_interval is None:
+            return
+        time.sleep(poll_interval.total_seconds())

@@ -12,8 +12,10 @@ from postingmill.functions.filters import JobFilter
 from postingmill.functions.taxonomy import Taxonomy
 from postingmill.operators.cleaning import clean_deliveries, skill_rows
 from postingmill.operators.filter_sets import match_filters
+from postingmill.operators.grouping import without_keys
 from postingmill.operators.reports import matching_jobs
 from postingmill.streaming.repeats import first_occurrences
+from postingmill.streaming.sinks import FilteredTable
 
 SPELL_GAP_HOURS = 72
 
@@ -44,14 +46,14 @@ def category_overview(deliveries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
-def filter_alerts(deliveries: DataFrame, jobs: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each (filter_id, job_id) once, when a posting that is not in ``jobs`` first matches."""
-    return (
-        match_filters(clean_deliveries(_identified(deliveries)), filters)
-        .select("filter_id", "job_id")
-        .transform(first_occurrences)
-        .join(jobs.select("job_id"), "job_id", "left_anti")
-        .select("filter_id", "job_id")
+def send_alerts(
+    deliveries: DataFrame, jobs: DataFrame, filters: DataFrame, alerts: FilteredTable
+) -> None:
+    """Append each (filter_id, job_id) once, when a posting not in ``jobs`` first matches."""
+    matches = match_filters(clean_deliveries(_identified(deliveries)), filters)
+    alerts.write(
+        first_occurrences(matches.select("filter_id", "job_id")),
+        lambda batch: without_keys(batch, jobs, "job_id"),
     )
 
 

@@ -1,11 +1,15 @@
 """Running streams into tables that stay right when a micro-batch is repeated."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from postingmill.scratch import materialize, scratch_scope
 from postingmill.session import fallback_settings, task_count
+from postingmill.sources import files
 from postingmill.sources.editions import Editions
 
 # State that no watermark ever clears belongs on disk and not on the heap.
@@ -82,6 +86,29 @@ class AppendedTable(Sink):
         return self.spark.read.parquet(f"{self.root}/table")
 
 
+class FilteredTable(Sink):
+    """The rows of a stream that pass a test made on each whole batch, each exactly once."""
+
+    def write(self, rows: DataFrame, passing: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what ``passing`` keeps of each batch, which it gets as a table of known size."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            draft, target = f"{self.root}/drafts/{uuid4().hex}", f"{self.root}/table/{batch_id}"
+            with scratch_scope(self.spark):
+                # A repeated batch is computed all the same, since that restores the stream's state.
+                arrived = materialize(batch, "micro-batch")
+                if not files.exists(self.spark, target):
+                    passing(arrived).write.parquet(draft)
+                    files.rename(self.spark, draft, target)
+
+        files.make_folder(self.spark, f"{self.root}/table")
+        self.run(rows.writeStream.foreachBatch(append))
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.spark.read.parquet(f"{self.root}/table", recursiveFileLookup=True)
+
+
 class UpdateLog(AppendedTable):
     """Every value that the groups of a large streaming aggregate have had, at least once.
 

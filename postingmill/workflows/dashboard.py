@@ -44,10 +44,8 @@ def _write_charts(folder: str, jobs: DataFrame, job_filter: JobFilter) -> None:
 def _write_category_panels(
     folder: str, jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy, described: DataFrame
 ) -> None:
-    skills = materialize(categories.skills_of(jobs, job_skills), "matching-skills")
-    overview = categories.overview(jobs, skills, taxonomy)
+    breakdown, overview = categories.breakdown_and_overview(jobs, job_skills, taxonomy)
     overview = _write(folder, "skill_category_overview", overview)
-    breakdown = categories.breakdown(categories.detail_mentions(skills, taxonomy))
     _write(folder, "category_report", categories.category_report(breakdown, overview, described))
 
 

@@ -1,20 +1,45 @@
 """Landing fetched postings, uncleaned, as the page files that the load reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingmill.functions.json_values import parse_value
 from postingmill.functions.object_keys import page_key
 from postingmill.schemas import DELIVERY_COLUMNS
+from postingmill.session import prepared, task_count
 from postingmill.sources.landing import LandingZone
 
 
-def latest_fetches(deliveries: DataFrame) -> DataFrame:
-    """The deliveries of the last fetch of each page on each day."""
-    last_fetch = deliveries.groupBy(F.to_date("fetched_at"), "page").agg(
-        F.max("fetched_at").alias("fetched_at")
+def _object_key() -> Column:
+    return page_key(F.to_date("fetched_at"), F.col("page")).alias("object_key")
+
+
+def fetch_rounds(deliveries: DataFrame) -> DataFrame:
+    """Each fetch with its ``object_key`` and its ``fetch_round``, from 1, under that key."""
+    number = F.row_number().over(Window.partitionBy("object_key").orderBy("fetched_at"))
+    fetches = deliveries.select("fetched_at", "page").distinct()
+    return fetches.select("*", _object_key()).withColumn("fetch_round", number)
+
+
+def page_records(deliveries: DataFrame) -> DataFrame:
+    """The JSON ``text`` of each record of each page's last fetch, grouped by key and in order.
+
+    One shuffle and one sort bring a page together and weed out earlier fetches and repeats.
+    """
+    spark = prepared(deliveries.sparkSession)
+    record = F.struct(*(name for name in deliveries.columns if name not in DELIVERY_COLUMNS))
+    in_page = Window.partitionBy("object_key").orderBy(F.desc("fetched_at"), "pos", "delivery_id")
+    latest = F.col("fetched_at") == F.first("fetched_at").over(in_page)
+    repeated = F.col("delivery_id").eqNullSafe(F.lag("delivery_id").over(in_page))
+    highlights = parse_value(F.col("record.job_highlights"))
+    nested = F.col("record").withField("job_highlights", highlights)
+    return (
+        deliveries.select(_object_key(), *DELIVERY_COLUMNS, record.alias("record"))
+        .repartition(task_count(spark), "object_key")
+        .withColumn("wanted", latest & ~repeated)
+        .where("wanted")
+        .select("object_key", F.to_json(nested, {"ignoreNullFields": "false"}).alias("text"))
     )
-    return deliveries.join(last_fetch, ["fetched_at", "page"], "left_semi")
 
 
 def land_pages(deliveries: DataFrame, zone: LandingZone) -> int:
@@ -23,12 +48,4 @@ def land_pages(deliveries: DataFrame, zone: LandingZone) -> int:
     A record holds every column of the posting, whether or not the load knows it. A page that is
     fetched again on the same day replaces the earlier one, also across runs.
     """
-    record = F.struct(*(name for name in deliveries.columns if name not in DELIVERY_COLUMNS))
-    nested = record.withField("job_highlights", parse_value(F.col("job_highlights")))
-    records = latest_fetches(deliveries).select(
-        page_key(F.to_date("fetched_at"), F.col("page")).alias("object_key"),
-        "pos",
-        "delivery_id",
-        F.to_json(nested, {"ignoreNullFields": "false"}).alias("text"),
-    )
-    return zone.write_arrays(records.distinct(), order=("pos", "delivery_id"))
+    return zone.write_arrays(page_records(deliveries))

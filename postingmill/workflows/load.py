@@ -116,9 +116,10 @@ def load_parsed(store: PostingStore, parsed: ParsedObjects, order: Sequence[str]
     )
 
 
-def _load_listed(
+def load_listed(
     zone: LandingZone, store: PostingStore, listing: DataFrame, order: Sequence[str]
 ) -> LoadReport:
+    """Load those listed objects that are new or rewritten, and record them as processed."""
     with scratch_scope(zone.spark):
         parsed = read_objects(store, zone.fetch(store.ledger.unprocessed(listing)))
         report = load_parsed(store, parsed, order)
@@ -136,19 +137,19 @@ def load_landing_zone(
     bucket's ``inventory``, with the columns of a listing.
     """
     listing = zone.listing(RAW_FOLDER) if inventory is None else inventory
-    return _load_listed(zone, store, pages.only_pages(listing), pages.PAGE_ORDER)
+    return load_listed(zone, store, pages.only_pages(listing), pages.PAGE_ORDER)
 
 
 def load_latest_folder(zone: LandingZone, store: PostingStore) -> LoadReport:
     """Catch up on the newest folder: load all its objects, whatever their names, by key."""
     listing = materialize(zone.listing(RAW_FOLDER), "listing")
-    return _load_listed(zone, store, pages.in_latest_folder(listing), ("object_key", "pos"))
+    return load_listed(zone, store, pages.in_latest_folder(listing), ("object_key", "pos"))
 
 
 def backfill(zone: LandingZone, store: PostingStore) -> LoadReport:
     """Create the tables if they are absent, load the whole zone and verify the keys."""
     report = load_landing_zone(zone, store)
-    verify_keys(store.jobs(), store.job_skills())
+    verify_keys(store.jobs(), store.job_skills(), report.added)
     return report
 
 

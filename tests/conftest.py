@@ -3,7 +3,7 @@ import os
 import pytest
 
 from postingmill import scratch
-from postingmill.session import build_session
+from postingmill.session import REQUIRED_SETTINGS, build_session
 from postingmill.sources.dataset import Dataset
 from postingmill.sources.landing import LandingZone
 from postingmill.sources.store import PostingStore
@@ -26,6 +26,15 @@ def spark():
     scratch.clear(session)
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session as a caller might bring it, without the settings that the library needs."""
+    session = spark.newSession()
+    for name in REQUIRED_SETTINGS:
+        session.conf.set(name, "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

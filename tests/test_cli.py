@@ -16,6 +16,8 @@ def run(spark, tmp_path, capsys):
         tmp_path,
         fetched_postings=[delivery(1, "a", qualifications="sql-aws"), delivery(2, "b", 900)],
         arrival_events=[event(1, july(20), ["raw/2025-07-20/page_1.json"])],
+        skill_rules=[{"rule_no": 1, "term": "sql", "category": "Queries", "detail_only": False}],
+        skill_categories=[{"category": "Queries", "description": "Asking"}],
     )
 
     def run_command(command: str) -> str:
@@ -44,6 +46,16 @@ def test_from_landing_to_reports(run):
     assert "|b|" in run(f"sql --store @/store '{statement}' --number pay=100 --date day=2025-07-15")
 
 
+def test_own_rules_any_panel_and_repair(run):
+    run("load --zone @/zone --store @/store")
+    own = "--rules @/skill_rules.parquet --categories @/skill_categories.parquet"
+    options = f"--store @/store --today 2025-07-30 {own}"
+    panel = run(f"dashboard {options} --panels @/panels --panel category_report")
+    assert "|2|Queries|1|1|Asking|sql(1)|" in panel
+    assert "|Databases|Queries|Asking|1|1|1|" in run(f"rule-impact {options}")
+    assert "|unchanged|2|" in run("repair --store @/store")
+
+
 @pytest.mark.parametrize(
     "command",
     [

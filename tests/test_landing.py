@@ -3,10 +3,9 @@
 import json
 from pathlib import Path
 
-import pytest
-
 from postingmill.operators import fields, pages
 from postingmill.plans.landing import list_raw_files
+from postingmill.session import fallback_settings
 from postingmill.workflows.ingest import land_pages
 from tests.builders import archived, delivery, july, put_file, record, rows_of, table
 
@@ -45,6 +44,13 @@ def test_later_fetch_replaces_the_page_within_and_across_runs(zone):
     assert files_of(zone) == in_two_runs
 
 
+def test_page_that_spans_several_batches_is_one_array(spark, zone):
+    rows = [delivery(n, str(n), pos=n, page=1 + n // 10) for n in range(12)]
+    with fallback_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert land_pages(table("fetched_postings", rows[::-1]), zone) == 2
+    assert [found["job_id"] for found in json.loads(files_of(zone)[PAGE])] == list("0123456789")
+
+
 def test_no_input_gives_no_files_and_an_absent_zone_lists_nothing(zone):
     assert land_pages(table("fetched_postings", []), zone) == 0
     assert not Path(zone.root).exists()
@@ -54,6 +60,7 @@ def test_no_input_gives_no_files_and_an_absent_zone_lists_nothing(zone):
 def test_keys_of_any_shape_survive_and_stay_inside_the_zone(zone, tmp_path):
     keys = ["raw/../../escape", "raw//x", "raw/folder/", "raw/%", "raw/_hidden", "raw/.dot"]
     keys += ["raw/a b%20:*[é].gz", "raw/very/deep/down"]
+    keys += ["raw/very", "raw/2025-07-20", PAGE, f"{PAGE}/below", f"{PAGE}%/b", "raw/very%.json"]
     zone.write(table("raw_pages", [archived(key, f"body of {key}") for key in keys]))
     fetched = zone.fetch(zone.listing("raw"))
     assert rows_of(fetched, "object_key", "body") == sorted((k, f"body of {k}") for k in keys)
@@ -84,6 +91,7 @@ def test_only_one_array_of_objects_is_readable():
     readable = ["[]", ' [\n{"a": 1}\n]\n', "[{}]", '[{"job_id": "a", "job_id": "b"}]']
     unreadable = ["", "null", "{}", "[1]", "[{}, null]", "[{}, []]", '[{}, ""]', "[{}", "[{},]"]
     unreadable += ["[{}] x", "[{}]]", "[{}],[{}]", "[{}][{}]", "[{'a': 1}]", '[{"a": NaN}]']
+    unreadable += ['[{"job_id":"a","job_min_salary":5}]],"errors":[', '[]],"arrays":[[{}]']
     objects = table("raw_pages", [archived(body, body) for body in readable + unreadable])
     verdicts = dict(rows_of(pages.parse_objects(objects), "object_key", "readable"))
     assert verdicts == dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
@@ -123,7 +131,7 @@ def test_wide_table_types_its_columns_and_keeps_varying_values():
         {"id": 1, "pay": 1, "remote": True, "firm": {"name": "x"}, "pos": "first"},
         {"id": 2, "pay": 2.5, "remote": "yes", "tags": [1], "ID": "b"},
     ]
-    wide = fields.flatten(table("raw_pages", [archived(PAGE, records)]))
+    (wide,) = fields.wide_table(fields.flatten(table("raw_pages", [archived(PAGE, records)])))
     assert dict(wide.dtypes) == {
         "object_key": "string",
         "pos": "int",
@@ -138,7 +146,12 @@ def test_wide_table_types_its_columns_and_keeps_varying_values():
     assert [row.remote.toPython() for row in wide.orderBy("pos").collect()] == [True, "yes"]
 
 
-def test_feed_with_too_many_fields_is_refused(monkeypatch):
-    monkeypatch.setattr(fields, "MAX_WIDE_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 fields"):
-        fields.flatten(table("raw_pages", [archived(PAGE, [{"a": 1, "b": 1, "c": 1}])]))
+def test_feed_with_thousands_of_fields_is_flattened_in_groups_of_columns():
+    records = [{"wide": {f"f{n}": {"v": n} for n in range(5000)}}, {"last": "x"}]
+    flat = fields.flatten(table("raw_pages", [archived(PAGE, records)]))
+    groups = list(fields.wide_table(flat))
+    paths = [column.metadata["path"] for group in groups for column in group.schema[2:]]
+    assert sorted(paths) == ["last", *sorted(f"wide.f{n}.v" for n in range(5000))]
+    assert rows_of(groups[-1], "pos", "`wide.f999.v`") == [(0, 999), (1, None)]
+    filled = flat.select("pos", fields.filled_fields(flat["fields"]))
+    assert rows_of(filled) == [(0, ",".join(sorted(paths)[1:])), (1, "last")]

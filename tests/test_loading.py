@@ -7,13 +7,26 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from postingmill.operators.cleaning import raw_postings
+from postingmill.operators.quality import IntegrityError, verify_keys
 from postingmill.schemas import DELIVERY_ORDER
 from postingmill.scratch import materialize
 from postingmill.sources.store import PostingStore
 from postingmill.workflows import load
+from postingmill.workflows.repair import repair_tables
 from postingmill.workflows.summary import DailySummary
 from postingmill.workflows.upsert import upsert_latest
-from tests.builders import delivery, event, job, july, put_file, record, rows_of, skill_rows, table
+from tests.builders import (
+    delivery,
+    event,
+    job,
+    july,
+    money,
+    put_file,
+    record,
+    rows_of,
+    skill_rows,
+    table,
+)
 
 
 class Crash(Exception):
@@ -192,6 +205,59 @@ def test_upsert_replaces_skills_and_can_be_repeated(filled_store):
     assert contents(filled_store) == merged
 
 
+def test_upsert_rewrites_only_the_months_that_hold_its_jobs(store):
+    def posted(job_id: str, month: int, skill: str):
+        day = f"2025-{month:02}-01"
+        return delivery(month, job_id, qualifications=skill, job_posted_at_datetime_utc=day)
+
+    def march_files() -> list[str]:
+        paths = store.jobs().inputFiles() + store.job_skills().inputFiles()
+        return [path for path in paths if "2025-03-01" in path]
+
+    first = [posted("a", 3, "x"), posted("moves", 4, "x"), posted("b", 4, "x")]
+    load.load_deliveries(store, table("fetched_postings", first))
+    before = march_files()
+    for month, skill in [(5, "y"), (4, "z")]:
+        upsert_latest(store, table("fetched_postings", [posted("moves", month, skill)]))
+    assert len(before) == 2 and march_files() == before
+    later = [posted("a", 6, "y"), posted("c", 3, "x")]
+    load.load_deliveries(store, table("fetched_postings", later))
+    months = [(job_id, day.month) for job_id, day in rows_of(store.jobs(), "job_id", "date_posted")]
+    assert months == [("a", 3), ("b", 4), ("c", 3), ("moves", 4)]
+    assert rows_of(store.job_skills()) == [("a", "x"), ("b", "x"), ("c", "x"), ("moves", "z")]
+
+
+def test_verified_load_accepts_imported_repeats_but_not_its_own(zone, filled_store):
+    put_file(zone.root, "raw/2025-07-01/page_1.json", [record("a")])
+    assert load.backfill(zone, filled_store).jobs_inserted == 1
+    with pytest.raises(IntegrityError, match="doubled skill rows: 1"):
+        verify_keys(filled_store.jobs(), filled_store.job_skills(), table("jobs", [job("old")]))
+
+
+def test_repair_mends_or_sets_aside_and_can_be_repeated(store):
+    jobs = [job("sound"), job("one bound", None, salary_max=money(0)), job("messy"), job("bare")]
+    skills = {"sound": ["go"], "one bound": ["nan"], "messy": ["\u2003Go", "go", " ", None]}
+    skills |= {"unpaid": ["R", "R"], None: ["x"], "gone": ["y"]}
+    jobs = table("jobs", [*jobs, job("unpaid", None, avg_salary=money(5))])
+    store.replace(jobs, table("job_skills", skill_rows(skills)))
+    assert dict(rows_of(repair_tables(store))) == {
+        **dict.fromkeys(["one bound", "messy", "bare"], "repaired"),
+        "sound": "unchanged",
+        "unpaid": "quarantined",
+    }
+    assert rows_of(repair_tables(store), "status") == [("unchanged",)] * 4
+    assert contents(store) == (
+        [("bare", 100_000), ("messy", 100_000), ("one bound", 0), ("sound", 100_000)],
+        [("bare", "nan"), ("messy", "go"), ("one bound", "nan"), ("sound", "go")],
+    )
+    assert rows_of(store.quarantine.read("jobs"), "avg_salary", "reason") == [(5, "no salary")]
+    assert rows_of(store.quarantine.read("job_skills")) == [
+        ("gone", "y", "unknown job"),
+        *[("unpaid", "R", "job without salary")] * 2,
+        (None, "x", "no job id"),
+    ]
+
+
 def test_compaction_keeps_every_row_in_one_file_per_month(filled_store):
     for number in range(2):
         load.load_deliveries(filled_store, table("fetched_postings", [delivery(1, str(number))]))

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators.grouping import attach
-from postingmill.plans import dashboard, loading, market, quality, skills
+from postingmill.operators import categories
+from postingmill.operators.grouping import attach, without_keys
+from postingmill.plans import dashboard, load_steps, loading, market, quality, report_steps, skills
 from postingmill.plans.common import REPORT_FILTER
+from postingmill.scratch import materialize
 from postingmill.session import fallback_settings, fan_out, spread
+from postingmill.workflows.ingest import page_records
 from postingmill.workflows.load import load_deliveries
 from tests.builders import delivery, rows_of, table
 
@@ -70,7 +73,37 @@ def test_store_prunes_both_tables_by_month(store):
         assert rows_of(frame, "job_id") == [("july",)]
 
 
-def test_hot_group_is_split_when_its_summary_is_attached(spark):
+@pytest.mark.parametrize("query", [dashboard.category_report, report_steps.align_to_overview])
+def test_category_table_scans_the_skills_once(spark, small_dir, monkeypatch, query):
+    plans = []
+
+    def recording(rows: DataFrame, purpose: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(categories, "materialize", recording)
+    plans.append(plan_of(query(spark, small_dir)))
+    assert "".join(plans).count("job_skills.parquet") == 1
+
+
+def test_latest_folder_reaches_the_scan(spark, small_dir):
+    plan = plan_of(load_steps.latest_partition(spark, small_dir))
+    assert "StringStartsWith(object_key,raw/" in plan
+
+
+def test_landing_shuffles_and_sorts_the_records_once(medium):
+    plan = plan_of(page_records(medium.deliveries()))
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("FileScan")) == (1, 1, 1)
+
+
+def test_small_batch_does_not_shuffle_the_stored_keys(spark):
+    stored = spark.range(10**10).select((F.col("id") * 2).alias("id"))
+    plan = plan_of(without_keys(materialize(spark.range(9), "batch"), stored, "id"))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Project.*\n.*Range", plan)
+
+
+def test_hot_group_is_split_when_its_summary_is_attached(plain_session):
+    spark = plain_session
     rows = spark.range(60_000, numPartitions=8).withColumn(
         "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     )

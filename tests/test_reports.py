@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from postingmill.functions.filters import JobFilter
-from postingmill.functions.taxonomy import MAX_CATEGORIES, Rule, Taxonomy
+from postingmill.functions.taxonomy import Rule, Taxonomy
 from postingmill.operators import categories, filter_sets, quality, reports
 from postingmill.operators.named_sql import run_sql
 from tests.builders import job, rows_of, skill_rows, table
@@ -116,9 +116,27 @@ def test_built_in_rules_equal_those_of_the_dataset(medium):
     assert medium.taxonomy() == Taxonomy()
 
 
-def test_oversized_taxonomy_is_refused():
-    with pytest.raises(ValueError, match="at most"):
-        Taxonomy(tuple(Rule(f"t{n}", f"c{n}") for n in range(MAX_CATEGORIES)))
+def test_any_number_of_rules_and_categories():
+    taxonomy = Taxonomy(tuple(Rule(f"t{n}.", f"c{n % 130}") for n in range(2001)))
+    held = {"a": ["t0.", "t63.", "t64.", "t2000.", "x"], "b": ["t64.", "t194.", "t129."]}
+    found = categories.overview(
+        table("jobs", map(job, held)), table("job_skills", skill_rows(held)), taxonomy
+    )
+    once = dict.fromkeys(["c0", "c50", "c63", "c129", "Other"], 1)
+    assert dict(rows_of(found, "cat", "c")) == {**once, "c64": 2}
+
+
+def test_new_rules_move_skills_between_categories():
+    held = {"a": ["spark sql", "spark sql", "sql", None], "b": ["spark,sql", "Spark sql", "r"]}
+    new = Taxonomy((Rule("spark sql", "Engines"), *Taxonomy().rules))
+    described = table("skill_categories", [{"category": "Engines", "description": "Runs it"}])
+    skills = table("job_skills", skill_rows(held))
+    moves = categories.rule_impact(skills, Taxonomy(), new, described)
+    assert rows_of(moves) == [
+        ("Databases", "Databases", None, 2, 2, 2),
+        ("Databases", "Engines", "Runs it", 2, 2, 3),
+        ("Other", "Other", None, 1, 2, 2),
+    ]
 
 
 def test_skills_that_clean_to_the_same_text_count_twice():

@@ -11,7 +11,8 @@ import pytest
 
 from postingmill.functions.filters import JobFilter
 from postingmill.streaming import loader, notices, postings
-from postingmill.streaming.sinks import AppendedTable, CurrentTable, UpdateLog
+from postingmill.streaming.sinks import AppendedTable, CurrentTable, FilteredTable, UpdateLog
+from postingmill.workflows.ingest import land_pages
 from tests.builders import (
     TABLE_SCHEMAS,
     archived,
@@ -93,12 +94,12 @@ def test_alert_is_never_repeated(spark, tmp_path, inbox):
     stream, send = inbox("fetched_postings")
     setting = {"filter_id": 1, "start_d": FILTER.start, "end_d": FILTER.end, "smin": 0, "smax": 500}
     stored, filters = table("jobs", [job("stored")]), table("report_filters", [setting])
-    alerts = AppendedTable(spark, f"{tmp_path}/out")
+    alerts = FilteredTable(spark, f"{tmp_path}/out")
     send(delivery(1, "a"), delivery(2, "stored"), delivery(3, "b", 900))
-    alerts.write(postings.filter_alerts(stream, stored, filters))
+    postings.send_alerts(stream, stored, filters, alerts)
     forget_last_commit(alerts.root)
     send(delivery(4, "a"), delivery(5, "b", 400))
-    alerts.write(postings.filter_alerts(stream, stored, filters))
+    postings.send_alerts(stream, stored, filters, alerts)
     assert rows_of(alerts.read()) == [(1, "a"), (1, "b")]
 
 
@@ -162,11 +163,10 @@ def test_pages_are_loaded_in_order_of_arrival_and_only_once(zone, store):
     arrive(4, "", july(2))
     loader.load_arriving_pages(zone, store)
 
-    forget_last_commit(f"{store.root}/page_stream")
+    forget_last_commit(f"{store.root}/notice_stream")
     arrive(2, [record("a", 2)], july(4))
     arrive(5, [record("a", 5), record("b", 5, None, ["go"])], datetime(2020, 1, 1))
     loader.load_arriving_pages(zone, store)
-    loader.set_aside_empty_pages(zone, store)
 
     assert rows_of(store.jobs(), "job_id", "avg_salary") == [("a", 2), ("b", 5)]
     assert rows_of(store.job_skills()) == [("a", "nan"), ("b", "go")]
@@ -174,3 +174,25 @@ def test_pages_are_loaded_in_order_of_arrival_and_only_once(zone, store):
         ("raw/2025-07-01/page_3.json", "[{"),
         ("raw/2025-07-01/page_4.json", ""),
     ]
+
+
+def test_page_that_is_fetched_again_is_loaded_again_but_an_unchanged_one_is_not(zone, store):
+    for hour, job_id in [(6, "morning"), (18, "evening")]:
+        fetch = [delivery(hour, job_id, fetched_at=july(20, hour))]
+        land_pages(table("fetched_postings", fetch), zone)
+        loader.load_arriving_pages(zone, store)
+    loader.load_arriving_pages(zone, store)
+    assert rows_of(store.jobs(), "job_id") == [("evening",), ("morning",)]
+    assert len(list(Path(store.root).glob("loads/*/postings"))) == 2
+
+
+@pytest.mark.parametrize("batch_pages, batches", [(2, 3), (6, 1)])
+def test_backlog_gives_the_same_jobs_in_any_number_of_batches(zone, store, batch_pages, batches):
+    for page in range(1, 7):
+        body = [record(str(number), page) for number in (page, page + 1)]
+        path = put_file(zone.root, f"raw/2025-07-01/page_{page}.json", body)
+        os.utime(path, (1000 - page, 1000 - page))
+    loader.load_arriving_pages(zone, store, batch_pages=batch_pages)
+    expected = [(str(number), min(number, 6)) for number in range(1, 8)]
+    assert rows_of(store.jobs(), "job_id", "avg_salary") == expected
+    assert len(list(Path(store.root).glob("loads/*/postings"))) == batches

@@ -40,7 +40,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     ``position`` preserves the order of the mixture, which a later scan would not.
     """
-    return pieces.round_trip(spread(mixing.with_stored_position(docs)), PIECE_MODEL).drop("text")
+    return pieces.round_trip(mixing.with_stored_position(docs), PIECE_MODEL).drop("text")
 
 
 STAGES = [

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postingmill.llm.kernels.arrays import as_lists, as_matrix
 from postingmill.llm.kernels.forest import Forest, nearest
+from postingmill.llm.sampling import random_rows
 from postingmill.llm.tasks import share
-from postingmill.scratch import materialize
+from postingmill.scratch import materialize, materialize_counted
 from postingmill.session import empty_table, task_count
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -70,10 +71,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size).toArrow()
-
-
 def _leaf_lists(rows: DataFrame, forest: Forest, leaves_of: Callable) -> Column:
     """Apply a function from the forest and a matrix of vectors to a matrix of leaves."""
     shared = share(rows.sparkSession, forest)
@@ -100,7 +97,8 @@ def build_index(
     rows = rows.where(F.size("embedding") == commonest["length"])
     deepest = max(settings.sample_rows // _SAMPLE_ROWS_PER_LEAF, 1).bit_length() - 1
     depth = min(math.ceil(math.log2(commonest["count"]) / 2), deepest)
-    sample = _sample(rows, min(_SAMPLE_ROWS_PER_LEAF << depth, settings.sample_rows), settings.seed)
+    size = min(_SAMPLE_ROWS_PER_LEAF << depth, settings.sample_rows)
+    sample = random_rows(rows, "vec_id", commonest["count"], size, settings.seed).toArrow()
     forest = Forest.fit(as_matrix(sample["embedding"]), settings.trees, depth, settings.seed)
     filed = rows.withColumn("leaves", _leaf_lists(rows, forest, Forest.leaves))
     return ForestIndex(forest, materialize(filed, "forest-index"), settings)
@@ -172,11 +170,11 @@ def search(index: ForestIndex, queries: DataFrame, k: int) -> DataFrame:
     """
     settings = index.settings
     queries = usable_vectors(queries).where(F.size("embedding") == index.forest.normals.shape[-1])
-    queries = materialize(queries, "queries")
-    trial = _sample(queries, settings.trial_queries, settings.seed + 1)
-    if not len(trial):
+    queries, count = materialize_counted(queries, "queries")
+    if not count:
         return empty_table(queries.sparkSession, _NEIGHBOURS)
-    budget = leaves_needed(index, trial, k)
+    trial = random_rows(queries, "vec_id", count, settings.trial_queries, settings.seed + 1)
+    budget = leaves_needed(index, trial.toArrow(), k)
 
     def visited(forest: Forest, vectors: np.ndarray) -> list[list[int]]:
         return [list(islice(forest.visit(vector), budget)) for vector in vectors]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postingmill.llm.documents import document_key, text_or_empty
 from postingmill.llm.kernels.classifier import NetworkSettings, WindowClassifier
+from postingmill.llm.sampling import random_rows
 from postingmill.llm.tasks import map_texts, share
 from postingmill.scratch import materialize_observed
 
@@ -23,14 +24,12 @@ class SampleBounds:
     text_bytes: int = 12 << 20
 
 
-def _sample(labelled: DataFrame, label: int, bounds: SampleBounds, seed: int) -> DataFrame:
-    """Random documents of one class, as many as fit the bounds whole."""
-    order = F.xxhash64("doc", F.lit(seed)), F.col("doc")
+def _sample(members: DataFrame, count: int, bounds: SampleBounds, seed: int) -> DataFrame:
+    """Random ones of the ``count`` documents of a class, as many as fit the bounds whole."""
+    fitting = members.where(F.col("size").between(1, bounds.text_bytes))
     return (
-        labelled.where((F.col("label") == label) & F.col("size").between(1, bounds.text_bytes))
-        .orderBy(*order)
-        .limit(bounds.documents)
-        .withColumn("total", F.sum("size").over(Window.orderBy(*order)))
+        random_rows(fitting, "doc", count, bounds.documents, seed)
+        .withColumn("total", F.sum("size").over(Window.orderBy(F.xxhash64("doc"), "doc")))
         .where(F.col("total") <= bounds.text_bytes)
         .select("doc", "label")
     )
@@ -62,7 +61,10 @@ def train(
         toxic=F.count_if(F.col("label") == 1),
         clean=F.count_if(F.col("label") == 0),
     )
-    clean, toxic = (_sample(labelled, label, bounds, settings.seed) for label in (0, 1))
+    clean, toxic = (
+        _sample(labelled.where(F.col("label") == label), counts[name], bounds, settings.seed)
+        for label, name in enumerate(["clean", "toxic"])
+    )
     sample = (
         keyed.join(F.broadcast(clean.union(toxic)), "doc")
         .dropDuplicates(["doc"])

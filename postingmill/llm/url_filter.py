@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postingmill.llm.documents import annotate, with_fields
+from postingmill.llm.sampling import random_rows
 from postingmill.llm.tasks import map_texts
 from postingmill.scratch import materialize, materialize_observed
 from postingmill.session import task_count
@@ -92,7 +93,7 @@ def _lookups(targets: DataFrame, depths: list[int]) -> DataFrame:
 def _in_ranges(entries: DataFrame) -> DataFrame:
     """Sort entries into even ranges, with a copy of a rule in each range that it overlaps."""
     ranges = task_count(entries.sparkSession)
-    sample = entries.select("key").orderBy(F.xxhash64("key")).limit(ranges * _SAMPLES_PER_RANGE)
+    sample = random_rows(entries.select("key"), "key", entries.count(), ranges * _SAMPLES_PER_RANGE)
     keys = sorted(row.key for row in sample.collect())
     bounds = [keys[len(keys) * number // ranges] for number in range(1, ranges) if keys]
 

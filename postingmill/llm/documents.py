@@ -22,8 +22,8 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """A narrow stand-in for a document that sorts by ``doc_id``."""
-    version = F.xxhash64(text_or_empty())
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version"))
+    # With exactly the type that a stored key has, later steps can reuse a join's partitioning.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(DOCUMENT_KEY)
 
 
 def unused_name() -> str:

@@ -21,7 +21,6 @@ from tokenizers.models import Model
 from postingmill.llm.kernels.arrays import as_bytes, as_lists, cut
 from postingmill.llm.kernels.backtracking import Segmenter
 
-REMEMBERED_PRETOKENS = 500_000
 _ID_BYTES = 4
 
 # How SentencePiece writes a space.
@@ -50,6 +49,8 @@ def _packed(ids: Iterable[int]) -> bytes:
 class Encoder(ABC):
     """A tokenizer that is small until it is first used, and then remembers what it has seen."""
 
+    remembered_pretokens = 500_000
+
     def __init__(self, content: bytes):
         self._content = content
         self._known: dict[str, bytes] = {}
@@ -80,9 +81,9 @@ class Encoder(ABC):
 
     def _look_up(self, pretokens: list[str]) -> list[bytes]:
         known, encode = self._known, self._encode_pretoken
-        if len(known) > REMEMBERED_PRETOKENS:
+        if len(known) > self.remembered_pretokens:
             # Common words turn up first, so the latest entries are the ones to forget.
-            for _ in range(len(known) - REMEMBERED_PRETOKENS * 3 // 4):
+            for _ in range(len(known) - self.remembered_pretokens * 3 // 4):
                 known.popitem()
         found = list(map(known.get, pretokens))
         for at in [at for at, ids in enumerate(found) if ids is None]:
@@ -95,6 +96,9 @@ class Encoder(ABC):
 class PieceEncoder(Encoder):
     """A SentencePiece model of the merge type with byte fallback, encoded by backtracking."""
 
+    # Fewer, since the segmenter has tables and a cache of its own.
+    remembered_pretokens = 300_000
+
     def __init__(self, content: bytes):
         super().__init__(content)
         model = sentencepiece_model_pb2.ModelProto.FromString(content)

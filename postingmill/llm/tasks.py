@@ -14,6 +14,10 @@ from postingmill.llm.kernels.arrays import slices
 
 MAX_SHARED_BYTES = 512 << 20
 
+_TEXT_BYTES = 2 << 20
+_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _ByValue:
     """Unpickles as the wrapped object, even where its class is not installed."""
@@ -26,7 +30,12 @@ class _ByValue:
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model. A worker unpacks it once and keeps it, caches included, between tasks."""
+    """Broadcast a model. A worker unpacks it once and keeps it, caches included, between tasks.
+
+    To leave room for that, Arrow batches are kept small unless the session says otherwise.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     wrapped = _ByValue(model)
     if len(wrapped.payload) > MAX_SHARED_BYTES:
         raise ValueError(f"a model of {len(wrapped.payload)} bytes is too large to broadcast")
@@ -47,6 +56,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (compute(texts[part]) for part in slices(texts))
+            yield from (compute(texts[part]) for part in slices(texts, _TEXT_BYTES))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))

@@ -52,7 +52,7 @@ def test_any_text_is_encoded_as_by_the_library(texts):
 
 
 def test_all_pieces_glued_together_while_the_cache_overflows(monkeypatch):
-    monkeypatch.setattr(vocabularies, "REMEMBERED_PRETOKENS", 500)
+    monkeypatch.setattr(ENCODER, "remembered_pretokens", 500)
     ids = random.Random(1).sample(range(len(LIBRARY)), len(LIBRARY))
     for start in range(0, len(ids), 4000):
         text = "".join(LIBRARY.id_to_piece(ids[start : start + 4000])).replace("▁", " ")

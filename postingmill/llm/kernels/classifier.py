@@ -12,7 +12,7 @@ from postingmill.llm.kernels.recurrent import Adam, Weights, forward, initial_we
 from postingmill.llm.kernels.words import Windows, Words
 
 _WINDOWS_AT_ONCE = 512
-_SURVEY_BYTES = 1 << 20
+_TALLY_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Embedding:
         np.add.at(self.vectors, self.keys.get_indexer(keys), steps)
 
 
-def _survey(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[pd.DataFrame]]:
+def _tally(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[pd.DataFrame]]:
     """Choose the texts to learn from, and count per class those with each word and n-gram.
 
     Texts without words are passed over. So are near copies of an earlier text of their class,
@@ -74,7 +74,7 @@ def _survey(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[pd.Da
     """
     chosen, seen = [], set()
     counts = [[pd.Series(index=pd.Index([], np.uint64), dtype=float)] * 2 for _ in range(2)]
-    for part in slices(texts, _SURVEY_BYTES):
+    for part in slices(texts, _TALLY_BYTES):
         words = Words.of(texts[part])
         keys = [[[], []], [[], []]]
         for number, text in enumerate(words.per_text(), part.start):
@@ -110,7 +110,7 @@ class WindowClassifier:
         Each step takes as many texts of one class as of the other; ``prior_logit`` restores the
         classes' true odds afterwards. Unless both classes occur, the prior is all that is known.
         """
-        chosen, counts = _survey(texts, labels)
+        chosen, counts = _tally(texts, labels)
         classes = [chosen[labels[chosen] == label] for label in (0, 1)]
         totals = np.array([len(members) for members in classes])
         random = np.random.default_rng(settings.seed)

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postingmill.llm.documents import unused_name, with_fields
+from postingmill.llm.documents import document_key, unused_name, with_fields
 from postingmill.scratch import materialize
 from postingmill.session import task_count
 
@@ -112,12 +112,13 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
 def _in_streams(docs: DataFrame, sources: list[str], seed: int) -> DataFrame:
     """Pack each row with its ``stream``, its random ``draw``, and the ``lot`` of that draw.
 
-    Stream 0 holds all sources that are not named.
+    Stream 0 holds all sources that are not named. The text, if there is one, enters the draw, so
+    that documents with a common or null id neither crowd one lot nor swap places on a retry.
     """
     named = docs.sparkSession.range(1).select(
         F.posexplode(_constant(sources, "array<string>")).alias("number", "source")
     )
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    draw = F.xxhash64(document_key() if "text" in docs.columns else "doc_id", F.lit(seed))
     lot_bits = (4 * task_count(docs.sparkSession)).bit_length()
     return (
         docs.select(F.struct("*").alias("row"), "doc_id", "source", draw.alias("draw"))
@@ -169,6 +170,7 @@ def _scheduled(
     lacking = lots.groupBy("stream").agg(_quotient(F.sum("count"), block_size).alias("block"))
     end = placed(lacking).agg(F.min(slot)).first()[0] or 0
     schedule = F.struct(
+        F.try_divide(weight, F.lit(period)).alias("share"),
         block,
         _release(block, weight, period).alias("release"),
         _deadline(block, weight, period).alias("deadline"),
@@ -189,11 +191,12 @@ def schedule_sources(
     """Add each row's ``block`` with its ``release``, ``deadline`` and ``slot``, and ``position``.
 
     ``weights`` maps sources to their relative numbers of documents; the key ``None`` stands for all
-    other sources together, the null source included. They are rounded to ``whole_parts``. The
-    mixture ends at the first slot whose source has no full block left. ``position`` counts its
-    rows from 0 and is null for the surplus. Sources without a weight have no slots, and weights of
-    absent sources are ignored. Every row, repeated or with a null id, has a place of its own, and
-    texts play no part. The result does not depend on how the input is partitioned.
+    other sources together, the null source included. They are rounded to ``whole_parts``, and the
+    added ``share`` is the part of all slots that the row's source then gets. The mixture ends at
+    the first slot whose source has no full block left. ``position`` counts its rows from 0 and is
+    null for the surplus. Sources without a weight have no slots, and weights of absent sources are
+    ignored. Every row, repeated or with a null id or text, has a place of its own, whatever its
+    length. The result does not depend on how the input is partitioned.
     """
     return _unpacked(_scheduled(docs, weights, block_size, seed, resolution), F.col("schedule"))
 

@@ -81,3 +81,24 @@ def test_a_written_mixture_remembers_its_order(spark, tmp_path):
     rows = mixing.with_stored_position(spark.read.parquet(f"{tmp_path}/mixture")).collect()
     assert len(rows) == 50 and all(row.position == row.doc_id for row in rows)
     assert mixing.with_stored_position(ordered).first().position is None
+
+
+def test_documents_that_share_an_id_keep_their_places_in_any_input_order(spark):
+    rows = [(None if at % 2 else 7, f"text {at}", "ab"[at % 3 == 0]) for at in range(90)]
+
+    def mixture(ordered: list) -> list[str]:
+        docs = spark.createDataFrame(ordered, "doc_id bigint, text string, source string")
+        return [row.text for row in mixing.mix_sources(docs, {"a": 1, "b": 1}).collect()]
+
+    forwards = mixture(rows)
+    assert len(set(forwards)) == 61 and mixture(rows[::-1]) == forwards
+
+
+def test_each_row_tells_the_share_that_its_source_was_given(spark):
+    docs = sourced(spark, {"a": 6, "b": 6, "unwanted": 1})
+    scheduled = mixing.schedule_sources(docs, {"a": 3, "b": 1, "absent": 4})
+    assert set(scheduled["source", "share"].collect()) == {
+        ("a", 0.75),
+        ("b", 0.25),
+        ("unwanted", None),
+    }

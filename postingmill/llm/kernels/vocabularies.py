@@ -181,6 +181,40 @@ class JsonEncoder(Encoder):
         return library
 
 
+class ByteLevelEncoder(JsonEncoder):
+    """A ``tokenizers`` file that works on raw bytes and ends every token before white space."""
+
+    @staticmethod
+    def fits(content: bytes) -> bool:
+        """Whether a file is of this kind, with special tokens that no cut can fall into."""
+        spec = json.loads(content)
+        splitter = spec["pre_tokenizer"] or {}
+        return (
+            spec["normalizer"] is None
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and all(
+                re.fullmatch(r"\S+", added["content"]) and not added["rstrip"]
+                for added in spec["added_tokens"]
+            )
+        )
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        return cut(texts, self._word_starts)
+
+    @staticmethod
+    def _word_starts(data: np.ndarray) -> np.ndarray:
+        """Mark the spaces and line breaks that surely follow something other than white space.
+
+        That is visible ASCII, or a two-byte character from U+00C0 on.
+        """
+        after_word = np.zeros(len(data), bool)
+        after_word[1:] = (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
+        after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        return after_word & ((data == ord(" ")) | (data == ord("\n")))
+
+
 class WordEncoder(JsonEncoder):
     """A ``tokenizers`` file that lower-cases, drops white space and parts letters from signs."""
 
@@ -236,5 +270,6 @@ def encoder_for(name: str, content: bytes) -> Encoder:
     if name.endswith(".model"):
         return PieceEncoder(content)
     if name.endswith(".json"):
-        return WordEncoder(content) if WordEncoder.fits(content) else JsonEncoder(content)
+        fitting = (kind for kind in (WordEncoder, ByteLevelEncoder) if kind.fits(content))
+        return next(fitting, JsonEncoder)(content)
     raise ValueError(f"expected a .model or .json tokenizer file, not {name}")

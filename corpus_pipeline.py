@@ -2,16 +2,23 @@
 
 Each stage is a function of (spark, docs, data_dir). Its result is written as Parquet and read
 again as the ``docs`` of the next, so a lost executor costs at most part of one stage. All stages
-but the last return the columns that they were given.
+but the last return the columns that they were given. As a job::
+
+    spark-submit corpus_pipeline.py /data/corpus /data/training
 """
 
+import argparse
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill.llm import line_dedup, mixing, pieces, simhash, toxicity
 from postingmill.llm.queries import PIECE_MODEL, read_table, training_labels
-from postingmill.scratch import materialize
-from postingmill.session import spread
+from postingmill.scratch import materialize, scratch_scope
+from postingmill.session import build_session, spread
+from postingmill.sources import files
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,9 +59,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a dataset folder."""
+def _tables(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents, and then what each stage makes of them."""
     docs = read_table(spark, data_dir, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a dataset folder."""
+    *_, (_, encoded) = _tables(spark, data_dir)
+    return encoded
+
+
+def write_corpus(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Write what ``run`` gives to a new folder, and tell how many rows each stage left."""
+    if files.exists(spark, output):
+        raise FileExistsError(output)
+    with scratch_scope(spark):
+        counts = {}
+        for name, docs in _tables(spark, data_dir):
+            counts[name] = docs.count()
+        docs.write.parquet(output)
+    return counts
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    with build_session() as spark:
+        print(json.dumps(write_corpus(spark, args.data, args.output)))
+
+
+if __name__ == "__main__":
+    main()

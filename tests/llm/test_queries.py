@@ -125,3 +125,18 @@ def test_the_pipeline_takes_empty_tables_nulls_and_repeated_rows(spark, tmp_path
     result = corpus_pipeline.run(spark, str(tmp_path)).sort("doc_id")
     expected = [(None, "Other text", "x"), (1, "Some words", "x"), (2, "", None)]
     assert result.select("doc_id", "decoded", "row").collect() == (expected if copies else [])
+
+
+def test_the_written_corpus_comes_with_a_count_per_stage(spark, tmp_path):
+    # The second text repeats the first one's line, and the third has the same shingles.
+    rows = [(1, "One two three"), (2, "One two three"), (3, "ONE  TWO  THREE"), (4, "Other text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.selectExpr("*", "'web' AS source").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    counts = corpus_pipeline.write_corpus(spark, str(tmp_path), f"{tmp_path}/corpus")
+    assert list(counts) == ["documents", *dict(corpus_pipeline.STAGES)]
+    assert list(counts.values()) == [4, 4, 3, 2, 2, 2]
+    written = spark.read.parquet(f"{tmp_path}/corpus")
+    assert sorted(written["doc_id", "decoded"].collect()) == [rows[0], rows[3]]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_corpus(spark, str(tmp_path), f"{tmp_path}/corpus")

@@ -56,16 +56,20 @@ class ForestIndex:
     settings: ForestSettings
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One row of (vec_id, embedding) per id, of those with a finite, non-zero vector.
+def _is_usable() -> Column:
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    non_zero = F.exists("embedding", lambda value: value != 0)
+    return F.col("vec_id").isNotNull() & finite & non_zero
+
+
+def usable_vectors(vectors: DataFrame, length: int) -> DataFrame:
+    """One row of (vec_id, embedding) per id, of those with a finite, non-zero vector of a length.
 
     Null ids, null vectors and vectors with a null component take no part either. Of different
     vectors under one id, the least is used.
     """
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    non_zero = F.exists("embedding", lambda value: value != 0)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & finite & non_zero)
+        vectors.where((F.size("embedding") == length) & _is_usable())
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -89,12 +93,12 @@ def build_index(
 
     A tree has about as many leaves as a leaf has rows, as far as the sample can carry them.
     """
-    rows = materialize(usable_vectors(vectors), "vectors")
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
+    sized = vectors.where(_is_usable()).select("vec_id", F.size("embedding").alias("length"))
+    lengths = sized.distinct().groupBy("length").count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return None
-    rows = rows.where(F.size("embedding") == commonest["length"])
+    rows = usable_vectors(vectors, commonest["length"])
     deepest = max(settings.sample_rows // _SAMPLE_ROWS_PER_LEAF, 1).bit_length() - 1
     depth = min(math.ceil(math.log2(commonest["count"]) / 2), deepest)
     size = min(_SAMPLE_ROWS_PER_LEAF << depth, settings.sample_rows)
@@ -169,7 +173,7 @@ def search(index: ForestIndex, queries: DataFrame, k: int) -> DataFrame:
     length get no rows.
     """
     settings = index.settings
-    queries = usable_vectors(queries).where(F.size("embedding") == index.forest.normals.shape[-1])
+    queries = usable_vectors(queries, index.forest.normals.shape[-1])
     queries, count = materialize_counted(queries, "queries")
     if not count:
         return empty_table(queries.sparkSession, _NEIGHBOURS)

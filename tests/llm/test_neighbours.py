@@ -77,3 +77,10 @@ def test_unusable_and_repeated_rows(spark):
 def test_nothing_to_find(spark, rows, queries):
     vectors, asking = table(spark, np.ones((rows, 2))), table(spark, np.ones((queries, 2)))
     assert nearest_neighbours(vectors, asking, 3).collect() == []
+
+
+def test_a_truncated_copy_does_not_hide_the_whole_vector_of_its_id(spark):
+    rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0]), (3, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), 10)
+    assert sorted(found.collect()) == [(1, 1, 3, 1.0), (1, 2, 2, 5.0)]

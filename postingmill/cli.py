@@ -76,7 +76,11 @@ def _upsert(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the stored tables in few large files per month."""
-    PostingStore(spark, args.store).compact()
+    store = PostingStore(spark, args.store)
+    if args.small_files_only:
+        store.merge_small_files()
+    else:
+        store.compact()
 
 
 def _repair(spark: SparkSession, args: Arguments) -> Outcome:
@@ -225,7 +229,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("--batch-pages", type=int, default=loader.BATCH_PAGES)
     command("upsert", _upsert, "deliveries", "store")
-    command("compact", _compact, "store")
+    sub = command("compact", _compact, "store")
+    sub.add_argument(
+        "--small-files-only", action="store_true", help="leave months with large files as they are"
+    )
     command("repair", _repair, "store")
 
     sub = command("dashboard", _dashboard, "store", "panels")

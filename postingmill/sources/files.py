@@ -32,6 +32,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    system, hadoop_path = resolve(spark, folder)
+    summary = system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, hadoop_path = resolve(spark, folder)

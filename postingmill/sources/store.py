@@ -18,6 +18,7 @@ time.
 import json
 import logging
 import posixpath
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -35,6 +36,8 @@ from postingmill.sources.ledger import ObjectLedger
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 8 << 20
+
 _MONTH = "posted_month"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _FINISHED = "_FINISHED"
@@ -134,9 +137,7 @@ class PostingStore:
         for table, new_rows in tables.items():
             held = self._read(table).join(postings, "job_id", "left_semi").select(_MONTH).distinct()
             touched = {f"{_MONTH}={month or _NO_MONTH}" for (month,) in held.collect()}
-            folders = self._month_folders(table).items()
-            stale = {edition: sorted(touched.intersection(names)) for edition, names in folders}
-            borrowed[table] = {edition: sorted(set(names) - touched) for edition, names in folders}
+            stale, borrowed[table] = self._split_months(table, touched)
             for rows in self._read_months(table, stale):
                 new_rows = new_rows.unionByName(rows.join(postings, "job_id", "left_anti"))
             tables[table] = new_rows
@@ -153,6 +154,23 @@ class PostingStore:
         dated = self.job_skills().join(jobs.select("job_id", "date_posted"), "job_id", "left")
         self._publish({"jobs": _job_rows(jobs), "job_skills": _by_month(dated).drop("date_posted")})
 
+    def merge_small_files(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite just the months that have several files of under ``small_bytes`` on average.
+
+        The new edition borrows all other months, so the cost follows the recent loads and not
+        the size of the tables. If no month needs it, no edition is made.
+        """
+        self.recover()
+        tables, borrowed = {}, {}
+        for table in schemas.STORED_TABLES:
+            fragmented = self._fragmented_months(table, small_bytes)
+            stale, borrowed[table] = self._split_months(table, fragmented)
+            if fragmented:
+                rows = reduce(DataFrame.union, self._read_months(table, stale))
+                tables[table] = rows.hint("rebalance", _MONTH)
+        if tables:
+            self._publish(tables, borrowed)
+
     def stage(self, new_postings: DataFrame) -> StagedLoad:
         """Begin a load by writing down its cleaned postings, whose ids are unique and unstored."""
         if self._unfinished_load():
@@ -230,10 +248,28 @@ class PostingStore:
         own = [name for name in names if name.startswith(_MONTH)]
         return self._borrowed(table) | {posixpath.basename(edition): own}
 
+    def _split_months(self, table: str, months: set[str]) -> tuple[MonthFolders, MonthFolders]:
+        """The folders of some months, and those of all others."""
+        folders = self._month_folders(table).items()
+        chosen = {edition: sorted(months.intersection(names)) for edition, names in folders}
+        return chosen, {edition: sorted(set(names) - months) for edition, names in folders}
+
+    def _fragmented_months(self, table: str, small_bytes: int) -> set[str]:
+        counts, sizes = Counter(), Counter()
+        for edition, names in self._month_folders(table).items():
+            base = f"{self._tables.root}/{edition}/{table}"
+            for name in names:
+                count, size = files.usage(self.spark, f"{base}/{name}")
+                counts[name] += count
+                sizes[name] += size
+        return {name for name in counts if counts[name] > max(sizes[name] / small_bytes, 1)}
+
     def _publish(
         self, tables: dict[str, DataFrame], borrowed: dict[str, MonthFolders] | None = None
     ) -> None:
         with self._tables.publish() as edition:
+            for table in schemas.STORED_TABLES.keys() - tables.keys():
+                files.make_folder(self.spark, f"{edition}/{table}")
             writes = (partial(_append, rows, edition, table) for table, rows in tables.items())
             concurrently(self.spark, *writes)
             if borrowed:

@@ -269,6 +269,31 @@ def test_compaction_keeps_every_row_in_one_file_per_month(filled_store):
     assert rows_of(of_another_month) == [(None, "x")]
 
 
+def test_merging_small_files_rewrites_only_the_fragmented_months(store):
+    jobs = [job("january", date_posted=date(2025, 1, 5)), job("july")]
+    skills_in_one_file = table("job_skills", skill_rows({"january": ["go", "go"]})).coalesce(1)
+    store.replace(table("jobs", jobs), skills_in_one_file)
+    load.load_deliveries(store, table("fetched_postings", [delivery(1, "new")]))
+
+    def stored_files() -> set[str]:
+        return {*store.jobs().inputFiles(), *store.job_skills().inputFiles()}
+
+    rows, before = contents(store), stored_files()
+    store.merge_small_files(small_bytes=10)
+    assert stored_files() == before
+
+    store.merge_small_files()
+    after = stored_files()
+    assert contents(store) == rows
+    assert (len(before - after), len(after - before)) == (2, 1)
+    assert all("/jobs/posted_month=2025-07-01/" in name for name in before ^ after)
+    store.merge_small_files()
+    assert stored_files() == after
+
+    assert load.load_deliveries(store, table("fetched_postings", [delivery(2, "later")])).job_count
+    assert len(contents(store)[1]) == len(rows[1]) + 1
+
+
 def test_crashed_upsert_changes_neither_table(filled_store, crash):
     before = contents(filled_store)
     crash("job_skills", after=False)

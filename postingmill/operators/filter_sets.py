@@ -14,10 +14,11 @@ from postingmill.operators.grouping import top_per_group
 from postingmill.operators.reports import bin_measures, newest_first
 
 PRECOMPUTED_LISTING_LENGTH = 500
+MONTH_LANES = 32
 
 
-def _filters_by_month(filters: DataFrame) -> DataFrame:
-    """One row per filter and month of its date range, with its keyword prepared for matching.
+def _filters_by_month(filters: DataFrame, lanes: int) -> DataFrame:
+    """One row per filter, month of its date range and lane, with its keyword prepared for matching.
 
     ``needle`` is the keyword's literal text up to the first wildcard.
     """
@@ -26,7 +27,7 @@ def _filters_by_month(filters: DataFrame) -> DataFrame:
     months = F.sequence(
         F.trunc("start_d", "month"), F.trunc("end_d", "month"), F.expr("INTERVAL 1 MONTH")
     )
-    return filters.where(F.col("start_d") <= F.col("end_d")).select(
+    by_month = filters.where(F.col("start_d") <= F.col("end_d")).select(
         "filter_id",
         "start_d",
         "end_d",
@@ -37,6 +38,7 @@ def _filters_by_month(filters: DataFrame) -> DataFrame:
         F.when(literal_start != keyword, keyword_pattern(keyword)).alias("pattern"),
         F.explode(months).alias("month"),
     )
+    return by_month.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
 
 def _holds_keyword(lowered: Column) -> Column:
@@ -45,22 +47,24 @@ def _holds_keyword(lowered: Column) -> Column:
     return lowered.contains(F.col("needle")) & (pattern.isNull() | F.like(lowered, pattern))
 
 
-def match_filters(jobs: DataFrame, filters: DataFrame) -> DataFrame:
+def match_filters(jobs: DataFrame, filters: DataFrame, lanes: int = MONTH_LANES) -> DataFrame:
     """One row per job and filter that it passes. ``jobs`` may be a stream.
 
     Adds ``filter_id`` and, in thousandths, the job's ``pay`` and the filter's ``low`` and
     ``high``. Joining on the month makes this an equi-join: a job only meets the filters that
-    cover its month, and Spark broadcasts the filters for as long as they are small.
+    cover its month, and Spark broadcasts the filters for as long as they are small. Beyond that, a
+    month would be a hot key, so its jobs are dealt over ``lanes`` by a hash of their id.
     """
     lowered = {f"lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS}
     prepared = jobs.withColumns({**lowered, "pay": thousandths(F.col("avg_salary"))})
     passes = (
         (F.trunc("date_posted", "month") == F.col("month"))
+        & (F.pmod(F.hash("job_id"), F.lit(lanes)) == F.col("lane"))
         & F.col("date_posted").between(F.col("start_d"), F.col("end_d"))
         & F.col("pay").between(F.col("low"), F.col("high"))
         & reduce(or_, (_holds_keyword(F.col(name)) for name in lowered), F.col("any_text"))
     )
-    matches = prepared.join(_filters_by_month(filters), passes)
+    matches = prepared.join(_filters_by_month(filters, lanes), passes)
     return matches.select("filter_id", "pay", "low", "high", *jobs.columns)
 
 

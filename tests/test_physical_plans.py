@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingmill.operators import categories
+from postingmill.operators import categories, filter_sets
 from postingmill.operators.grouping import attach, without_keys
 from postingmill.plans import dashboard, load_steps, loading, market, quality, report_steps, skills
 from postingmill.plans.common import REPORT_FILTER
@@ -43,6 +43,16 @@ def test_no_nested_loop_forced_broadcast_or_python(spark, small_dir, query):
         assert not re.search("Cartesian|Broadcast|Python|Arrow", plan_of(query(spark, small_dir)))
 
 
+def test_a_month_is_spread_over_tasks_when_the_filters_are_not_broadcast(spark, medium):
+    july = medium.jobs().where(F.trunc("date_posted", "month") == "2025-07-01")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with fallback_settings(spark, NO_BROADCAST | uncoalesced):
+        matches = filter_sets.match_filters(july, medium.report_filters())
+        sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == filter_sets.match_filters(july, medium.report_filters(), lanes=1).count()
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_filter_and_projection_reach_the_scan(spark, small_dir):
     plan = plan_of(dashboard.daily_trend(spark, small_dir))
     assert "GreaterThanOrEqual(date_posted,2025-06-30)" in plan

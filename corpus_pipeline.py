@@ -4,19 +4,21 @@ Each stage is a function of (spark, docs, data_dir). Its result is written as Pa
 again as the ``docs`` of the next, so a lost executor costs at most part of one stage. All stages
 but the last return the columns that they were given. As a job::
 
-    spark-submit corpus_pipeline.py /data/corpus /data/training
+    spark-submit corpus_pipeline.py /data/corpus /data/training --progress /data/progress
 """
 
 import argparse
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingmill.llm import line_dedup, mixing, pieces, simhash, toxicity
 from postingmill.llm.queries import PIECE_MODEL, read_table, training_labels
-from postingmill.scratch import materialize, scratch_scope
+from postingmill.scratch import materialize, new_folder, scratch_scope
 from postingmill.session import build_session, spread
 from postingmill.sources import files
 
@@ -59,30 +61,58 @@ STAGES = [
 ]
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
-    """The documents, and then what each stage makes of them."""
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a dataset folder."""
     docs = read_table(spark, data_dir, "documents")
-    yield "documents", docs
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
-        yield name, docs
+    return docs
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a dataset folder."""
-    *_, (_, encoded) = _tables(spark, data_dir)
-    return encoded
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A name that changes whenever a file of the input is added, removed or rewritten."""
+
+    def version(name: str) -> str:
+        table = read_table(spark, data_dir, name)
+        file = table.metadataColumn("_metadata")
+        stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+        stamps = table.select(stamp.alias("stamp")).distinct()
+        return stamps.agg(F.hex(F.bit_xor("stamp"))).first()[0] or "empty"
+
+    return "-".join(map(version, ("documents", "labels")))
 
 
-def write_corpus(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
-    """Write what ``run`` gives to a new folder, and tell how many rows each stage left."""
+def _finished_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table of the attempt in ``folder`` that finished, or else that of a new attempt."""
+    for number in count(1):
+        attempt = f"{folder}/attempt-{number}"
+        if files.exists(spark, f"{attempt}/_SUCCESS"):
+            return spark.read.parquet(attempt)
+        if not files.exists(spark, attempt):
+            with scratch_scope(spark):
+                return files.write_parquet(compute(), attempt)
+
+
+def write_corpus(
+    spark: SparkSession, data_dir: str, output: str, progress_dir: str | None = None
+) -> dict[str, int]:
+    """Write what ``run`` gives to a new folder, and tell how many rows each stage left.
+
+    With a ``progress_dir``, the tables between the stages are kept there, and a later call on the
+    same input files goes on after the last one that was finished. Take a new folder for changed
+    stages. A stage's own scratch tables are freed as soon as it ends.
+    """
     if files.exists(spark, output):
         raise FileExistsError(output)
+    *earlier, (last_name, last_stage) = STAGES
+    docs = read_table(spark, data_dir, "documents")
+    counts = {"documents": docs.count()}
     with scratch_scope(spark):
-        counts = {}
-        for name, docs in _tables(spark, data_dir):
+        kept = f"{progress_dir or new_folder(spark, 'stages')}/{_input_version(spark, data_dir)}"
+        for name, stage in earlier:
+            docs = _finished_once(spark, f"{kept}/{name}", partial(stage, spark, docs, data_dir))
             counts[name] = docs.count()
-        docs.write.parquet(output)
+        counts[last_name] = files.write_parquet(last_stage(spark, docs, data_dir), output).count()
     return counts
 
 
@@ -91,9 +121,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--progress", help="a folder that lets a stopped job resume by stage")
     args = parser.parse_args()
     with build_session() as spark:
-        print(json.dumps(write_corpus(spark, args.data, args.output)))
+        print(json.dumps(write_corpus(spark, args.data, args.output, args.progress)))
 
 
 if __name__ == "__main__":

@@ -8,12 +8,12 @@ not guessed: it is measured against brute force on a sample of the queries.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -108,6 +108,31 @@ def build_index(
     return ForestIndex(forest, materialize(filed, "forest-index"), settings)
 
 
+def save_index(index: ForestIndex, folder: str) -> None:
+    """Write an index to a new folder, as the Parquet tables ``rows`` and ``hyperplanes``.
+
+    The hyperplanes come last, so an index that was not written to the end cannot be loaded.
+    """
+    index.rows.write.parquet(f"{folder}/rows")
+    normals, cuts = index.forest.normals, index.forest.cuts
+    tree, node = np.indices(cuts.shape).reshape(2, -1)
+    hyperplanes = pa.table(
+        {"tree": tree, "node": node, "normal": list(normals[tree, node]), "cut": cuts.ravel()}
+    )
+    index.rows.sparkSession.createDataFrame(hyperplanes).write.parquet(f"{folder}/hyperplanes")
+
+
+def load_index(
+    spark: SparkSession, folder: str, settings: ForestSettings = ForestSettings()
+) -> ForestIndex:
+    """Open what ``save_index`` wrote. Of the settings, only those of the search take effect."""
+    hyperplanes = spark.read.parquet(f"{folder}/hyperplanes").orderBy("tree", "node").toArrow()
+    trees = len(hyperplanes["tree"].unique())
+    cuts = hyperplanes["cut"].to_numpy().reshape(trees, -1)
+    forest = Forest(as_matrix(hyperplanes["normal"]).reshape(*cuts.shape, -1), cuts)
+    return ForestIndex(forest, spark.read.parquet(f"{folder}/rows"), replace(settings, trees=trees))
+
+
 def _nearest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
     ids_and_vectors = [
         (side["vec_id"].to_numpy(), as_matrix(side["embedding"])) for side in (queries, rows)

@@ -43,6 +43,18 @@ def test_clustered_data_needs_few_leaves(spark):
     assert neighbours.leaves_needed(index, trial, 10) < 0.05 * index.forest.leaf_count
 
 
+def test_a_saved_index_is_searched_without_building_it_again(spark, tmp_path):
+    points = np.random.default_rng(5).normal(size=(200, 6))
+    vectors = table(spark, points)
+    built = neighbours.build_index(vectors, ForestSettings(trees=3))
+    neighbours.save_index(built, str(tmp_path))
+    loaded = neighbours.load_index(spark, str(tmp_path), ForestSettings(recall=1.0))
+    assert np.array_equal(loaded.forest.normals, built.forest.normals)
+    assert np.array_equal(loaded.forest.cuts, built.forest.cuts)
+    rows = sorted(neighbours.search(loaded, vectors.where("vec_id = 7"), 5).collect())
+    assert [row.vec_id for row in rows] == true_neighbours(points, 7, 5)
+
+
 def test_a_crowded_leaf_is_split_and_ties_go_to_smaller_ids(spark):
     points = np.random.default_rng(3).normal(size=(600, 8)) + 1e6
     points[::3] = points[0]

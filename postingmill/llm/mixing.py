@@ -7,7 +7,9 @@ any t slots a source is less than one block away from w * t (Baruah, Cohen, Plax
 "Proportionate progress", 1996).
 
 With whole-number weights that schedule repeats after as many slots as they add up to. One period
-is worked out, and every block finds its slot from there by arithmetic.
+is worked out, in stretches that are independent of each other, and every block finds its slot from
+there by arithmetic. Sources of equal weight take turns in the slots of their summed weight, which
+keeps each block between its own release and deadline.
 """
 
 import json
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 
 from postingmill.llm.documents import document_key, unused_name, with_fields
 from postingmill.scratch import materialize
-from postingmill.session import task_count
+from postingmill.session import fan_out, task_count
 
 RESOLUTION = 4096
+_STRETCH_SLOTS = 256
 
 Weights = Mapping[str | None, float]
 
@@ -49,15 +52,22 @@ def flattened_weights(
     }
 
 
-def whole_parts(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
-    """Positive weights as whole numbers: exact if that needs at most ``resolution`` in all."""
+def whole_parts(weights: list[float], resolution: int | None = None) -> list[int]:
+    """Positive weights as whole numbers: exact, or on request rounded to ``resolution`` in all."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), resolution)
+    period = min(math.lcm(*(share.denominator for share in shares)), resolution or math.inf)
     return [max(round(share * period), 1) for share in shares]
 
 
+def _whole_type(largest: int) -> str:
+    """The cheapest type that holds all whole numbers up to ``largest``."""
+    if largest >= 10**38:
+        raise ValueError("the weights need more than 38 digits; round them with whole_parts")
+    return "bigint" if largest < 2**63 else "decimal(38,0)"
+
+
 def _constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
@@ -66,21 +76,74 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, parts: Column, period: int) -> Column:
+def _release(block: Column, parts: Column, period: Column) -> Column:
     return _quotient(block * period, parts)
 
 
-def _deadline(block: Column, parts: Column, period: int) -> Column:
+def _deadline(block: Column, parts: Column, period: Column) -> Column:
     return _quotient((block + 1) * period + parts - 1, parts)
 
 
-def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
+def _released_before(slot: Column, parts: Column, period: Column) -> Column:
+    return _quotient(slot * parts + period - 1, period)
+
+
+def _waiting(starts: DataFrame, stride: int, weights: Column, period: Column) -> DataFrame:
+    """For each ``start``, the streams that are ``waiting`` there with a block released earlier.
+
+    The backlog at a slot is the blocks released before it less the slots gone by, whatever their
+    order. Earliest deadline first leaves waiting the latest-due blocks for which the backlog has
+    had room ever since their release, so the earlier slots need not be filled to find them.
+    """
+    start, block, parts = F.col("start"), F.col("block"), F.col("parts")
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(weights, -slot, lambda n, w: n + _released_before(slot, w, period))
+
+    def admit(state: Column, candidate: Column) -> Column:
+        def take(place: Column) -> Column:
+            free = F.array_remove(state["free"], place).alias("free")
+            waiting = F.array_append(state["waiting"], candidate["stream"]).alias("waiting")
+            return F.when(place.isNull(), state).otherwise(F.struct(free, waiting))
+
+        highest = F.array_max(F.filter(state["free"], lambda place: place <= candidate["room"]))
+        return F.transform(F.array(highest), take)[0]
+
+    age = F.least(start - _release(block, parts, period), F.lit(stride)).cast("int")
+    since_release = Window.partitionBy("stream", "block").orderBy("start")
+    latest_first = F.sort_array(F.collect_list(F.struct("deadline", "stream", "room")), asc=False)
+    empty = F.struct(
+        F.sequence(F.lit(1), F.size(weights)).alias("free"),
+        _constant([], "array<int>").alias("waiting"),
+    )
+    return (
+        starts.withColumn("backlogs", F.transform(F.sequence(start, start - stride + 1), backlog))
+        .select("*", F.posexplode(weights).alias("stream", "parts"))
+        .where(start * parts % period > 0)
+        .withColumn("block", _quotient(start * parts, period))
+        .withColumn("deadline", _deadline(block, parts, period))
+        .withColumn("room", F.array_min(F.slice("backlogs", 1, age)))
+        .withColumn("room", F.min("room").over(since_release))
+        .repartition(task_count(starts.sparkSession), "start")
+        .groupBy("start")
+        .agg(F.aggregate(latest_first, empty, admit)["waiting"].alias("waiting"))
+    )
+
+
+def one_period(spark: SparkSession, parts: list[int], needed: int | None = None) -> DataFrame:
     """The slots of one period by earliest deadline first: (stream, parts, turn, first_slot).
 
-    Streams are numbered as in ``parts``, and ties go to the lower number.
+    Streams are numbered as in ``parts``, and ties go to the lower number. If fewer slots are
+    ``needed`` than the period has, only its beginning is returned.
     """
-    period = sum(parts)
-    weights = _constant(parts, "array<bigint>")
+    length = sum(parts) if needed is None else min(sum(parts), needed)
+    whole = _whole_type(sum(parts) * (length + 2))
+    weights, period = _constant(parts, f"array<{whole}>"), F.lit(str(sum(parts))).cast(whole)
+    start, stride = F.col("start"), max(_STRETCH_SLOTS, len(parts))
+
+    def served(weight: Column, stream: Column) -> Column:
+        waits = F.coalesce(F.array_contains("waiting", stream), F.lit(False))
+        return _released_before(start, weight, period) - waits.cast("int")
 
     def fill(state: Column, slot: Column) -> Column:
         def due(block: Column, weight: Column) -> Column:
@@ -89,43 +152,61 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
 
         def take(stream: Column) -> Column:
             done = F.transform(state["done"], lambda blocks, n: blocks + (n == stream).cast("int"))
-            order = F.array_append(state["order"], stream)
+            taken = F.struct(stream.alias("stream"), F.get(state["done"], stream).alias("turn"))
+            order = F.array_append(state["order"], taken)
             return F.struct(done.alias("done"), order.alias("order"))
 
         deadlines = F.zip_with(state["done"], weights, due)
         earliest = F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
         return F.transform(F.array(earliest), take)[0]
 
-    start = F.struct(
-        _constant([0] * len(parts), "array<bigint>").alias("done"),
-        _constant([], "array<int>").alias("order"),
+    opening = F.struct(
+        F.transform(weights, served).alias("done"),
+        _constant([], "array<struct<stream: int, turn: bigint>>").alias("order"),
     )
-    order = F.aggregate(_constant(list(range(period)), "array<int>"), start, fill)["order"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("first_slot")) - 1
+    stretch = F.sequence(start, F.least(start + stride, F.lit(length)) - 1)
+    starts = spark.range(0, length, stride).toDF("start")
+    stretches = starts.join(_waiting(starts, stride, weights, period), "start", "left")
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(order).alias("first_slot", "stream"))
-        .select("stream", weights[F.col("stream")].alias("parts"), turn.alias("turn"), "first_slot")
+        fan_out(stretches, "start")
+        .select(start, F.posexplode(F.aggregate(stretch, opening, fill)["order"]))
+        .select("col.*", (start + F.col("pos")).alias("first_slot"))
+        .select("stream", weights[F.col("stream")].alias("parts"), "turn", "first_slot")
     )
 
 
-def _in_streams(docs: DataFrame, sources: list[str], seed: int) -> DataFrame:
-    """Pack each row with its ``stream``, its random ``draw``, and the ``lot`` of that draw.
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """One row per ``source`` with its ``weight`` as a whole number."""
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
+    positive = {source: weight for source, weight in weights.items() if weight}
+    parts = dict(zip(positive, whole_parts(list(positive.values())), strict=True))
+    rows = [{"source": source, "weight": parts.get(source, 0)} for source in weights]
+    row_type = f"struct<source: string, weight: {_whole_type(sum(parts.values()))}>"
+    return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, f"array<{row_type}>")))
+
+
+def _lot(spark: SparkSession, draw: Column) -> Column:
+    return F.shiftright(draw, 64 - (4 * task_count(spark)).bit_length())
+
+
+def _in_streams(docs: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
+    """Pack each row with its ``stream`` and ``weight``, a random ``draw``, and the draw's ``lot``.
 
-    Stream 0 holds all sources that are not named. The text, if there is one, enters the draw, so
-    that documents with a common or null id neither crowd one lot nor swap places on a retry.
+    The stream "" holds all sources that are not named. The text, if there is one, enters the draw,
+    so that documents with a common or null id neither crowd one lot nor swap places on a retry.
     """
-    named = docs.sparkSession.range(1).select(
-        F.posexplode(_constant(sources, "array<string>")).alias("number", "source")
-    )
+    unnamed = weights.where(F.col("source").isNull()).first()
+    rest = F.lit(unnamed["weight"] if unnamed else 0)
+    named = weights.select("source", "weight", F.concat(F.lit("="), "source").alias("stream"))
     draw = F.xxhash64(document_key() if "text" in docs.columns else "doc_id", F.lit(seed))
-    lot_bits = (4 * task_count(docs.sparkSession)).bit_length()
     return (
         docs.select(F.struct("*").alias("row"), "doc_id", "source", draw.alias("draw"))
-        .join(F.broadcast(named), "source", "left")
-        .withColumn("stream", F.coalesce(F.col("number") + 1, F.lit(0)))
-        .withColumn("lot", F.shiftright("draw", 64 - lot_bits))
-        .drop("source", "number")
+        .join(named, "source", "left")
+        .withColumn("stream", F.coalesce("stream", F.lit("")))
+        .withColumn("weight", F.coalesce("weight", rest))
+        .withColumn("lot", _lot(docs.sparkSession, F.col("draw")))
+        .drop("source")
     )
 
 
@@ -135,82 +216,132 @@ def _unpacked(packed: DataFrame, record: Column) -> DataFrame:
     return with_fields(packed.select("row.*", record.alias(name)), F.col(name)).drop(name)
 
 
-def _ranked(rows: DataFrame, lots: DataFrame) -> DataFrame:
-    """Number the rows of each stream by their draw, sorting each lot in a task of its own."""
-    earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("lot")) - F.col("count")
-    offsets = materialize(lots.select("stream", "lot", earlier.alias("offset")), "lot-offsets")
-    within = F.row_number().over(Window.partitionBy("stream", "lot").orderBy("draw", "doc_id"))
-    return rows.join(offsets, ["stream", "lot"]).withColumn("rank", F.col("offset") + within - 1)
+def _offsets(counts: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Add ``offset``: the summed ``count`` of the earlier rows with the same key."""
+    running = F.sum("count").over(Window.partitionBy(key).orderBy(*order))
+    return counts.withColumn("offset", running - F.col("count"))
+
+
+def _seated(streams: DataFrame) -> DataFrame:
+    """Give the streams of each weight a ``seat`` from 0, the largest first."""
+    keys = ["weight", "size", "lot"]
+    drawn = streams.withColumn("lot", _lot(streams.sparkSession, F.xxhash64("stream")))
+    offsets = _offsets(drawn.groupBy(*keys).count(), "weight", F.desc("size"), "lot")
+    seat = F.col("offset") + F.row_number().over(Window.partitionBy(*keys).orderBy("stream")) - 1
+    return drawn.join(offsets, keys).select(*streams.columns, seat.alias("seat"))
+
+
+def _placed(blocks: DataFrame, slots: DataFrame, period: Column) -> DataFrame:
+    """Add the ``slot`` of each ``block``, given the ``slots`` that its ``team`` has in a period."""
+    number = F.col("block") * F.col("members") + F.col("seat")
+    turns = F.col("parts") * F.col("members")
+    slot = _quotient(number, turns) * period + F.col("first_slot")
+    return (
+        blocks.withColumn("turn", (number % turns).cast("bigint"))
+        .join(slots.select(F.col("stream").alias("team"), "turn", "first_slot"), ["team", "turn"])
+        .withColumn("slot", slot.cast("bigint"))
+    )
+
+
+def _timetable(lots: DataFrame, block_size: int, surplus: bool) -> tuple[DataFrame, Column, int]:
+    """Each lot with its ``parts`` and the ``slots`` of its blocks; the period; the mixture's end.
+
+    The streams of one weight form a team. Only a row per team is collected, and whole weights
+    that add up to n have fewer than sqrt(2 n) different values. Unless the ``surplus`` is wanted,
+    slots after the end may be left out.
+    """
+    spark, size = lots.sparkSession, F.col("size")
+    active = lots.where(F.col("weight") > 0)
+    streams = active.groupBy("stream", "weight").agg(F.sum("count").alias("size"))
+    reach = F.max(size) if surplus else F.min(size)
+    found = sorted(streams.groupBy("weight").agg(F.count("*"), reach, F.max(size)).collect())
+    unit = math.gcd(*(int(weight) for weight, *_ in found))
+    total = sum(int(weight) // unit * members for weight, members, *_ in found)
+    teams, dry_by, largest = [], [], total * unit
+    for team, (weight, members, reached, most) in enumerate(found):
+        parts = int(weight) // unit
+        teams.append({"weight": int(weight), "team": team, "members": members, "parts": parts})
+        dry_by.append((reached // block_size + 1) * total // parts + 1)
+        largest = max(largest, (most + 2) * total)
+    needed = (max if surplus else min)(dry_by, default=0)
+    whole = _whole_type(largest)
+    period = F.lit(str(total)).cast(whole)
+
+    team_type = f"struct<weight: {whole}, team: int, members: bigint, parts: {whole}>"
+    by_weight = spark.range(1).select(F.inline(_constant(teams, f"array<{team_type}>")))
+    seats = materialize(_seated(streams).join(F.broadcast(by_weight), "weight"), "seats")
+    turns = [team["parts"] * team["members"] for team in teams]
+    slots = materialize(one_period(spark, turns, needed), "period")
+
+    lacking = seats.withColumn("block", _quotient(size, block_size))
+    end = _placed(lacking, slots, period).agg(F.min("slot")).first()[0] or 0
+    first, last = F.col("offset"), F.col("offset") + F.col("count") - 1
+    held = F.sequence(_quotient(first, block_size), _quotient(last, block_size))
+    blocks = (
+        active.join(seats, ["stream", "weight"])
+        .repartition(task_count(spark), "stream", "lot")
+        .withColumn("block", F.explode(held))
+    )
+    listed = (
+        _placed(blocks, slots, period)
+        .groupBy("stream", "lot", "parts")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
+    timetable = lots.select("stream", "lot", "offset").join(listed, ["stream", "lot"], "left")
+    return materialize(timetable, "timetable"), period, end
 
 
 def _scheduled(
-    docs: DataFrame, weights: Weights, block_size: int, seed: int, resolution: int
+    docs: DataFrame, weights: Weights, block_size: int, seed: int, surplus: bool
 ) -> DataFrame:
-    """Each input ``row`` with its ``schedule``."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    sources = sorted(source for source in weights if source is not None)
-    rows = _in_streams(docs, sources, seed)
-    lots = materialize(rows.groupBy("stream", "lot").count(), "lot-sizes")
-    found = dict(lots.groupBy("stream").agg(F.sum("count")).collect())
-    wanted = [weights.get(source, 0) for source in (None, *sources)]
-    active = {stream: wanted[stream] for stream in sorted(found) if wanted[stream]}
-    active = dict(zip(active, whole_parts(list(active.values()), resolution), strict=True))
-    parts = [active.get(stream, 0) for stream in range(len(wanted))]
-    period = sum(parts)
-    slots = materialize(one_period(docs.sparkSession, parts), "period")
-
-    block, weight = F.col("block"), F.col("parts")
-    slot = _quotient(block, weight) * period + F.col("first_slot")
-
-    def placed(blocks: DataFrame) -> DataFrame:
-        turn = F.try_mod(block, _constant(parts, "array<bigint>")[F.col("stream")])
-        return blocks.withColumn("turn", turn).join(F.broadcast(slots), ["stream", "turn"], "left")
-
-    lacking = lots.groupBy("stream").agg(_quotient(F.sum("count"), block_size).alias("block"))
-    end = placed(lacking).agg(F.min(slot)).first()[0] or 0
+    """Each input ``row`` with its ``schedule``.
+
+    A lot is sorted in one task and finds its slots there, so they cost the rows no second shuffle.
+    """
+    rows = _in_streams(docs, _weight_table(docs.sparkSession, weights), seed)
+    sizes = rows.groupBy("stream", "weight", "lot").count()
+    lots = materialize(_offsets(sizes, "stream", "lot"), "lots")
+    timetable, period, end = _timetable(lots, block_size, surplus)
+
+    within = F.row_number().over(Window.partitionBy("stream", "lot").orderBy("draw", "doc_id"))
+    rank, parts = F.col("offset") + F.col("within") - 1, F.col("parts")
+    block = _quotient(rank, block_size)
+    slot = F.get("slots", (block - _quotient(F.col("offset"), block_size)).cast("int"))
     schedule = F.struct(
-        F.try_divide(weight, F.lit(period)).alias("share"),
-        block,
-        _release(block, weight, period).alias("release"),
-        _deadline(block, weight, period).alias("deadline"),
+        F.try_divide(parts.cast("double"), period.cast("double")).alias("share"),
+        block.alias("block"),
+        _release(block, parts, period).alias("release"),
+        _deadline(block, parts, period).alias("deadline"),
         slot.alias("slot"),
-        F.when(slot < end, slot * block_size + F.col("rank") % block_size).alias("position"),
+        F.when(slot < end, slot * block_size + rank % block_size).alias("position"),
     )
-    blocks = _ranked(rows, lots).withColumn("block", _quotient(F.col("rank"), block_size))
-    return placed(blocks).select("row", schedule.alias("schedule"))
+    ranked = rows.withColumn("within", within).join(timetable, ["stream", "lot"], "left")
+    return ranked.select("row", schedule.alias("schedule"))
 
 
 def schedule_sources(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = 1,
-    seed: int = 0,
-    resolution: int = RESOLUTION,
+    docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
     """Add each row's ``block`` with its ``release``, ``deadline`` and ``slot``, and ``position``.
 
     ``weights`` maps sources to their relative numbers of documents; the key ``None`` stands for all
-    other sources together, the null source included. They are rounded to ``whole_parts``, and the
-    added ``share`` is the part of all slots that the row's source then gets. The mixture ends at
-    the first slot whose source has no full block left. ``position`` counts its rows from 0 and is
-    null for the surplus. Sources without a weight have no slots, and weights of absent sources are
-    ignored. Every row, repeated or with a null id or text, has a place of its own, whatever its
-    length. The result does not depend on how the input is partitioned.
+    other sources together, the null source included. They are taken exactly, and the added
+    ``share`` is the part of all slots that the row's source gets. The mixture ends at the first
+    slot whose source has no full block left. ``position`` counts its rows from 0 and is null for
+    the surplus. Sources without a weight have no slots, and weights of absent sources are ignored.
+    Every row, repeated or with a null id or text, has a place of its own, whatever its length. The
+    result does not depend on how the input is partitioned.
+
+    Slots are worked out for one period or up to the last surplus block, whichever comes first. At
+    a minute share both lie far off; ``mix_sources`` stops where the mixture does.
     """
-    return _unpacked(_scheduled(docs, weights, block_size, seed, resolution), F.col("schedule"))
+    return _unpacked(_scheduled(docs, weights, block_size, seed, surplus=True), F.col("schedule"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = 1,
-    seed: int = 0,
-    resolution: int = RESOLUTION,
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
     """The rows, unchanged, that have a ``position`` in ``schedule_sources``, in that order."""
     position = F.col("schedule.position")
-    scheduled = _scheduled(docs, weights, block_size, seed, resolution)
+    scheduled = _scheduled(docs, weights, block_size, seed, surplus=False)
     return scheduled.where(position.isNotNull()).orderBy(position).select("row.*")
 
 

@@ -102,3 +102,41 @@ def test_each_row_tells_the_share_that_its_source_was_given(spark):
         ("b", 0.25),
         ("unwanted", None),
     }
+
+
+def earliest_deadline_first(parts: list[int], slots: int) -> list[tuple[int, int]]:
+    period, done, order = sum(parts), [0] * len(parts), []
+    for slot in range(slots):
+        released = [s for s, part in enumerate(parts) if done[s] * period < (slot + 1) * part]
+        stream = min(released, key=lambda s: -(-(done[s] + 1) * period // parts[s]))
+        order.append((stream, done[stream]))
+        done[stream] += 1
+    return order
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [5003, 1, 1, 2, 3, 5, 8, 13, 0],
+        [2500, 2500, 1250, *range(1, 40)],
+        [10**20 + 1, 3 * 10**19, 10**17, 7],
+    ],
+)
+def test_stretches_join_up_to_the_slot_by_slot_schedule(spark, parts):
+    slots = mixing.one_period(spark, parts, 5000).sort("first_slot")
+    assert slots["stream", "turn"].collect() == earliest_deadline_first(parts, 5000)
+
+
+def test_a_tiny_source_does_not_end_the_mixture_early(spark):
+    sizes = {f"large {n}": 1000 + n for n in range(10)} | {"tiny": 4}
+    order = [row.source for row in mixing.mix_sources(sourced(spark, sizes), sizes).collect()]
+    assert Counter(order) == sizes
+    assert largest_lag(order, sizes) < 1
+
+
+def test_weights_of_many_digits_are_held_exactly(spark):
+    weights = {"a": 2 / 3, "b": 1 / 7, "c": 1e-9 / 3}
+    docs = sourced(spark, {"a": 7000, "b": 2000, "c": 5})
+    order = [row.source for row in mixing.mix_sources(docs, weights).collect()]
+    assert order.count("a") == 7000
+    assert largest_lag(order, {source: Fraction(str(w)) for source, w in weights.items()}) < 1

@@ -25,31 +25,24 @@ from postingmill.llm.documents import document_key, unused_name, with_fields
 from postingmill.scratch import materialize
 from postingmill.session import fan_out, task_count
 
-RESOLUTION = 4096
 _STRETCH_SLOTS = 256
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def flattened_weights(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION
-) -> dict[str | None, int]:
+def flattened_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
     """Weights that hold back dominant sources without asking any for more than it has.
 
-    A source's weight is its share of all documents under size ** exponent, or its size if that is
-    less. Sources with under 1 / resolution of the documents are pooled with the null source under
-    the key ``None``, which bounds the number of weights. A pool that small gets no weight.
+    Every ``source`` has a row, however small it is, and so has the null source. Its ``weight`` is
+    its share of all documents under size ** exponent, or its size if that is less.
     """
-    sizes = materialize(docs.groupBy("source").count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    large = F.col("count") * resolution >= total
-    pooled = sizes.groupBy(F.when(large, F.col("source"))).agg(F.sum("count").alias("count"))
-    counts = dict(pooled.where(large).collect())
-    scale = sum(count**exponent for count in counts.values())
-    return {
-        source: min(count, round(total * count**exponent / scale))
-        for source, count in counts.items()
-    }
+    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")), "source-sizes")
+    # There are fewer than sqrt(2 n) different sizes among n documents.
+    tally = sizes.groupBy("size").count().collect()
+    total = sum(size * sources for size, sources in tally)
+    scale = math.fsum(size**exponent * sources for size, sources in tally)
+    share = F.bround(F.lit(total) * F.col("size") ** exponent / scale).cast("bigint")
+    return sizes.select("source", F.least("size", F.greatest(share, F.lit(1))).alias("weight"))
 
 
 def whole_parts(weights: list[float], resolution: int | None = None) -> list[int]:
@@ -177,6 +170,13 @@ def one_period(spark: SparkSession, parts: list[int], needed: int | None = None)
 
 def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
     """One row per ``source`` with its ``weight`` as a whole number."""
+    if isinstance(weights, DataFrame):
+        given = F.col("weight")
+        valid = F.coalesce((given >= 0) & (given % 1 == 0), F.lit(False))
+        checked = weights.groupBy("source").agg((F.every(valid) & (F.count("*") == 1)).alias("ok"))
+        if not checked.where(~F.col("ok")).isEmpty():
+            raise ValueError("each source needs one weight, whole and not negative")
+        return weights.select("source", given.cast("bigint"))
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     positive = {source: weight for source, weight in weights.items() if weight}
@@ -332,6 +332,9 @@ def schedule_sources(
     Every row, repeated or with a null id or text, has a place of its own, whatever its length. The
     result does not depend on how the input is partitioned.
 
+    For any number of sources, ``weights`` can be a table of ``source`` and whole ``weight``, as
+    from ``flattened_weights``. Its null source has the meaning of the key ``None``.
+
     Slots are worked out for one period or up to the last surplus block, whichever comes first. At
     a minute share both lie far off; ``mix_sources`` stops where the mixture does.
     """

@@ -56,8 +56,8 @@ def test_the_mixture_holds_its_weights_until_a_source_runs_dry(spark, block_size
 
 def test_flattened_weights_hold_back_only_dominant_sources(spark):
     docs = sourced(spark, {"hot": 900, "a": 100, "b": 100, "x": 9, "y": 9, None: 7})
-    weights = mixing.flattened_weights(docs, resolution=100)
-    assert weights == {"hot": 614, "a": 100, "b": 100, None: 25}
+    weights = dict(mixing.flattened_weights(docs).collect())
+    assert weights == {"hot": 575, "a": 100, "b": 100, "x": 9, "y": 9, None: 7}
 
 
 def test_weights_become_whole_parts():
@@ -140,3 +140,34 @@ def test_weights_of_many_digits_are_held_exactly(spark):
     order = [row.source for row in mixing.mix_sources(docs, weights).collect()]
     assert order.count("a") == 7000
     assert largest_lag(order, {source: Fraction(str(w)) for source, w in weights.items()}) < 1
+
+
+def test_a_source_is_kept_however_large_the_others_are(spark):
+    sizes = {"a": 3000, "b": 3000, "single": 1}
+    docs = sourced(spark, sizes)
+    mixed = mixing.mix_sources(docs, mixing.flattened_weights(docs))
+    assert mixed.where("source = 'single'").count() == 1
+
+
+def test_each_source_of_a_long_tail_is_held_to_its_own_weight(spark):
+    tail = {f"rare {n}": 1 + n % 2 for n in range(3000)}
+    docs = sourced(spark, {f"large {n}": 250 for n in range(20)} | tail)
+    weights = mixing.flattened_weights(docs)
+    scheduled = mixing.schedule_sources(docs, weights).where("position IS NOT NULL")
+    rows = sorted(scheduled.collect(), key=lambda row: row.position)
+    assert tail.items() <= Counter(row.source for row in rows).items()
+
+    wanted = dict(weights.collect())
+    total, served = sum(wanted.values()), Counter()
+    assert [row.position for row in rows] == list(range(len(rows))) and len(rows) >= total
+    for row in rows:
+        share = Fraction(wanted[row.source], total)
+        assert share * row.position - 1 < served[row.source] < share * (row.position + 1)
+        served[row.source] += 1
+
+
+@pytest.mark.parametrize("rows", [[("a", -1.0)], [("a", 0.5)], [("a", None)], [("a", 1.0)] * 2])
+def test_a_table_of_weights_is_never_rounded_or_guessed_at(spark, rows):
+    weights = spark.createDataFrame(rows, "source string, weight double")
+    with pytest.raises(ValueError, match="one weight"):
+        mixing.mix_sources(sourced(spark, {"a": 1}), weights)

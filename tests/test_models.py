@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postingmill.functions.skills import USUAL_SKILL_COUNT
 from postingmill.functions.taxonomy import Taxonomy
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
@@ -204,6 +205,38 @@ def test_only_substitutes_are_offered_and_not_their_companions():
     ]
 
 
+def all_similarities(postings: list[list[str]]) -> dict[tuple[str, str], float]:
+    names = sorted({skill for posting in postings for skill in posting})
+    numbers = {name: number for number, name in enumerate(names)}
+    together = np.zeros((len(names), len(names)))
+    for posting in postings:
+        held = [numbers[skill] for skill in posting]
+        together[np.ix_(held, held)] += min(1, USUAL_SKILL_COUNT / len(held))
+    np.fill_diagonal(together, 0)
+    totals = together.sum(axis=1)
+    excess = np.maximum(np.sqrt(together / totals[:, None]) - np.sqrt(totals / totals.sum()), 0)
+    direction = excess / np.linalg.norm(excess, axis=1, keepdims=True)
+    flow = together / np.sqrt(totals)
+    scores = direction @ direction.T * (1 - (together + 5) / (flow @ flow.T + 5))
+    return {(a, b): scores[numbers[a], numbers[b]] for a in names for b in names if a != b}
+
+
+def test_no_substitute_is_missed_in_trades_of_hundreds_of_skills():
+    chance = random.Random(3)
+
+    def posting(trade: int) -> list[str]:
+        tools = [f"{trade} tool {number}" for number in chance.sample(range(260), 4)]
+        return [*tools, *(f"{trade} {kind} {chance.randrange(20)}" for kind in ("this", "that"))]
+
+    held = {str(n): posting(n % 2) for n in range(12_000)}
+    scores = all_similarities(list(held.values()))
+    expected = {pair: score for pair, score in scores.items() if score >= 0.5}
+    related = related_skills(table("job_skills", skill_rows(held)), limit=600).collect()
+    found = {(row.skill, row.related_skill): row.similarity for row in related}
+    assert len(found) == len(expected) > 1000
+    assert found == pytest.approx(expected)
+
+
 def test_made_up_alias_is_related_to_the_skill_it_stands_for(medium):
     renamed = (F.col("skill") == "excel") & (F.xxhash64("job_id") > 0)
     skill = F.when(renamed, "spreadsheets").otherwise(F.col("skill"))

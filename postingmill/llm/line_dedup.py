@@ -69,10 +69,20 @@ def _stretches(text: Column, size: Column, context: Column, count: StretchCount)
     return F.array_distinct(F.flatten(F.transform(F.array_distinct(F.array(*lengths)), cuts)))
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both of its sides.
+
+    Spark goes by the size of files. Near copies compress to almost nothing and a line has many
+    variants, so a side that looks small may not fit in memory.
+    """
+    return rows.hint("merge")
+
+
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose ``context`` another row has too."""
     contexts = rows.groupBy("context").count().where(F.col("count") > 1).select("context")
-    return rows.join(materialize(contexts, "shared-contexts"), "context", "left_semi")
+    contexts = materialize(contexts, "shared-contexts")
+    return rows.join(_never_broadcast(contexts), "context", "left_semi")
 
 
 def _first_copies(docs: DataFrame) -> DataFrame:
@@ -111,7 +121,7 @@ def _with_text(places: DataFrame, docs: DataFrame) -> DataFrame:
 
     return materialize(
         docs.select(document_key().alias("doc"), "text")
-        .join(_numbers_by_document(places), "doc")
+        .join(_never_broadcast(_numbers_by_document(places)), "doc")
         .dropDuplicates(["doc"])
         .select("doc", "numbers", F.explode(F.array(_lines_of(F.col("text")))).alias("lines"))
         .select(F.inline(F.transform("numbers", entry))),
@@ -173,7 +183,7 @@ def _candidates(variants: DataFrame, max_edits: int) -> DataFrame:
     )
     edits = F.col("marked") + F.col("deleted") + F.col("earlier_deleted")
     return (
-        variants.join(materialize(firsts, "first-holders"), "key")
+        variants.join(_never_broadcast(materialize(firsts, "first-holders")), "key")
         .where((F.col("earlier") < F.col("place")) & (edits <= max_edits))
         .groupBy("place", "earlier")
         .agg(F.max(F.struct("head", "tail")).alias("outside"))
@@ -199,8 +209,8 @@ def _near_copies(firsts: DataFrame, docs: DataFrame, max_edits: int) -> DataFram
     distance = F.levenshtein(*(_between(line, head, tail) for line in both), max_edits)
     return (
         _candidates(_variants(regions, max_edits), max_edits)
-        .join(lines, "place")
-        .join(lines.toDF("earlier", "earlier_line"), "earlier")
+        .join(_never_broadcast(lines), "place")
+        .join(_never_broadcast(lines.toDF("earlier", "earlier_line")), "earlier")
         .where((outsides[0] == outsides[1]) & (distance >= 0))
         .select("place")
     )
@@ -210,7 +220,8 @@ def _with_outcome(docs: DataFrame, max_edits: int, name: str) -> DataFrame:
     """Add a struct of (text, lines_kept, lines_removed) under the given name."""
     kept = _first_copies(docs)
     if max_edits:
-        kept = kept.join(_near_copies(kept, docs, max_edits), "place", "left_anti")
+        near_copies = _near_copies(kept, docs, max_edits)
+        kept = kept.join(_never_broadcast(near_copies), "place", "left_anti")
     kept_name, lines_name = unused_name(), unused_name()
     by_document = materialize(_numbers_by_document(kept), "kept-lines").toDF("doc", kept_name)
 
@@ -224,7 +235,7 @@ def _with_outcome(docs: DataFrame, max_edits: int, name: str) -> DataFrame:
         (F.size(lines) - F.size(blanks) - F.size(numbers)).alias("lines_removed"),
     )
     return (
-        annotate(docs, document_key(), by_document)
+        annotate(docs, document_key(), _never_broadcast(by_document))
         .withColumn(lines_name, _lines_of(text_or_empty()))
         .withColumn(name, outcome)
         .drop(kept_name, lines_name)

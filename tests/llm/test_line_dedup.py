@@ -103,5 +103,19 @@ def test_repeated_rows_null_ids_and_clashing_columns_without_python(spark, monke
         assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
+def test_near_copies_that_compress_well_are_not_broadcast(spark, monkeypatch):
+    plans, materialize = [], line_dedup.materialize
+
+    def recording(rows, purpose):
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "materialize", recording)
+    line = prose(random.Random(6), 200)
+    result = line_dedup.deduplicate_lines(documents(spark, [f"{line}{n}" for n in range(10)]))
+    assert sorted(row.lines_kept for row in result.collect()) == [0] * 9 + [1]
+    assert "Broadcast" not in "".join([*plans, physical_plan(result)])
+
+
 def test_empty_table(spark):
     assert deduplicated(spark, []) == []

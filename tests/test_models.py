@@ -6,10 +6,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from postingmill.functions.skills import USUAL_SKILL_COUNT
 from postingmill.functions.taxonomy import Taxonomy
+from postingmill.models import substitutes
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
 from postingmill.models.pay_periods import infer_pay_periods
@@ -237,6 +239,30 @@ def test_no_substitute_is_missed_in_trades_of_hundreds_of_skills():
     assert found == pytest.approx(expected)
 
 
+def test_rare_skills_are_not_scored_against_the_common_ones_of_their_trade(monkeypatch):
+    score, counts = substitutes._scored, []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.distinct().count())
+        return score(pairs, *arguments)
+
+    monkeypatch.setattr(substitutes, "_scored", counting)
+    chance = random.Random(4)
+
+    def posting(trade: int) -> list[str]:
+        tools = [f"{trade} tool {number}" for number in chance.sample(range(10), 4)]
+        either = chance.choice(["this", "that"])
+        return [*tools, f"{trade} {either}", f"{trade} {either} task {chance.randrange(100)}"]
+
+    held = {str(n): posting(n % 2) for n in range(8000)}
+    scores = all_similarities(list(held.values()))
+    expected = {pair: score for pair, score in scores.items() if score >= 0.5}
+    related = related_skills(table("job_skills", skill_rows(held)), 600, min_postings=1).collect()
+    found = {(row.skill, row.related_skill): row.similarity for row in related}
+    assert found == pytest.approx(expected)
+    assert counts[0] < 1000
+
+
 def test_made_up_alias_is_related_to_the_skill_it_stands_for(medium):
     renamed = (F.col("skill") == "excel") & (F.xxhash64("job_id") > 0)
     skill = F.when(renamed, "spreadsheets").otherwise(F.col("skill"))

@@ -2,13 +2,18 @@
 
 A ridge regression on the logarithm of pay lets every title word, skill, employer and place scale
 the estimate by its own factor. All of them take part: they are hashed into a vector of bounded
-size, and the regression is solved iteratively.
+size, and the regression is solved iteratively. Every iteration gathers a whole gradient, so the
+places of the vector that no training posting uses are left out; their factors would be 1 anyway.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,11 +52,46 @@ def _features() -> Column:
     return F.array_distinct(F.array_compact(tokens))
 
 
+@dataclass(frozen=True)
+class TokenVectorizer:
+    """Hashes ``tokens`` into ``features``, a vector with only the ``places`` seen in training."""
+
+    hashing: HashingTF
+    places: Broadcast
+
+    @classmethod
+    def fit(cls, examples: DataFrame, bits: int) -> "TokenVectorizer":
+        """Find the places that the examples use among two to the power of ``bits``."""
+        hashing = HashingTF(numFeatures=1 << bits, inputCol="tokens", outputCol="features")
+        used = hashing.transform(examples).select(F.explode(F.unwrap_udt("features")["indices"]))
+        places = np.sort(used.distinct().toArrow().column(0).to_numpy())
+        return cls(hashing, examples.sparkSession.sparkContext.broadcast(places))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``."""
+        places = self.places
+
+        def narrowed(vectors: pa.Array) -> pa.Array:
+            kind, _, indices, values = vectors.flatten()
+            hashed = indices.flatten().to_numpy()
+            ranks = np.searchsorted(places.value, hashed).astype(np.int32)
+            seen = np.searchsorted(places.value, hashed, side="right") > ranks
+            ends = np.cumsum(np.append(0, indices.value_lengths().to_numpy()))
+            offsets = np.cumsum(np.append(0, seen), dtype=np.int32)[ends]
+            size = np.full(len(vectors), max(len(places.value), 1), np.int32)
+            kept = ranks[seen], values.flatten().to_numpy()[seen]
+            fields = [kind, size, *(pa.ListArray.from_arrays(offsets, part) for part in kept)]
+            return pa.StructArray.from_arrays(fields, [field.name for field in vectors.type])
+
+        narrow = F.arrow_udf(narrowed, VectorUDT())
+        return self.hashing.transform(rows).withColumn("features", narrow(F.unwrap_udt("features")))
+
+
 @dataclass(frozen=True)
 class SalaryModel:
     """Predicts yearly pay from ``title``, ``company``, ``location`` and ``skills``."""
 
-    vectorizer: HashingTF
+    vectorizer: TokenVectorizer
     regression: LinearRegressionModel
 
     @classmethod
@@ -62,7 +102,7 @@ class SalaryModel:
             return None
         examples = postings.select(_features().alias("tokens"), F.log("avg_salary").alias("label"))
         bits = min(max(count.bit_length() + 3, _HASH_BITS[0]), _HASH_BITS[1])
-        vectorizer = HashingTF(numFeatures=1 << bits, inputCol="tokens", outputCol="features")
+        vectorizer = TokenVectorizer.fit(examples, bits)
         ridge = LinearRegression(
             solver="l-bfgs",
             maxIter=_ITERATIONS,

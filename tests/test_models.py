@@ -74,6 +74,19 @@ def test_rare_employer_among_many_moves_its_estimate(spark):
     assert low < 51_000 and high > 90_000
 
 
+@pytest.fixture
+def regressions(monkeypatch) -> list:
+    """The regressions that are fitted during the test."""
+    fit, models = LinearRegression.fit, []
+
+    def recording(*arguments):
+        models.append(fit(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(LinearRegression, "fit", recording)
+    return models
+
+
 def test_pay_periods_of_held_out_postings_are_recovered(medium):
     held_out = F.xxhash64("job_id") > 0
     truth = annualized(medium.deliveries().where(held_out), keep=["title", "company", "location"])
@@ -97,6 +110,13 @@ def test_pay_period_needs_positive_pay_and_an_example():
     assert rows_of(infer_pay_periods(jobs, example.limit(0)), "period") == [(None,)] * 3
 
 
+def test_gradient_grows_with_the_distinct_tokens_and_not_with_the_postings(regressions):
+    alike = {"job_title": "Clerk", "employer_name": "Firm", "job_salary_period": "YEAR"}
+    feed = table("fetched_postings", [delivery(n, str(n), 50_000, **alike) for n in range(2000)])
+    assert rows_of(infer_pay_periods(table("jobs", [job("a", 24)]), feed), "period") == [("HOUR",)]
+    assert [model.numFeatures for model in regressions] == [2]
+
+
 def test_forecast_beats_the_mean_without_seeing_the_future(medium):
     jobs = medium.jobs()
     found = forecast_daily_postings(jobs, *TRAINING_DAYS).orderBy("location", "d").toPandas()

@@ -15,7 +15,7 @@ from postingmill.models import substitutes
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
 from postingmill.models.pay_periods import infer_pay_periods
-from postingmill.models.salary import SalaryModel, estimate_missing_salaries
+from postingmill.models.salary import SalaryModel, TokenVectorizer, estimate_missing_salaries
 from postingmill.models.segments import job_segments
 from postingmill.models.substitutes import related_skills
 from postingmill.operators.demand import held_skills
@@ -87,6 +87,17 @@ def regressions(monkeypatch) -> list:
     return models
 
 
+def test_leaving_out_unused_places_changes_no_estimate(medium, monkeypatch, regressions):
+    def estimates() -> dict[str, float]:
+        result = estimate_missing_salaries(medium.deliveries(), TEST_FROM)
+        return dict(rows_of(result, "job_id", "predicted_salary"))
+
+    narrow = estimates()
+    monkeypatch.setattr(TokenVectorizer, "transform", lambda own, rows: own.hashing.transform(rows))
+    assert narrow == pytest.approx(estimates())
+    assert regressions[0].numFeatures < regressions[1].numFeatures / 3
+
+
 def test_pay_periods_of_held_out_postings_are_recovered(medium):
     held_out = F.xxhash64("job_id") > 0
     truth = annualized(medium.deliveries().where(held_out), keep=["title", "company", "location"])

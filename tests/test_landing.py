@@ -3,9 +3,13 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from postingmill.operators import fields, pages
 from postingmill.plans.landing import list_raw_files
 from postingmill.session import fallback_settings
+from postingmill.sources import object_io
 from postingmill.workflows.ingest import land_pages
 from tests.builders import archived, delivery, july, put_file, record, rows_of, table
 
@@ -51,6 +55,16 @@ def test_page_that_spans_several_batches_is_one_array(spark, zone):
     assert [found["job_id"] for found in json.loads(files_of(zone)[PAGE])] == list("0123456789")
 
 
+def test_writers_get_a_few_megabytes_of_pages_at_a_time(spark, zone, monkeypatch):
+    def largest_batch(root_uri, as_json_arrays, texts):
+        yield pa.record_batch({"objects": [max(batch.nbytes for batch in texts)]})
+
+    monkeypatch.setattr(object_io, "write_objects", largest_batch)
+    key = F.format_string("raw/%06d", "id")
+    objects = spark.range(400, numPartitions=1).select(key, F.repeat(key, 10_000))
+    assert 0 < zone.write(objects.toDF("object_key", "body")) < 5_000_000
+
+
 def test_no_input_gives_no_files_and_an_absent_zone_lists_nothing(zone):
     assert land_pages(table("fetched_postings", []), zone) == 0
     assert not Path(zone.root).exists()

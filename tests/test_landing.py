@@ -88,6 +88,17 @@ def test_keys_that_name_no_file_are_not_found(zone):
     assert rows_of(fetched, "found", "body") == [(False, None)] * len(keys)
 
 
+def test_large_objects_are_read_a_few_megabytes_at_a_time(zone):
+    bodies = {f"raw/{n}.json": f"{n:02}" * 500_000 for n in range(22)}
+    for key, body in bodies.items():
+        put_file(zone.root, key, body)
+    keys = pa.record_batch({"object_key": [*bodies, "raw/gone"]})
+    batches = list(object_io.read_objects(Path(zone.root).as_uri(), iter([keys])))
+    assert max(batch.nbytes for batch in batches) < 6_000_000
+    found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert found == [*((key, body.encode()) for key, body in bodies.items()), ("raw/gone", None)]
+
+
 def test_dataset_without_an_archive_has_an_empty_manifest(spark, tmp_path):
     assert list_raw_files(spark, str(tmp_path)).collect() == []
 

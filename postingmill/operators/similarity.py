@@ -80,12 +80,15 @@ def _cores(sets: DataFrame) -> DataFrame:
     )
 
 
-def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    cores = _cores(sets)
-    smallest = (
-        cores.groupBy("core")
-        .agg(F.min(F.struct("size", "job_id")).alias("smallest"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+def _partners_by_core(sets: DataFrame, threshold: Fraction, min_skills: int) -> DataFrame:
+    kept, size = F.col("kept"), F.col("size")
+    cores = _cores(sets).where(_reaches(kept, size, F.greatest(kept, F.lit(min_skills)), threshold))
+    # Most cores suffice only with a smaller job, so their holder is of no use as the smallest.
+    smallest = materialize(
+        cores.where(_reaches(kept, size, size, threshold))
+        .groupBy("core")
+        .agg(F.min(F.struct("size", "job_id")).alias("smallest")),
+        "smallest-holders",
     )
     own, other = F.col("job_id"), F.col("smallest.job_id")
     # Naming each pair in both orders gives the smallest job of a core its partner as well.
@@ -93,10 +96,11 @@ def _partners_by_core(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.struct(own.alias("job_id"), other.alias("partner")),
         F.struct(other.alias("job_id"), own.alias("partner")),
     )
+    # Spark takes the cores to be no larger than the sets they come from, and would broadcast them.
     return (
-        attach(cores, smallest, ["core"])
+        cores.join(smallest.hint("merge"), "core")
         .where(own != other)
-        .where(_reaches(F.col("kept"), F.col("size"), F.col("smallest.size"), threshold))
+        .where(_reaches(kept, size, F.col("smallest.size"), threshold))
         .select(F.inline(both_ways))
         .groupBy("job_id")
         .agg(F.min("partner").alias("partner"))
@@ -111,9 +115,9 @@ def _candidates_by_lot(sets: DataFrame) -> DataFrame:
     return candidates.where(F.col("job_id") != F.col("partner")).select("job_id", "partner")
 
 
-def _bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _bands(sets: DataFrame, job_count: int, threshold: Fraction) -> DataFrame:
     """A row for each ``band`` of each job: a hash of several MinHash values of its skills."""
-    length = max(math.ceil(math.log(sets.count() + 1, 1 / _CHANCE_SIMILARITY)), 3)
+    length = max(math.ceil(math.log(job_count + 1, 1 / _CHANCE_SIMILARITY)), 3)
     count = math.ceil(-math.log(_MISS_RATE) / threshold**length)
     unshared = F.array_repeat("job_id", F.col("unique").cast("int"))
     own = F.transform(unshared, lambda job_id, place: F.xxhash64(job_id, place))
@@ -126,23 +130,41 @@ def _bands(sets: DataFrame, threshold: Fraction) -> DataFrame:
         fan_out(sets, "job_id")
         .withColumn("skills", F.concat("tokens", own))
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .select("job_id", "size", "is_long", F.size("tokens").alias("shareable"), band),
+        .select("job_id", "size", "is_long", "seeks", F.size("tokens").alias("shareable"), band),
         "bands",
     )
 
 
-def _candidates_by_bands(seekers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a long list on at least one side that agree in a band."""
-    bands = _bands(sets, threshold)
-    sought = F.when(F.col("is_long"), F.lit([True, False])).otherwise(F.lit([True]))
-    own = bands.join(seekers, "job_id", "left_semi").withColumn("is_long", F.explode(sought))
-    most_shared = F.least("own.shareable", "other.shareable")
+def _candidates_by_bands(
+    seekers: DataFrame, sets: DataFrame, shortest_long: int, threshold: Fraction
+) -> DataFrame:
+    """Pairs with a long list on at least one side that agree in a band.
+
+    The bands of short lists, which are most, are shuffled once and serve both directions.
+    """
+    may_match = _reaches(F.size("tokens"), F.col("size"), F.lit(shortest_long), threshold)
+    marked = (
+        sets.where(F.col("is_long") | may_match)
+        .join(seekers.select("job_id", F.lit(True).alias("seeks")).distinct(), "job_id", "left")
+        .fillna({"seeks": False})
+    )
+    bands = _bands(marked, sets.count(), threshold)
+    sought = F.when(F.col("seeks"), F.lit([True, False])).otherwise(F.lit([True]))
+    long = bands.where("is_long").withColumns({"sought": F.explode(sought)})
+    meet = [F.col("long.band") == F.col("other.band"), F.col("sought") == F.col("other.seeks")]
+    most_shared = F.least("long.shareable", "other.shareable")
+    both_ways = (
+        F.struct(f"{own}.job_id", F.col(f"{partner}.job_id").alias("partner"), f"{own}.seeks")
+        for own, partner in [("long", "other"), ("other", "long")]
+    )
     return (
-        own.alias("own")
-        .join(bands.alias("other"), ["band", "is_long"])
-        .where(F.col("own.job_id") != F.col("other.job_id"))
-        .where(_reaches(most_shared, F.col("own.size"), F.col("other.size"), threshold))
-        .select("own.job_id", F.col("other.job_id").alias("partner"))
+        long.alias("long")
+        .join(bands.alias("other"), meet)
+        .where(F.col("long.job_id") != F.col("other.job_id"))
+        .where(_reaches(most_shared, F.col("long.size"), F.col("other.size"), threshold))
+        .select(F.inline(F.array(*both_ways)))
+        .where("seeks")
+        .drop("seeks")
         .distinct()
     )
 
@@ -183,9 +205,9 @@ def similar_jobs(
     sets = _skill_sets(jobs, job_skills, threshold, min_skills)
     sets = sets.withColumn("is_long", F.col("size") > longest_short)
 
-    likely = _partners_by_core(sets, threshold).union(_candidates_by_lot(sets))
+    likely = _partners_by_core(sets, threshold, min_skills).union(_candidates_by_lot(sets))
     settled = materialize(_best_verified(likely, sets, threshold), "partners")
     near_long = sets.where(F.col("size") >= math.ceil((longest_short + 1) * threshold))
     alone = near_long.join(settled, "job_id", "left_anti")
-    remaining = _candidates_by_bands(alone, near_long, threshold)
+    remaining = _candidates_by_bands(alone, near_long, longest_short + 1, threshold)
     return settled.union(_best_verified(remaining, near_long, threshold))

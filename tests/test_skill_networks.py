@@ -127,6 +127,23 @@ def test_long_lists_of_common_skills_give_fewer_candidates_than_jobs(monkeypatch
     assert candidates[0].count() < count
 
 
+def test_cores_and_bands_that_cannot_lead_to_a_partner_are_not_stored(monkeypatch):
+    materialize, stored = similarity.materialize, {}
+
+    def recording(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(similarity, "materialize", recording)
+    chance = random.Random(6)
+    lists = {f"j{n}": [*chance.sample(SKILLS[:60], 9), f"only {n}"] for n in range(100)}
+    lists["part"] = lists["j0"][:7]
+    tables = table("jobs", map(job, lists)), table("job_skills", skill_rows(lists))
+    assert rows_of(similar_jobs(*tables)) == [("j0", "part", 0.7), ("part", "j0", 0.7)]
+    assert stored["bands"].isEmpty()
+    assert stored["smallest-holders"].count() < 2 * len(lists)
+
+
 def test_repeated_rows_do_not_make_a_skill_frequent():
     held = {f"j{n}": [f"{n} {skill}" for skill in SKILLS] * 5 for n in range(8)}
     assert Baskets.build(*tables_of(held), min_jobs=5).vocabulary.isEmpty()

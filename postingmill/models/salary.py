@@ -2,8 +2,9 @@
 
 A ridge regression on the logarithm of pay lets every title word, skill, employer and place scale
 the estimate by its own factor. All of them take part: they are hashed into a vector of bounded
-size, and the regression is solved iteratively. Every iteration gathers a whole gradient, so the
-places of the vector that no training posting uses are left out; their factors would be 1 anyway.
+size, and the regression is solved iteratively. The places of the vector that no training posting
+uses are left out; their factors would be 1 anyway. Spark's own solver gathers a whole gradient in
+every iteration, so for a wide vector the same regression is solved in shards on the executors.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.salary import YEARLY_PAY_RANGE, is_plausible_yearly_pay
 from postingmill.functions.text import fold
+from postingmill.models.ridge import ShardedRidge
 from postingmill.operators.cleaning import raw_postings, with_derived_fields, with_stored_names
 from postingmill.operators.grouping import first_per_key
 from postingmill.schemas import DELIVERY_ORDER
@@ -32,6 +34,9 @@ _HASH_BITS = 12, 22
 
 _ITERATIONS = 40
 
+# The widest gradient that is gathered in every iteration: half a megabyte.
+MAX_GATHERED_PLACES = 1 << 16
+
 # A factor is pulled towards 1 as if by this many postings on which it had no effect.
 _PRIOR_POSTINGS = 3
 
@@ -92,7 +97,7 @@ class SalaryModel:
     """Predicts yearly pay from ``title``, ``company``, ``location`` and ``skills``."""
 
     vectorizer: TokenVectorizer
-    regression: LinearRegressionModel
+    regression: LinearRegressionModel | ShardedRidge
 
     @classmethod
     def fit(cls, postings: DataFrame) -> "SalaryModel | None":
@@ -103,14 +108,15 @@ class SalaryModel:
         examples = postings.select(_features().alias("tokens"), F.log("avg_salary").alias("label"))
         bits = min(max(count.bit_length() + 3, _HASH_BITS[0]), _HASH_BITS[1])
         vectorizer = TokenVectorizer.fit(examples, bits)
+        vectors, width = vectorizer.transform(examples), len(vectorizer.places.value)
+        # Spark divides the penalty by the deviation of the labels.
+        penalty = _PRIOR_POSTINGS * deviation / count
+        if width > MAX_GATHERED_PLACES:
+            return cls(vectorizer, ShardedRidge.fit(vectors, width, penalty, _ITERATIONS))
         ridge = LinearRegression(
-            solver="l-bfgs",
-            maxIter=_ITERATIONS,
-            standardization=False,
-            # Spark divides the penalty by the deviation of the labels.
-            regParam=_PRIOR_POSTINGS * deviation / count,
+            solver="l-bfgs", maxIter=_ITERATIONS, standardization=False, regParam=penalty
         )
-        return cls(vectorizer, ridge.fit(vectorizer.transform(examples)))
+        return cls(vectorizer, ridge.fit(vectors))
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add ``predicted_salary``. Null and unseen inputs simply contribute no factor."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postingmill.functions.skills import USUAL_SKILL_COUNT
 from postingmill.functions.taxonomy import Taxonomy
-from postingmill.models import substitutes
+from postingmill.models import salary, substitutes
 from postingmill.models.category_suggestions import suggest_categories
 from postingmill.models.forecast import forecast_daily_postings
 from postingmill.models.pay_periods import infer_pay_periods
@@ -98,6 +98,29 @@ def test_leaving_out_unused_places_changes_no_estimate(medium, monkeypatch, regr
     assert regressions[0].numFeatures < regressions[1].numFeatures / 3
 
 
+def test_many_distinct_skills_give_equal_estimates_without_a_gathered_gradient(
+    spark, monkeypatch, regressions
+):
+    postings = spark.range(10_000).selectExpr(
+        "id",
+        "concat('Clerk ', id % 7) AS title",
+        "concat('firm ', id % 301) AS company",
+        "nullif(concat('town ', id % 11), 'town 0') AS location",
+        "transform(sequence(1, 15), n -> concat('skill ', id * 12 + n)) AS skills",
+        "40000 + id % 7 * 9000 + id % 301 * 100 + pmod(hash(id), 5000) AS avg_salary",
+    )
+
+    def estimates() -> dict[int, float]:
+        model = SalaryModel.fit(postings.where("id < 9000"))
+        return dict(rows_of(model.predict(postings), "id", "predicted_salary"))
+
+    sharded = estimates()
+    assert [model.numFeatures for model in regressions] == []
+    monkeypatch.setattr(salary, "MAX_GATHERED_PLACES", 1 << 22)
+    assert sharded == pytest.approx(estimates())
+    assert regressions[0].numFeatures > 70_000
+
+
 def test_pay_periods_of_held_out_postings_are_recovered(medium):
     held_out = F.xxhash64("job_id") > 0
     truth = annualized(medium.deliveries().where(held_out), keep=["title", "company", "location"])

@@ -26,6 +26,12 @@ def spark():
     scratch.clear(session)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def default_arrow_batches(spark):
+    """Start each module without the batch size that corpus operators leave on the session."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 @pytest.fixture
 def plain_session(spark):
     """A session as a caller might bring it, without the settings that the library needs."""

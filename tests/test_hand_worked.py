@@ -144,6 +144,18 @@ def test_company_profiles(run):
     ]
 
 
+@pytest.mark.parametrize("copies", [2, 10_001])
+def test_company_profiles_count_repeated_jobs_but_not_repeated_skills(run, copies):
+    jobs = [job("a", 10), job("twice", 20), job("twice", 20), job(None, 30)]
+    jobs += [job("a", 5, company="Twin"), job("blank", None, company="Twin")]
+    held = {"a": ["go"] * copies, "twice": ["sql"], None: ["c"] * 3, "gone": ["c"] * 3}
+    held["blank"] = [None, None, "", "nan"]
+    assert run(market.company_profiles, jobs=jobs, job_skills=skill_rows(held)) == [
+        ("Acme", 4, 1, day(15), day(15), 20.0, "sql"),
+        ("Twin", 2, 1, day(15), day(15), 5.0, "go"),
+    ]
+
+
 def test_salary_outliers(run):
     pays = [99] * 8 + [101] * 8 + [94, 95, 105, 106]
     jobs = [job(f"{n}", pay, title=["Clerk", " CLERK"][n % 2]) for n, pay in enumerate(pays)]

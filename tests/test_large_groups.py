@@ -5,9 +5,10 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import groupby, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
-from postingmill.operators.grouping import with_previous
+from postingmill.operators.grouping import is_crowded, with_previous
 from postingmill.operators.history import version_history
 from postingmill.operators.quantiles import percentiles
 from tests.builders import delivery, job, july, rows_of, table
@@ -75,3 +76,12 @@ def test_versions_of_a_posting_that_changes_many_times_a_minute():
     history = version_history(table("fetched_postings", rows + rows[:50]))
     found = rows_of(history, "version", "job_title", "deliveries", "valid_from", "valid_to")
     assert found == expected
+
+
+@pytest.mark.parametrize(
+    "max_rows, max_keys, expected", [(3, 2, ""), (2, 2, "a"), (1, 2, "ab"), (1, 1, "abc")]
+)
+def test_crowded_keys_are_listed_only_while_they_are_few(spark, max_rows, max_keys, expected):
+    rows = spark.createDataFrame([(key,) for key in [*"aaabbc", *[None] * 4]], "key string")
+    crowded = rows.dropna().where(is_crowded(rows, "key", max_rows, max_keys))
+    assert {row.key for row in crowded.collect()} == set(expected)

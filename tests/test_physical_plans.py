@@ -3,10 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from postingmill.operators import categories, filter_sets
+from postingmill.operators.demand import held_skills
 from postingmill.operators.grouping import attach, without_keys
 from postingmill.plans import dashboard, load_steps, loading, market, quality, report_steps, skills
 from postingmill.plans.common import REPORT_FILTER
@@ -14,7 +15,8 @@ from postingmill.scratch import materialize
 from postingmill.session import fallback_settings, fan_out, spread
 from postingmill.workflows.ingest import page_records
 from postingmill.workflows.load import load_deliveries
-from tests.builders import delivery, rows_of, table
+from postingmill.workflows.repair import repair_tables
+from tests.builders import delivery, job, rows_of, skill_rows, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -96,6 +98,22 @@ def test_category_table_scans_the_skills_once(spark, small_dir, monkeypatch, que
     assert "".join(plans).count("job_skills.parquet") == 1
 
 
+def test_held_skills_shuffle_and_sort_each_table_once(spark, medium):
+    with fallback_settings(spark, NO_BROADCAST):
+        plan = plan_of(held_skills(medium.jobs(), medium.job_skills()))
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("FileScan")) == (2, 2, 2)
+
+
+def test_held_skills_of_a_crowded_job_are_spread_over_tasks():
+    jobs = table("jobs", [job("crowded")])
+    job_skills = table("job_skills", skill_rows({"crowded": map(str, range(20_000))}))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with fallback_settings(jobs.sparkSession, uncoalesced):
+        tasks = held_skills(jobs, job_skills).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 20_000
+    assert max(row["count"] for row in tasks) < 5_000
+
+
 def test_latest_folder_reaches_the_scan(spark, small_dir):
     plan = plan_of(load_steps.latest_partition(spark, small_dir))
     assert "StringStartsWith(object_key,raw/" in plan

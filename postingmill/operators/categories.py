uncategorized_words: split skills into words after the shuffle

Symptom: Counting the words of 3.4 million skill rows shuffled 226 MB for 24 MB of input.
Evidence: The two distinct counts sent every word through the shuffle with its job and again with its skill: 8.8 million rows and 224 MB in one stage.
Fix: Bring the unmatched skills together by job and by text first, so that words are shuffled only as counts. Jobs with very many rows, found by a count over the id column, are still dealt out word by word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 303 s, shuffle 2.25 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.34 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 2856 -> 984 s, shuffle 7.53 -> 3.78 GB, spill 7.21 -> 0.00 GB, read 1.43 -> 2.01 GB, longest task 78 -> 11 s, peak JVM execution memory of a task 919 -> 369 MB; with hot keys, at 1 GB of input CPU 301 -> 406 s, shuffle 1.86 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.98 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -7,7 +7,7 @@ from postingmill.functions.evaluation import evaluated_once
 from postingmill.functions.skills import NO_SKILLS, SKILL_ALPHABET, clean_skill
 from postingmill.functions.taxonomy import OTHER, Taxonomy
 from postingmill.functions.text import digest
-from postingmill.operators.grouping import numbered
+from postingmill.operators.grouping import is_crowded, numbered
 from postingmill.scratch import materialize
 
 
@@ -208,20 +208,40 @@ def weekly_share(jobs: DataFrame, job_skills: DataFrame, taxonomy: Taxonomy) ->
     return shares.withColumn("previous_share", F.max("share").over(week_before))
 
 
+def _each_word(text: str) -> Column:
+    words = F.regexp_extract_all(text, F.lit(f"[{SKILL_ALPHABET}]{{2,}}"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
+
+
 def uncategorized_words(
     job_skills: DataFrame, taxonomy: Taxonomy, min_postings: int = 5
 ) -> DataFrame:
-    """Words that are common in skills that no rule matches: candidates for new rules."""
-    skill = F.col("skill")
-    words = F.regexp_extract_all(skill, F.lit(f"[{SKILL_ALPHABET}]{{2,}}"), 0)
-    return (
-        job_skills.where(F.col("job_id").isNotNull() & (skill != NO_SKILLS))
-        .where(taxonomy.overview_category(skill) == OTHER)
-        .select("job_id", digest(skill).alias("digest"), words.alias("words"))
-        .select("job_id", "digest", F.explode(F.array_distinct("words")).alias("word"))
+    """Words that are common in skills that no rule matches: candidates for new rules.
+
+    Skills are brought together by job, and by text, before they are split, so that words are
+    shuffled only as counts. A crowded job is split first, which deals it out over all tasks.
+    """
+    skill, crowded = F.col("skill"), is_crowded(job_skills, "job_id")
+    stated = job_skills.where(F.col("job_id").isNotNull() & (skill != NO_SKILLS))
+    unmatched = stated.where(taxonomy.overview_category(skill) == OTHER)
+    # Both counts read this shuffle, so the rules are applied only once.
+    usual = unmatched.where(~crowded).repartition("job_id")
+    of_crowded = unmatched.where(crowded)
+    postings = (
+        usual.groupBy("job_id")
+        .agg(F.concat_ws(" ", F.collect_list(skill)).alias("text"))
+        .select("job_id", _each_word("text"))
+        .union(of_crowded.select("job_id", _each_word("skill")).distinct())
         .groupBy("word")
-        .agg(
-            F.count_distinct("job_id").alias("postings"), F.count_distinct("digest").alias("skills")
-        )
+        .agg(F.count("*").alias("postings"))
         .where(F.col("postings") >= min_postings)
     )
+    skills = (
+        usual.union(of_crowded)
+        .withColumn("digest", digest(skill))
+        .dropDuplicates(["digest"])
+        .select(_each_word("skill"))
+        .groupBy("word")
+        .agg(F.count("*").alias("skills"))
+    )
+    return postings.join(skills, "word")

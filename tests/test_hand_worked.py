@@ -195,6 +195,18 @@ def test_uncategorized_words(run):
     assert run(skills.uncategorized_words, job_skills=skill_rows(held)) == [("go", 5, 2)]
 
 
+@pytest.mark.parametrize("copies", [2, 10_001])
+def test_uncategorized_words_count_each_job_and_text_once(run, copies):
+    held = {job_id: ["machine", "learning", "go", "go go", None, "", "x"] for job_id in "abcd"}
+    held[""] = ["go", "learning\ngo", "machine", *["go, perl"] * copies]
+    held |= {None: ["go on"] * copies, "blank": [None, " "], "matched": ["go sql"]}
+    assert run(skills.uncategorized_words, job_skills=skill_rows(held)) == [
+        ("go", 5, 4),
+        ("learning", 5, 2),
+        ("machine", 5, 1),
+    ]
+
+
 def test_skill_demand_shift(run):
     jobs = [job(f"new{n}", date_posted=day(1)) for n in range(16)]
     jobs += [job(f"old{n}", date_posted=day(30, 6)) for n in range(8)]

@@ -114,6 +114,17 @@ def test_held_skills_of_a_crowded_job_are_spread_over_tasks():
     assert max(row["count"] for row in tasks) < 5_000
 
 
+def test_uncategorized_words_are_shuffled_only_as_counts(spark, small_dir):
+    with fallback_settings(spark, NO_BROADCAST):
+        words = skills.uncategorized_words(spark, small_dir)
+        assert words.collect()
+        plan = plan_of(words).split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*?)\)", plan)
+    keys = sorted(re.findall(r"(\w+)#", shuffle) for shuffle in shuffles)
+    assert keys == [["digest"], ["job_id"], ["word"], ["word"]]
+    assert plan.count("FileScan") == 1
+
+
 def test_latest_folder_reaches_the_scan(spark, small_dir):
     plan = plan_of(load_steps.latest_partition(spark, small_dir))
     assert "StringStartsWith(object_key,raw/" in plan
